@@ -169,19 +169,20 @@ def encode_vote(language: Column | str, age: Column | str) -> Column:
 def bucket_hex(language: Column, age: Column, count: Column) -> Column:
     """Hex of one length-prefixed ``Bucket`` entry of a ``SurveyResult``.
 
-    Counts above the int32 range cannot be published and fail the job.
+    Arguments should be plain columns: each is referenced several times.
+    A bucket body is at most three tags and three 10-byte varints, 33 bytes,
+    so its length prefix is always a single byte.
     """
-    checked = F.when(
+    body = F.concat_ws("", field_hex(TAG_LANGUAGE, language), field_hex(TAG_AGE, age), field_hex(TAG_COUNT, count))
+    return F.concat(F.lit(TAG_BUCKET), _hex_byte((F.length(body) / 2).cast("int")), body)
+
+
+def checked_count(count: Column) -> Column:
+    """A bucket count, failing the job when it exceeds the int32 field that holds it."""
+    return F.when(
         count > MAX_BUCKET_COUNT,
         F.raise_error(F.concat(F.lit("bucket count above 2147483647: "), count.cast("string"))),
     ).otherwise(count)
-    body = F.concat_ws(
-        "",
-        field_hex(TAG_LANGUAGE, language),
-        field_hex(TAG_AGE, age),
-        field_hex(TAG_COUNT, checked),
-    )
-    return F.concat(F.lit(TAG_BUCKET), varint_hex(F.length(body) / 2), body)
 
 
 def snapshot_from_hex_parts(parts: Column) -> Column:

@@ -84,3 +84,23 @@ def bucket_deltas(batches: DataFrame, buckets: str = "buckets") -> DataFrame:
         F.coalesce("current", F.lit(0)).cast("long").alias("current"),
     )
     return out.where(F.col("previous") != F.col("current"))
+
+
+# Hash buckets that split one key's ids before a top-k, so a hot key is ranked by many tasks.
+TOP_K_SPLIT = 64
+
+
+def kth_highest(df: DataFrame, keys: Sequence[str], order: str, k: int, split: int = TOP_K_SPLIT) -> DataFrame:
+    """Per key, the ``k``-th highest distinct ``order`` value as ``_cutoff`` (the lowest if fewer).
+
+    The ``k`` highest ids are found first within each (key, hash of id) slice
+    and then among those at most ``k * split`` candidates per key. Spark turns
+    each ``row_number() <= k`` filter into a per-partition limit before the shuffle.
+    """
+    keys = list(keys)
+    ids = df.select(*keys, order).distinct().withColumn("_slice", F.pmod(F.xxhash64(order), F.lit(split)))
+    per_slice = Window.partitionBy(*keys, "_slice").orderBy(F.col(order).desc())
+    top = ids.withColumn("_rn", F.row_number().over(per_slice)).where(F.col("_rn") <= k)
+    per_key = Window.partitionBy(*keys).orderBy(F.col(order).desc()) if keys else Window.orderBy(F.col(order).desc())
+    top = top.withColumn("_rn", F.row_number().over(per_key)).where(F.col("_rn") <= k)
+    return top.groupBy(*keys).agg(F.min(order).alias("_cutoff"))

@@ -41,16 +41,18 @@ def encode_snapshot(counts: DataFrame, *keys: str) -> DataFrame:
     Buckets are written in (language, age) order, each field omitted when 0;
     no buckets give empty bytes. A count above the int32 range fails the job.
     """
-    part = F.struct(
-        F.col("language").alias("language"),
-        F.col("age").alias("age"),
-        codec.bucket_hex(F.col("language"), F.col("age"), F.col("count")).alias("hex"),
+    checked = counts.select(*keys, "language", "age", codec.checked_count(F.col("count")).alias("count"))
+    parts = checked.select(
+        *keys,
+        F.struct(
+            "language", "age", codec.bucket_hex(F.col("language"), F.col("age"), F.col("count")).alias("hex")
+        ).alias("part"),
     )
-    ordered = F.sort_array(F.collect_list(part))
+    ordered = F.sort_array(F.collect_list("part"))
     value = codec.snapshot_from_hex_parts(F.transform(ordered, lambda b: b["hex"])).alias("value")
     if keys:
-        return counts.groupBy(*keys).agg(value)
-    return counts.agg(value)
+        return parts.groupBy(*keys).agg(value)
+    return parts.agg(value)
 
 
 def latest_per_key(store: DataFrame, *keys: str) -> DataFrame:

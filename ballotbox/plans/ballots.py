@@ -1,7 +1,10 @@
 """Jobs over ``ballots``, the raw request bodies posted to the submit endpoint.
 
-Every job first keeps one row per ``ballot_id``: a request logged twice is one
-request. Bodies are gated by size before decoding wherever a verdict is given.
+A request logged twice is one request: every job keeps one row per
+``ballot_id``. Bodies are decoded where they are scanned and the copies are
+dropped afterwards on the id, so the dedup shuffle carries ids and small
+decoded fields rather than bodies. Bodies are gated by size before decoding
+wherever a verdict is given.
 """
 
 from __future__ import annotations
@@ -12,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ballotbox.functions import codec
-from ballotbox.functions.constants import LOG_RECORD_KEY, VERDICT_ACCEPTED, VOTE_TOPIC
+from ballotbox.functions.constants import LIVE_KEY, LOG_RECORD_KEY, VERDICT_ACCEPTED, VOTE_TOPIC
 from ballotbox.operators import snapshots, votes
 from ballotbox.sources import paths, tables
 from ballotbox.sources.vote_log import append_vote_log, read_vote_log
@@ -20,15 +23,21 @@ from ballotbox.sources.vote_log import append_vote_log, read_vote_log
 QUARANTINE_REASONS = ("missing body", "too large", "malformed")
 
 
-def distinct_ballots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``ballots`` with its declared schema, one row per request."""
-    return tables.one_per(tables.read_table(spark, data_dir, "ballots"), "ballot_id")
+def ballots_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``ballots`` with its declared schema, copies included."""
+    return tables.read_table(spark, data_dir, "ballots")
+
+
+def judged_ballots(ballots: DataFrame, *columns: str) -> DataFrame:
+    """One row per ballot with ``language``, ``age``, ``verdict`` and ``columns``."""
+    judged = votes.judge_ballots(ballots.select("ballot_id", "body", *columns))
+    keep = ["ballot_id", *columns, "language", "age", "body_bytes", "passes", "malformed", "verdict"]
+    return tables.one_per(judged.select(*dict.fromkeys(keep)), "ballot_id")
 
 
 def accepted_counts(ballots: DataFrame) -> DataFrame:
-    """Accepted votes per (language, decade) from distinct ballots: ``language, age, count``."""
-    judged = votes.judge_ballots(ballots.select("ballot_id", "body"))
-    accepted = judged.where(F.col("verdict") == VERDICT_ACCEPTED)
+    """Accepted votes per (language, decade), one vote per ballot: ``language, age, count``."""
+    accepted = judged_ballots(ballots).where(F.col("verdict") == VERDICT_ACCEPTED)
     return votes.count_buckets(votes.bucket_ages(accepted))
 
 
@@ -44,80 +53,78 @@ def ranked_counts(counts: DataFrame) -> DataFrame:
 
 def accepted_bucket_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The survey result from raw ballots: accepted votes per language and decade, largest first."""
-    return ranked_counts(accepted_counts(distinct_ballots(spark, data_dir)))
+    return ranked_counts(accepted_counts(ballots_table(spark, data_dir)))
 
 
 def accepted_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accepted-ballot counts encoded as one publishable ``stats`` snapshot."""
-    encoded = snapshots.encode_snapshot(accepted_counts(distinct_ballots(spark, data_dir)))
-    return encoded.select(F.lit("stats").alias("store_key"), "value")
+    encoded = snapshots.encode_snapshot(accepted_counts(ballots_table(spark, data_dir)))
+    return encoded.select(F.lit(LIVE_KEY).alias("store_key"), "value")
 
 
 def verdict_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number of ballots per verdict, oversized and unparseable bodies included."""
-    judged = votes.judge_ballots(distinct_ballots(spark, data_dir).select("ballot_id", "body"))
+    judged = judged_ballots(ballots_table(spark, data_dir))
     return judged.groupBy("verdict").agg(F.count(F.lit(1)).alias("ballots"))
 
 
 def quarantine(ballots: DataFrame) -> DataFrame:
     """Ballots whose body is missing, too large or malformed, with the first such ``reason``."""
-    judged = votes.judge_ballots(ballots)
+    judged = votes.judge_ballots(ballots.select("ballot_id", "session_id", "received_at", "body"))
     missing, too_large, malformed = QUARANTINE_REASONS
     reason = (
         F.when(F.col("body").isNull(), F.lit(missing))
         .when(~F.col("passes"), F.lit(too_large))
         .when(F.col("malformed"), F.lit(malformed))
     )
-    return judged.withColumn("reason", reason).where(F.col("reason").isNotNull()).select(
-        "ballot_id", "session_id", "received_at", "body", "reason"
-    )
+    flagged = judged.withColumn("reason", reason).where(F.col("reason").isNotNull())
+    return tables.one_per(flagged.select("ballot_id", "session_id", "received_at", "body", "reason"), "ballot_id")
 
 
 def malformed_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Set unreadable ballots aside in their own table and return that table."""
     out = os.path.join(out_dir or paths.run_folder(spark, "malformed_quarantine"), "quarantine")
-    quarantine(distinct_ballots(spark, data_dir)).write.mode("overwrite").parquet(out)
+    quarantine(ballots_table(spark, data_dir)).write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
 
 
-def decoded_ballots(ballots: DataFrame) -> DataFrame:
-    """Every body decoded whatever its length; null or malformed bodies marked ``malformed``."""
-    return votes.decode_votes(ballots, "body", "mark")
+def decoded_ballots(ballots: DataFrame, *columns: str) -> DataFrame:
+    """One row per ballot, every body decoded whatever its length; bad bodies marked ``malformed``."""
+    decoded = votes.decode_votes(ballots.select("ballot_id", "body", *columns), "body", "mark")
+    return tables.one_per(decoded.select("ballot_id", *columns, "language", "age", "malformed"), "ballot_id")
 
 
 def bucket_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decodable ballot votes per language and decade, without any validation."""
-    decoded = decoded_ballots(distinct_ballots(spark, data_dir).select("ballot_id", "body"))
+    decoded = decoded_ballots(ballots_table(spark, data_dir))
     return votes.count_buckets(votes.bucket_ages(decoded.where(~F.col("malformed"))))
 
 
 def payload_size_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Length of each body and whether it passes the size limit applied before decoding."""
-    gated = votes.gate_payloads(distinct_ballots(spark, data_dir).select("ballot_id", "body"))
-    return gated.select("ballot_id", "body_bytes", "passes")
+    gated = votes.gate_payloads(ballots_table(spark, data_dir).select("ballot_id", "body"))
+    return tables.one_per(gated.select("ballot_id", "body_bytes", "passes"), "ballot_id")
 
 
 def vote_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each body as a typed vote; bodies that are not a valid encoding are marked, not fatal."""
-    decoded = decoded_ballots(distinct_ballots(spark, data_dir).select("ballot_id", "body"))
-    return decoded.select("ballot_id", "language", "age", "malformed")
+    return decoded_ballots(ballots_table(spark, data_dir)).select("ballot_id", "language", "age", "malformed")
 
 
 def vote_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Canonical re-encoding of each decodable body, and whether the body was already canonical."""
-    decoded = decoded_ballots(distinct_ballots(spark, data_dir).select("ballot_id", "body"))
+    decoded = votes.decode_votes(ballots_table(spark, data_dir).select("ballot_id", "body"), "body", "mark")
     payload = codec.encode_vote("language", "age")
-    return decoded.where(~F.col("malformed")).select(
+    encoded = decoded.where(~F.col("malformed")).select(
         "ballot_id", payload.alias("payload"), (payload == F.col("body")).alias("same_as_body")
     )
+    return tables.one_per(encoded, "ballot_id")
 
 
 def vote_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdict of each decodable ballot vote, the language checked before the age."""
-    decoded = decoded_ballots(distinct_ballots(spark, data_dir).select("ballot_id", "body"))
-    return decoded.where(~F.col("malformed")).select(
-        "ballot_id", "language", "age", votes.vote_verdict().alias("verdict")
-    )
+    decoded = decoded_ballots(ballots_table(spark, data_dir)).where(~F.col("malformed"))
+    return decoded.select("ballot_id", "language", "age", votes.vote_verdict().alias("verdict"))
 
 
 def log_records(accepted: DataFrame, id_col: str, time_col: str) -> DataFrame:
@@ -137,16 +144,13 @@ def log_records(accepted: DataFrame, id_col: str, time_col: str) -> DataFrame:
     )
 
 
-def accepted_ballots(ballots: DataFrame) -> DataFrame:
-    """Ballots that passed the gate, decoded and were accepted."""
-    return votes.judge_ballots(ballots).where(F.col("verdict") == VERDICT_ACCEPTED)
-
-
 def vote_log_append(spark: SparkSession, data_dir: str, log_dir: str | None = None) -> DataFrame:
     """Append the accepted ballots to the vote log and return the records written, by ballot."""
     log_dir = log_dir or os.path.join(paths.run_folder(spark, "vote_log_append"), "vote_log")
-    records = log_records(accepted_ballots(distinct_ballots(spark, data_dir)), "ballot_id", "received_at")
-    append_vote_log(records, log_dir, run_id="ballots")
+    accepted = judged_ballots(ballots_table(spark, data_dir), "received_at").where(
+        F.col("verdict") == VERDICT_ACCEPTED
+    )
+    append_vote_log(log_records(accepted, "ballot_id", "received_at"), log_dir, run_id="ballots")
     written = read_vote_log(spark, log_dir)
     return written.select(F.col("log_offset").alias("ballot_id"), "record_key", "value")
 
@@ -159,13 +163,8 @@ def intake(spark: SparkSession, ballots: DataFrame, out_dir: str, run_id: str) -
     once. Rerunning with the same ``run_id`` replaces that run's log records
     instead of appending them again. Returns the written verdicts.
     """
-    judged = votes.judge_ballots(ballots).select(
-        "ballot_id",
-        "session_id",
-        "received_at",
-        "language",
-        "age",
-        "verdict",
+    judged = judged_ballots(ballots, "session_id", "received_at").select(
+        "ballot_id", "session_id", "received_at", "language", "age", "verdict"
     )
     verdicts_dir = os.path.join(out_dir, "verdicts")
     judged.write.mode("overwrite").parquet(verdicts_dir)
@@ -180,5 +179,5 @@ def intake(spark: SparkSession, ballots: DataFrame, out_dir: str, run_id: str) -
 def ballot_intake(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The whole intake job over ``ballots``: one verdict per ballot, accepted votes logged."""
     out_dir = out_dir or paths.run_folder(spark, "ballot_intake")
-    verdicts = intake(spark, distinct_ballots(spark, data_dir), out_dir, run_id="ballots")
+    verdicts = intake(spark, ballots_table(spark, data_dir), out_dir, run_id="ballots")
     return verdicts.select("ballot_id", "session_id", "language", "age", "verdict")

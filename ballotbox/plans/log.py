@@ -30,12 +30,11 @@ def vote_log(spark: SparkSession, data_dir: str) -> DataFrame:
 def decoded_records(log: DataFrame) -> DataFrame:
     """Distinct log records with their decoded ``language``, ``age`` and ``decade``.
 
-    Copies are dropped on the record id before decoding, so only the id and the
-    decoded fields travel through that shuffle, never the value twice.
+    Values are decoded where they are scanned, and copies are then dropped on
+    the record id, so the shuffle carries ids and small integers, never values.
     """
-    records = distinct_records(log)
-    decoded = votes.decode_votes(records, "value", "fail")
-    return votes.bucket_ages(decoded.drop("malformed"))
+    decoded = votes.bucket_ages(votes.decode_votes(log, "value", "fail").drop("value", "malformed"))
+    return distinct_records(decoded)
 
 
 def log_counts(log: DataFrame) -> DataFrame:

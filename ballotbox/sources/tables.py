@@ -82,12 +82,26 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schema).parquet(table_path(data_dir, name)).select(*schema.fieldNames())
 
 
+def stream_path(spark: SparkSession, path: str) -> str:
+    """A path the file stream source accepts: a single file becomes a one-file glob.
+
+    The source treats a plain path as the base of its partitions, which must be
+    a folder; a glob matching just the file reads it without that requirement.
+    """
+    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(jvm_path) and fs.getFileStatus(jvm_path).isFile():
+        parent, name = os.path.split(path.rstrip("/"))
+        return os.path.join(parent, "{" + name + "}")
+    return path
+
+
 def stream_table(spark: SparkSession, path: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read the files of table ``name`` under ``path`` as a stream, with its declared schema."""
+    """Read table ``name`` at ``path`` (a file or a folder of files) as a stream, with its declared schema."""
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(path).select(*SCHEMAS[name].fieldNames())
+    return reader.parquet(stream_path(spark, path)).select(*SCHEMAS[name].fieldNames())
 
 
 def one_per(df: DataFrame, *keys: str) -> DataFrame:

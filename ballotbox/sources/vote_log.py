@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ballotbox.sources.tables import LOG_RECORD_ID, VOTE_LOG
+from ballotbox.sources.tables import LOG_RECORD_ID, VOTE_LOG, stream_path
 
 # Partition column that keeps each append run replaceable on its own.
 RUN_COLUMN = "append_run"
@@ -50,6 +50,8 @@ def read_vote_log(
     reader = reader.schema(VOTE_LOG).format(format).options(**options)
     if streaming and max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if streaming:
+        path = stream_path(spark, path)
     return reader.load(path).select(*VOTE_LOG.fieldNames())
 
 
