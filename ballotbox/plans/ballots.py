@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from ballotbox.functions import codec
 from ballotbox.functions.constants import LIVE_KEY, LOG_RECORD_KEY, VERDICT_ACCEPTED, VOTE_TOPIC
 from ballotbox.operators import snapshots, votes
+from ballotbox.plans import wire_sql
 from ballotbox.sources import paths, tables
 from ballotbox.sources.vote_log import append_vote_log, read_vote_log
 
@@ -181,3 +182,101 @@ def ballot_intake(spark: SparkSession, data_dir: str, out_dir: str | None = None
     out_dir = out_dir or paths.run_folder(spark, "ballot_intake")
     verdicts = intake(spark, ballots_table(spark, data_dir), out_dir, run_id="ballots")
     return verdicts.select("ballot_id", "session_id", "language", "age", "verdict")
+
+
+# Expected results in DuckDB SQL over the ``ballots`` table. Copies of a ballot
+# are identical rows, so DISTINCT keeps one row per ballot_id.
+_VOTE = wire_sql.message_state("hex(body)")
+
+JUDGED_BALLOTS_SQL = f"""
+WITH b AS (SELECT DISTINCT ballot_id, session_id, received_at, body FROM ballots),
+d AS (
+    SELECT *, octet_length(body) AS body_bytes,
+           CASE WHEN body IS NOT NULL AND octet_length(body) <= 200 THEN {_VOTE} END AS st
+    FROM b
+)
+SELECT ballot_id, session_id, received_at, body, body_bytes,
+       CASE WHEN st.mode = 0 THEN st.f1 END AS language,
+       CASE WHEN st.mode = 0 THEN st.f2 END AS age,
+       CASE WHEN body IS NULL THEN 'Could not parse'
+            WHEN body_bytes > 200 THEN 'Payload too large'
+            WHEN st.mode <> 0 THEN 'Could not parse'
+            WHEN st.f1 = 0 THEN 'Pick a language.'
+            WHEN st.f2 < 1 OR st.f2 > 120 THEN 'Invalid age'
+            ELSE 'Thank you!' END AS verdict
+FROM d
+"""
+
+DECODED_BALLOTS_SQL = f"""
+WITH b AS (SELECT DISTINCT ballot_id, body FROM ballots),
+d AS (SELECT *, CASE WHEN body IS NOT NULL THEN {_VOTE} END AS st FROM b)
+SELECT ballot_id, body,
+       CASE WHEN st.mode = 0 THEN st.f1 END AS language,
+       CASE WHEN st.mode = 0 THEN st.f2 END AS age,
+       body IS NULL OR st.mode <> 0 AS malformed
+FROM d
+"""
+
+ACCEPTED_COUNTS_SQL = f"""
+SELECT language, age - age % 10 AS age, count(*) AS count
+FROM ({JUDGED_BALLOTS_SQL}) WHERE verdict = 'Thank you!' GROUP BY 1, 2
+"""
+
+ACCEPTED_BUCKETS_RANKED_SQL = f"""
+SELECT (row_number() OVER (ORDER BY count DESC, language, age) - 1)::INTEGER AS position, language, age, count
+FROM ({ACCEPTED_COUNTS_SQL})
+"""
+
+ACCEPTED_SNAPSHOT_SQL = f"""
+SELECT 'stats' AS store_key,
+       unhex(coalesce(string_agg({wire_sql.bucket_hex('language', 'age', 'count')}, '' ORDER BY language, age), ''))
+           AS value
+FROM ({ACCEPTED_COUNTS_SQL})
+"""
+
+BALLOTS_PER_VERDICT_SQL = f"""
+SELECT verdict, count(*) AS ballots FROM ({JUDGED_BALLOTS_SQL}) GROUP BY 1
+"""
+
+QUARANTINED_BALLOTS_SQL = f"""
+SELECT ballot_id, session_id, received_at, body,
+       CASE WHEN body IS NULL THEN 'missing body' WHEN body_bytes > 200 THEN 'too large' ELSE 'malformed' END
+           AS reason
+FROM ({JUDGED_BALLOTS_SQL}) WHERE verdict IN ('Could not parse', 'Payload too large')
+"""
+
+UNVALIDATED_BALLOT_COUNTS_SQL = f"""
+SELECT language, age - age % 10 AS age, count(*) AS count
+FROM ({DECODED_BALLOTS_SQL}) WHERE NOT malformed GROUP BY 1, 2
+"""
+
+BODY_SIZES_SQL = """
+SELECT DISTINCT ballot_id, octet_length(body)::INTEGER AS body_bytes,
+       coalesce(octet_length(body) <= 200, false) AS passes
+FROM ballots
+"""
+
+DECODED_VOTES_SQL = f"SELECT ballot_id, language, age, malformed FROM ({DECODED_BALLOTS_SQL})"
+
+CANONICAL_PAYLOADS_SQL = f"""
+SELECT ballot_id, unhex({wire_sql.vote_hex('language', 'age')}) AS payload,
+       unhex({wire_sql.vote_hex('language', 'age')}) = body AS same_as_body
+FROM ({DECODED_BALLOTS_SQL}) WHERE NOT malformed
+"""
+
+DECODED_VERDICTS_SQL = f"""
+SELECT ballot_id, language, age,
+       CASE WHEN language = 0 THEN 'Pick a language.'
+            WHEN age < 1 OR age > 120 THEN 'Invalid age'
+            ELSE 'Thank you!' END AS verdict
+FROM ({DECODED_BALLOTS_SQL}) WHERE NOT malformed
+"""
+
+ACCEPTED_LOG_RECORDS_SQL = f"""
+SELECT ballot_id, '' AS record_key, unhex({wire_sql.vote_hex('language', 'age')}) AS value
+FROM ({JUDGED_BALLOTS_SQL}) WHERE verdict = 'Thank you!'
+"""
+
+BALLOT_VERDICTS_SQL = f"SELECT ballot_id, session_id, language, age, verdict FROM ({JUDGED_BALLOTS_SQL})"
+
+STREAMED_BALLOT_VERDICTS_SQL = f"SELECT ballot_id, language, age, verdict FROM ({JUDGED_BALLOTS_SQL})"

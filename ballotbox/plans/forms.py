@@ -16,6 +16,7 @@ from ballotbox.functions import codec
 from ballotbox.functions.constants import DEFAULT_RADIUS_FACTOR, VERDICT_ACCEPTED
 from ballotbox.functions.text import language_code, parse_int
 from ballotbox.operators import votes
+from ballotbox.plans import wire_sql
 from ballotbox.plans.ballots import log_records
 from ballotbox.sources import paths, tables
 from ballotbox.sources.vote_log import append_vote_log
@@ -90,3 +91,43 @@ def viewer_factors_of(settings: DataFrame) -> DataFrame:
 def viewer_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each viewer's typed radius factor, falling back to 15 when it is not integer text."""
     return viewer_factors_of(tables.read_table(spark, data_dir, "viewer_settings"))
+
+
+# Expected results in DuckDB SQL over ``form_answers`` and ``viewer_settings``.
+def _int_text(col: str, default: int) -> str:
+    return f"coalesce(CASE WHEN regexp_full_match({col}, '[+-]?[0-9]+') THEN TRY_CAST({col} AS INTEGER) END, {default})"
+
+
+CLEANED_ANSWERS_SQL = f"""
+WITH a AS (SELECT DISTINCT answer_id, language_name, age_text FROM form_answers),
+c AS (
+    SELECT answer_id,
+           CASE language_name WHEN 'ASSEMBLY' THEN 1 WHEN 'ERLANG' THEN 2 WHEN 'LISP' THEN 3
+                WHEN 'BASH' THEN 4 WHEN 'HASKELL' THEN 5 ELSE 0 END AS language,
+           {_int_text('age_text', 0)} AS age
+    FROM a
+)
+SELECT answer_id, language, age,
+       CASE WHEN language = 0 THEN 'Pick a language.'
+            WHEN age < 1 OR age > 120 THEN 'Invalid age'
+            ELSE 'Thank you!' END AS verdict
+FROM c
+"""
+
+CLEANED_VOTES_SQL = f"SELECT answer_id, language, age FROM ({CLEANED_ANSWERS_SQL})"
+
+ANSWERS_PER_VERDICT_SQL = f"SELECT verdict, count(*) AS answers FROM ({CLEANED_ANSWERS_SQL}) GROUP BY 1"
+
+ROUTED_ANSWERS_SQL = f"""
+SELECT answer_id, language, age,
+       CASE WHEN verdict = 'Thank you!' THEN 'accepted' ELSE 'rejected' END AS route,
+       CASE WHEN verdict <> 'Thank you!' THEN verdict END AS reason
+FROM ({CLEANED_ANSWERS_SQL})
+"""
+
+ENCODED_ANSWERS_SQL = f"""
+SELECT answer_id, language, age, verdict, unhex({wire_sql.vote_hex('language', 'age')}) AS payload
+FROM ({CLEANED_ANSWERS_SQL})
+"""
+
+VIEWER_FACTORS_SQL = f"SELECT viewer_id, {_int_text('rfactor_text', 15)} AS factor FROM viewer_settings"

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from ballotbox.functions.constants import LIVE_KEY
 from ballotbox.functions.text import language_label
 from ballotbox.operators import running, snapshots, votes
+from ballotbox.plans import wire_sql
 from ballotbox.plans.ballots import ranked_counts
 from ballotbox.sources import paths, snapshot_store, tables
 from ballotbox.sources.vote_log import distinct_records, read_vote_log
@@ -134,3 +135,83 @@ def survey_snapshot_backfill(spark: SparkSession, data_dir: str, store: str | No
     """The whole log recounted and published as one encoded ``stats`` snapshot."""
     store = store or os.path.join(paths.run_folder(spark, "survey_snapshot_backfill"), "snapshot_store")
     return backfill_snapshot(spark, vote_log(spark, data_dir), store).select("store_key", "value")
+
+
+# Expected results in DuckDB SQL over the ``vote_log`` table. Copies of a record
+# are identical rows, so DISTINCT keeps one row per record.
+DECODED_RECORDS_SQL = f"""
+WITH r AS (SELECT DISTINCT topic, log_partition, log_offset, record_key, value, log_time FROM vote_log),
+d AS (SELECT *, {wire_sql.message_state("hex(value)")} AS st FROM r)
+SELECT topic, log_partition, log_offset, record_key, value, log_time,
+       st.f1 AS language, st.f2 AS age, st.f2 - st.f2 % 10 AS decade,
+       epoch_us(log_time) // 3600000000 AS hour
+FROM d
+"""
+
+LOG_COUNTS_SQL = f"""
+SELECT language, decade AS age, count(*) AS count FROM ({DECODED_RECORDS_SQL}) GROUP BY 1, 2
+"""
+
+RECORDS_SQL = """
+SELECT DISTINCT topic, log_partition, log_offset, record_key, value, log_time FROM vote_log
+"""
+
+RECORD_DECADES_SQL = f"""
+SELECT topic, log_partition, log_offset, language, age, decade FROM ({DECODED_RECORDS_SQL})
+"""
+
+RANKED_LOG_COUNTS_SQL = f"""
+SELECT (row_number() OVER (ORDER BY count DESC, language, age) - 1)::INTEGER AS position, language, age, count
+FROM ({LOG_COUNTS_SQL})
+"""
+
+NESTED_LOG_COUNTS_SQL = f"""
+SELECT coalesce(list({{'language': language, 'age': age, 'count': count}} ORDER BY language, age), [])
+    AS buckets
+FROM ({LOG_COUNTS_SQL})
+"""
+
+RECORDS_PER_LANGUAGE_SQL = f"""
+SELECT language,
+       CASE language WHEN 1 THEN 'ASSEMBLY' WHEN 2 THEN 'ERLANG' WHEN 3 THEN 'LISP'
+            WHEN 4 THEN 'BASH' WHEN 5 THEN 'HASKELL' ELSE '' END AS label,
+       count(*) AS records
+FROM ({DECODED_RECORDS_SQL}) GROUP BY 1
+"""
+
+REPEATED_RECORDS_SQL = """
+SELECT topic, log_partition, log_offset, count(*) AS copies
+FROM vote_log GROUP BY 1, 2, 3 HAVING count(*) > 1
+"""
+
+_HOURLY = f"SELECT hour, language, decade AS age, count(*) AS n FROM ({DECODED_RECORDS_SQL}) GROUP BY 1, 2, 3"
+
+HOURLY_RUNNING_TOTALS_SQL = f"""
+WITH hc AS ({_HOURLY}),
+hours AS (SELECT unnest(range(min(hour), max(hour) + 1)) AS hour FROM hc),
+firsts AS (SELECT language, age, min(hour) AS first FROM hc GROUP BY 1, 2),
+grid AS (SELECT h.hour, f.language, f.age FROM hours h JOIN firsts f ON h.hour >= f.first)
+SELECT make_timestamp(g.hour * 3600000000) AS batch_start, g.language, g.age,
+       sum(coalesce(hc.n, 0)) OVER (PARTITION BY g.language, g.age ORDER BY g.hour) AS count
+FROM grid g LEFT JOIN hc ON hc.hour = g.hour AND hc.language = g.language AND hc.age = g.age
+"""
+
+HOURLY_SNAPSHOTS_SQL = f"""
+WITH hc AS ({_HOURLY}),
+active AS (SELECT DISTINCT hour FROM hc),
+totals AS (
+    SELECT a.hour, hc.language, hc.age, sum(hc.n) AS count
+    FROM active a JOIN hc ON hc.hour <= a.hour GROUP BY 1, 2, 3
+)
+SELECT 'stats' AS store_key,
+       (hour - epoch_us(TIMESTAMPTZ '2026-03-02 00:00:00+00') // 3600000000)::BIGINT AS batch_id,
+       unhex(string_agg({wire_sql.bucket_hex('language', 'age', 'count')}, '' ORDER BY language, age)) AS value
+FROM totals GROUP BY hour
+"""
+
+LOG_SNAPSHOT_SQL = f"""
+SELECT 'stats' AS store_key,
+       unhex(coalesce(string_agg({wire_sql.bucket_hex('language', 'age', 'count')}, '' ORDER BY language, age), ''))
+           AS value
+FROM ({LOG_COUNTS_SQL})
+"""

@@ -19,7 +19,8 @@ from ballotbox.functions.constants import DEFAULT_RADIUS_FACTOR, LIVE_KEY
 from ballotbox.functions.text import language_label
 from ballotbox.operators import changes, snapshots
 from ballotbox.plans.forms import viewer_factors_of
-from ballotbox.plans.log import log_counts, vote_log
+from ballotbox.plans import wire_sql
+from ballotbox.plans.log import LOG_COUNTS_SQL, log_counts, vote_log
 from ballotbox.sources import paths, snapshot_store, tables
 
 # Moment used by the registered as-of read: the middle of the survey week.
@@ -204,3 +205,166 @@ def snapshot_retention(
     copy_store(spark, data_dir, store)
     snapshot_store.replace_all(spark, retained(snapshot_store.read_store(spark, store), keep), store)
     return snapshot_store.read_store(spark, store)
+
+
+# Expected results in DuckDB SQL over ``snapshot_store`` (and ``vote_log``,
+# ``viewer_settings`` where named).
+def _buckets(value: str = "value") -> str:
+    state = wire_sql.message_state(f"hex({value})")
+    return wire_sql.buckets_of(f"hex({value})", f"({state})")
+
+
+LATEST_PER_KEY_SQL = """
+SELECT store_key, batch_id, value, written_at FROM (
+    SELECT *, row_number() OVER (PARTITION BY store_key ORDER BY batch_id DESC, written_at DESC) AS rn
+    FROM snapshot_store
+) WHERE rn = 1
+"""
+
+STORED_BUCKETS_SQL = f"""
+SELECT store_key, batch_id, written_at, b.language, b.age, b.count
+FROM (SELECT *, unnest({_buckets()}) AS b FROM snapshot_store)
+"""
+
+LIVE_BUCKETS_SQL = f"""
+SELECT b.language, b.age, b.count
+FROM (SELECT unnest({_buckets()}) AS b FROM ({LATEST_PER_KEY_SQL}) WHERE store_key = 'stats')
+"""
+
+BUCKETS_AS_OF_SQL = f"""
+WITH seen AS (
+    SELECT value FROM snapshot_store
+    WHERE store_key = 'stats' AND written_at <= TIMESTAMPTZ '2026-03-05 12:00:00+00'
+    ORDER BY written_at DESC LIMIT 1
+)
+SELECT b.language, b.age, b.count FROM (SELECT unnest({_buckets()}) AS b FROM seen)
+"""
+
+_LIVE_RANKED = f"""
+SELECT language, age, count,
+       (row_number() OVER (ORDER BY count DESC, language, age) - 1)::INTEGER AS position,
+       count(*) OVER () AS n
+FROM ({LIVE_BUCKETS_SQL})
+"""
+
+LIVE_CHART_SQL = f"""
+SELECT position, language AS x, age AS y, count * 15 AS r,
+       CASE language WHEN 1 THEN 'ASSEMBLY' WHEN 2 THEN 'ERLANG' WHEN 3 THEN 'LISP'
+            WHEN 4 THEN 'BASH' WHEN 5 THEN 'HASKELL' ELSE '' END AS label,
+       'hsla(' || (360 * position // n) || ', 100%, 50%, 0.8)' AS color
+FROM ({_LIVE_RANKED})
+"""
+
+VIEWER_CHARTS_SQL = f"""
+SELECT v.viewer_id, p.position, p.language AS x, p.age AS y, p.count * v.factor AS r
+FROM (
+    SELECT viewer_id,
+           coalesce(CASE WHEN regexp_full_match(rfactor_text, '[+-]?[0-9]+') THEN TRY_CAST(rfactor_text AS INTEGER) END,
+                    15) AS factor
+    FROM viewer_settings
+) v CROSS JOIN ({_LIVE_RANKED}) p
+"""
+
+_LATEST_BUCKETS = f"""
+SELECT store_key, b.language, b.age, b.count
+FROM (SELECT store_key, unnest({_buckets()}) AS b FROM ({LATEST_PER_KEY_SQL}))
+"""
+
+CHART_POINTS_PER_KEY_SQL = f"""
+SELECT store_key, language AS x, age AS y, count * 15 AS r FROM ({_LATEST_BUCKETS})
+"""
+
+RANK_COLORS_PER_KEY_SQL = f"""
+SELECT store_key, language, age, position,
+       'hsla(' || (360 * position // n) || ', 100%, 50%, 0.8)' AS color
+FROM (
+    SELECT *, (row_number() OVER (PARTITION BY store_key ORDER BY count DESC, language, age) - 1)::INTEGER
+                  AS position,
+              count(*) OVER (PARTITION BY store_key) AS n
+    FROM ({_LATEST_BUCKETS})
+)
+"""
+
+_BATCH_SETS = f"""
+SELECT store_key, batch_id, value, buckets,
+       list_sort(list_distinct(list_transform(buckets, lambda pb_v: [pb_v.language::BIGINT, pb_v.age, pb_v.count])))
+           AS bucket_set
+FROM (
+    SELECT store_key, batch_id, value, {_buckets()} AS buckets FROM (
+        SELECT *, row_number() OVER (PARTITION BY store_key, batch_id ORDER BY written_at DESC) AS rn
+        FROM snapshot_store
+    ) WHERE rn = 1
+)
+"""
+
+CHANGED_BATCHES_SQL = f"""
+SELECT store_key, batch_id, buckets FROM (
+    SELECT *, lag(bucket_set) OVER (PARTITION BY store_key ORDER BY batch_id) AS prev_set,
+              row_number() OVER (PARTITION BY store_key ORDER BY batch_id) AS k
+    FROM ({_BATCH_SETS})
+) WHERE k = 1 OR bucket_set <> prev_set
+"""
+
+CHANGED_BATCH_SIZES_SQL = f"""
+SELECT store_key, batch_id, len(buckets)::INTEGER AS buckets FROM ({CHANGED_BATCHES_SQL})
+"""
+
+LIVE_CHANGES_SQL = f"""
+SELECT batch_id, len(buckets)::INTEGER AS buckets FROM ({CHANGED_BATCHES_SQL}) WHERE store_key = 'stats'
+"""
+
+LIVE_CHANGE_BUCKETS_SQL = f"""
+SELECT batch_id, b.language, b.age, b.count
+FROM (SELECT batch_id, unnest(buckets) AS b FROM ({CHANGED_BATCHES_SQL}) WHERE store_key = 'stats')
+"""
+
+LIVE_CHART_FRAMES_SQL = f"""
+SELECT batch_id, position, language AS x, age AS y, count * 15 AS r,
+       'hsla(' || (360 * position // n) || ', 100%, 50%, 0.8)' AS color
+FROM (
+    SELECT *, (row_number() OVER (PARTITION BY batch_id ORDER BY count DESC, language, age) - 1)::INTEGER
+                  AS position,
+              count(*) OVER (PARTITION BY batch_id) AS n
+    FROM ({LIVE_CHANGE_BUCKETS_SQL})
+)
+"""
+
+LIVE_BUCKET_DELTAS_SQL = f"""
+WITH batches AS (SELECT batch_id, buckets FROM ({_BATCH_SETS}) WHERE store_key = 'stats'),
+cur AS (
+    SELECT batch_id, b.language, b.age, sum(b.count) AS n
+    FROM (SELECT batch_id, unnest(buckets) AS b FROM batches) GROUP BY 1, 2, 3
+),
+prev_ids AS (SELECT batch_id, lag(batch_id) OVER (ORDER BY batch_id) AS prev_id FROM batches),
+prev AS (
+    SELECT p.batch_id, c.language, c.age, c.n FROM prev_ids p JOIN cur c ON c.batch_id = p.prev_id
+)
+SELECT coalesce(cur.batch_id, prev.batch_id) AS batch_id,
+       coalesce(cur.language, prev.language) AS language,
+       coalesce(cur.age, prev.age) AS age,
+       coalesce(prev.n, 0)::BIGINT AS previous, coalesce(cur.n, 0)::BIGINT AS current
+FROM cur FULL OUTER JOIN prev
+    ON cur.batch_id = prev.batch_id AND cur.language = prev.language AND cur.age = prev.age
+WHERE coalesce(prev.n, 0) <> coalesce(cur.n, 0)
+"""
+
+AUDIT_SQL = f"""
+WITH published AS (SELECT language, age, sum(count) AS published FROM ({LIVE_BUCKETS_SQL}) GROUP BY 1, 2),
+recounted AS (SELECT language, age, count AS recounted FROM ({LOG_COUNTS_SQL}))
+SELECT coalesce(p.language, r.language) AS language, coalesce(p.age, r.age) AS age,
+       p.published::BIGINT AS published, r.recounted::BIGINT AS recounted
+FROM published p FULL OUTER JOIN recounted r ON p.language = r.language AND p.age = r.age
+"""
+
+COMPACTED_STORE_SQL = """
+SELECT store_key, batch_id, value, written_at FROM (
+    SELECT *, row_number() OVER (PARTITION BY store_key, batch_id ORDER BY written_at DESC) AS rn
+    FROM snapshot_store
+) WHERE rn = 1
+"""
+
+RETAINED_STORE_SQL = f"""
+SELECT store_key, batch_id, value, written_at FROM (
+    SELECT *, dense_rank() OVER (PARTITION BY store_key ORDER BY batch_id DESC) AS k FROM snapshot_store
+) WHERE k <= {DEFAULT_KEEP}
+"""
