@@ -38,12 +38,20 @@ def running_counts(log_stream: DataFrame) -> DataFrame:
 
 
 def publisher(store: str, key: str = LIVE_KEY):
-    """A ``foreachBatch`` function that publishes each batch's complete result to ``store``."""
+    """A ``foreachBatch`` function that publishes each batch's complete result to ``store``.
+
+    New distinct records always change some count, so a batch whose result
+    equals the last published one (no result counts as empty) brought none and
+    publishes nothing. A replayed batch overwrites its own row.
+    """
 
     def publish_batch(counts: DataFrame, batch_id: int) -> None:
+        spark = counts.sparkSession
         encoded = snapshots.encode_snapshot(counts)
-        rows = snapshot_store.snapshot_rows(encoded, key, batch_id)
-        snapshot_store.publish(counts.sparkSession, rows, store)
+        last = snapshots.latest_value(snapshot_store.read_store(spark, store), key).scalar()
+        changed = encoded.where(F.col("value") != F.coalesce(last, F.lit(b"")))
+        rows = snapshot_store.snapshot_rows(changed, key, batch_id)
+        snapshot_store.publish(spark, rows, store)
 
     return publish_batch
 
