@@ -84,6 +84,14 @@ def _decode_votes_failing(bodies: pd.Series) -> pd.DataFrame:
     return _decode_votes(bodies, fail=True)
 
 
+# Decoding is deterministic, but Catalyst copies deterministic expressions into
+# filters it pushes below them, and a copied Python UDF is evaluated twice.
+# Marked this way, each UDF runs once per row; filters on raw columns belong
+# before the decode, where they still reach the scan.
+_decode_votes_marking = _decode_votes_marking.asNondeterministic()
+_decode_votes_failing = _decode_votes_failing.asNondeterministic()
+
+
 def decode_vote(body: Column | str, on_error: str = "mark") -> Column:
     """Decode a ``Vote`` payload into ``struct<language, age, malformed>``.
 
@@ -111,6 +119,9 @@ def _decode_survey_results(values: pd.Series) -> pd.Series:
     return pd.Series([decoded[c] for c in np.where(codes < 0, len(uniques), codes)], dtype=object)
 
 
+_decode_survey_results = _decode_survey_results.asNondeterministic()
+
+
 def decode_snapshot(value: Column | str) -> Column:
     """Decode a ``SurveyResult`` into its bucket array, in stored order.
 

@@ -40,8 +40,9 @@ def decoded_records(log: DataFrame) -> DataFrame:
 
 def log_counts(log: DataFrame) -> DataFrame:
     """Records per (language, decade) of the whole log: ``language, age, count``."""
-    decoded = decoded_records(log.select(*tables.LOG_RECORD_ID, "value"))
-    return votes.count_buckets(decoded)
+    decoded = votes.bucket_ages(votes.decode_votes(log.select(*tables.LOG_RECORD_ID, "value"), "value", "fail"))
+    keyed = decoded.select(*tables.LOG_RECORD_ID, "language", "decade")
+    return votes.count_buckets(distinct_records(keyed))
 
 
 def survey_count_batch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,11 +105,12 @@ def publish_hourly(
     """Publish the running result after every hour of ``log`` that brought records.
 
     Each hour is one batch, numbered in whole hours from ``epoch``; rewriting
-    a batch replaces its row in the store. Returns the rows published.
+    a batch replaces its row in the store. All hours are merged into the store
+    in one commit. Returns the rows published.
     """
     encoded = running.hourly_snapshots(hourly_log_counts(log), epoch)
     rows = snapshot_store.snapshot_rows(encoded, key, F.col("batch_id"))
-    snapshot_store.publish(spark, rows, store)
+    snapshot_store.merge(spark, rows, store)
     return snapshot_store.read_store(spark, store).where(F.col("store_key") == key)
 
 

@@ -1,13 +1,18 @@
 """The snapshot store: published results, one row per store key and batch.
 
-The store is a Parquet dataset partitioned by ``store_key`` and ``batch_id``.
-Publishing a batch overwrites only that batch's partition, so a replayed
-micro-batch replaces its own row instead of adding a second one, and readers
-of one key or of the newest batch prune to the partitions they need.
-
-Rewriting the whole store (compaction, retention) writes a new version folder
-in one Spark job and then names it in the store's ``_current`` pointer, so
-readers see either the old rows or the new ones, never a mix.
+A store folder holds versions; its ``_current`` pointer names the live one.
+A version has two Parquet datasets with the same columns:
+
+* ``base``, partitioned by ``store_key``: rows written in bulk, in few files;
+* ``live``, partitioned by ``store_key`` and ``batch_id``: rows published one
+  micro-batch at a time. Publishing overwrites only that batch's partition,
+  so a replayed micro-batch replaces its own row instead of adding another.
+
+Readers union both and prune on ``store_key``. Bulk changes (merging a set of
+batches, compaction, retention) write a complete new version in one Spark job
+and then swap the pointer, so readers see the old rows or the new ones, never
+a mix. Bulk changes must not run while a live job publishes into the same
+store; old versions are left in place for readers still using them.
 """
 
 from __future__ import annotations
@@ -46,26 +51,53 @@ def current_version(spark: SparkSession, store: str) -> str:
     return os.path.join(store, name)
 
 
+BASE, LIVE = "base", "live"
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on any file system Spark can read."""
+    fs, hpath = _jvm_path(spark, path)
+    return bool(fs.exists(hpath))
+
+
 def read_store(spark: SparkSession, store: str) -> DataFrame:
     """All rows of the store with the declared snapshot schema."""
     folder = current_version(spark, store)
-    fs, hpath = _jvm_path(spark, folder)
-    if not fs.exists(hpath):
+    parts = [
+        spark.read.schema(SNAPSHOT_STORE).parquet(path).select(*SNAPSHOT_STORE.fieldNames())
+        for path in (os.path.join(folder, BASE), os.path.join(folder, LIVE))
+        if exists(spark, path)
+    ]
+    if not parts:
         return spark.createDataFrame([], SNAPSHOT_STORE)
-    return spark.read.schema(SNAPSHOT_STORE).parquet(folder).select(*SNAPSHOT_STORE.fieldNames())
+    rows = parts[0]
+    for more in parts[1:]:
+        rows = rows.unionByName(more)
+    return rows
 
 
 def publish(spark: SparkSession, rows: DataFrame, store: str) -> None:
-    """Write snapshot rows; each (store_key, batch_id) present replaces its earlier row."""
+    """Publish rows of single micro-batches; each (store_key, batch_id) replaces its earlier row."""
     (
         rows.select(*SNAPSHOT_STORE.fieldNames())
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("store_key", "batch_id")
-        .parquet(current_version(spark, store))
+        .parquet(os.path.join(current_version(spark, store), LIVE))
     )
 
 
+def merge(spark: SparkSession, rows: DataFrame, store: str) -> None:
+    """Publish many batches at once: rows replace the stored rows of their (store_key, batch_id).
+
+    The store is rewritten as a new version in one commit.
+    """
+    new = rows.select(*SNAPSHOT_STORE.fieldNames())
+    kept = read_store(spark, store).join(new.select("store_key", "batch_id").distinct(),
+                                         ["store_key", "batch_id"], "left_anti")
+    replace_all(spark, kept.unionByName(new), store)
+
+
 def replace_all(spark: SparkSession, rows: DataFrame, store: str) -> None:
     """Replace every row of the store with ``rows`` in one commit.
 
@@ -77,9 +109,10 @@ def replace_all(spark: SparkSession, rows: DataFrame, store: str) -> None:
     name = f"v-{uuid.uuid4().hex}"
     (
         rows.select(*SNAPSHOT_STORE.fieldNames())
+        .repartition("store_key")
         .write.mode("errorifexists")
-        .partitionBy("store_key", "batch_id")
-        .parquet(os.path.join(store, name))
+        .partitionBy("store_key")
+        .parquet(os.path.join(store, name, BASE))
     )
     jvm = spark.sparkContext._jvm
     fs, pointer = _jvm_path(spark, os.path.join(store, POINTER))

@@ -105,5 +105,13 @@ def stream_table(spark: SparkSession, path: str, name: str, max_files_per_trigge
 
 
 def one_per(df: DataFrame, *keys: str) -> DataFrame:
-    """One row per key: repeated rows that are copies of one request or record count once."""
-    return df.dropDuplicates(list(keys))
+    """One row per key: repeated rows that are copies of one request or record count once.
+
+    Rows that share a key are identical copies in every table here, and
+    everything derived from them is too, so dropping repeated whole rows keeps
+    one per key. Grouping on all columns lets Spark use a hash aggregate, with
+    a partial one before the shuffle, even when rows carry text or bytes.
+    """
+    if not keys or any(k not in df.columns for k in keys):
+        raise ValueError(f"unknown key columns {keys}")
+    return df.dropDuplicates()

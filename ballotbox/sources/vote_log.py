@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ballotbox.sources.tables import LOG_RECORD_ID, VOTE_LOG, stream_path
+from ballotbox.sources.tables import LOG_RECORD_ID, VOTE_LOG, one_per, stream_path
 
 # Partition column that keeps each append run replaceable on its own.
 RUN_COLUMN = "append_run"
@@ -104,5 +104,9 @@ def append_vote_log(
 
 
 def distinct_records(log: DataFrame) -> DataFrame:
-    """One row per log record identity; exported copies of a record count once."""
-    return log.dropDuplicates(LOG_RECORD_ID)
+    """One row per log record identity; exported copies of a record count once.
+
+    For a table; a stream drops copies on the record id alone, so its state
+    holds ids only.
+    """
+    return one_per(log, *LOG_RECORD_ID)

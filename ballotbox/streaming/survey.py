@@ -56,11 +56,6 @@ def publisher(store: str, key: str = LIVE_KEY):
     return publish_batch
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    fs, hpath = snapshot_store._jvm_path(spark, path)
-    return bool(fs.exists(hpath))
-
-
 def start_at_end(spark: SparkSession, log_path: str, checkpoint: str, log_stream: DataFrame, **read) -> DataFrame:
     """Limit ``log_stream`` to records beyond the log's end when the checkpoint was first made.
 
@@ -68,7 +63,7 @@ def start_at_end(spark: SparkSession, log_path: str, checkpoint: str, log_stream
     read back on every restart, so records added while stopped still count.
     """
     saved = os.path.join(checkpoint, START_OFFSETS)
-    if not _exists(spark, os.path.join(saved, "_SUCCESS")):
+    if not snapshot_store.exists(spark, os.path.join(saved, "_SUCCESS")):
         log_end_offsets(read_vote_log(spark, log_path, **read)).write.mode("overwrite").parquet(saved)
     return after_offsets(log_stream, spark.read.parquet(saved))
 

@@ -1,6 +1,7 @@
 """Physical plans: partial aggregation before shuffles, pruned scans, pushed filters, no row UDFs."""
 
 import os
+import re
 
 from ballotbox.plans import ballots, log, store
 
@@ -16,10 +17,14 @@ def initial_plan(df) -> str:
 def test_backfill_counts_partially_before_the_shuffle(spark, data_root):
     df = log.survey_count_batch(spark, os.path.join(data_root, "sf0.001"))
     text = plan(df)
-    # One shuffle of record ids to drop copies, one of partial counts per bucket.
-    assert text.count("Exchange hashpartitioning") == 2
-    assert "Exchange hashpartitioning(topic" in text and "Exchange hashpartitioning(language" in text
-    assert "partial_first" in text and "partial_count" in text and "SortAggregate" not in text
+    # One shuffle of record ids (with the two decoded ints) to drop copies,
+    # one of partial counts per bucket.
+    exchanges = [line for line in text.split("\n") if "Exchange hashpartitioning" in line]
+    assert len(exchanges) == 2
+    by_record = [e for e in exchanges if "log_offset" in e]
+    assert len(by_record) == 1
+    assert not re.search(r"\b(value|age)#", by_record[0])
+    assert "partial_count" in text and "SortAggregate" not in text
     assert "BatchEvalPython" not in text and "ArrowEvalPython" in text
     scan = initial_plan(df).split("FileScan")[1].split("\n")[0]
     assert "record_key" not in scan and "log_time" not in scan
