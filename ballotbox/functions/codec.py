@@ -1,6 +1,6 @@
 """Column functions that decode and encode the survey's protobuf messages.
 
-Decoding runs in Arrow-batched pandas UDFs, because a varint stream with
+Decoding runs in Arrow UDFs, because a varint stream with
 skippable fields has no built-in Spark equivalent (``from_protobuf`` needs the
 optional spark-protobuf package and maps enums and defaults differently).
 Within each Arrow batch every distinct byte string is decoded once: bodies
@@ -15,7 +15,8 @@ from __future__ import annotations
 import sys
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -49,38 +50,51 @@ BUCKETS_TYPE = T.ArrayType(BUCKET_TYPE, False)
 MAX_BUCKET_COUNT = 2**31 - 1
 
 
-def _decode_votes(bodies: pd.Series, fail: bool) -> pd.DataFrame:
-    codes, uniques = pd.factorize(bodies, use_na_sentinel=True)
-    n = len(uniques)
-    # Slot n stands for a null body.
-    language = np.zeros(n + 1, dtype=np.int32)
-    age = np.zeros(n + 1, dtype=np.int32)
-    ok = np.zeros(n + 1, dtype=bool)
+def _distinct(values: pa.Array) -> tuple[list, pa.Array]:
+    """Distinct non-null values of a batch and, per row, the index of its value (null for null)."""
+    encoded = pc.dictionary_encode(values)
+    return encoded.dictionary.to_pylist(), encoded.indices
+
+
+def _decode_votes(bodies: pa.Array, fail: bool) -> pa.Array:
+    uniques, indices = _distinct(bodies)
+    if fail and indices.null_count:
+        raise ValueError("null vote payload")
+    language = np.zeros(len(uniques), dtype=np.int32)
+    age = np.zeros(len(uniques), dtype=np.int32)
+    ok = np.zeros(len(uniques), dtype=bool)
     for i, body in enumerate(uniques):
         try:
             language[i], age[i] = wire.decode_vote(body)
             ok[i] = True
         except wire.MalformedMessage as err:
             if fail:
-                raise ValueError(f"malformed vote payload {bytes(body).hex()}: {err}") from err
-    if fail and (codes < 0).any():
-        raise ValueError("null vote payload")
-    idx = np.where(codes < 0, n, codes)
-    malformed = ~ok[idx]
-    lang_out = pd.array(language[idx], dtype="Int32")
-    age_out = pd.array(age[idx], dtype="Int32")
-    lang_out[malformed] = pd.NA
-    age_out[malformed] = pd.NA
-    return pd.DataFrame({"language": lang_out, "age": age_out, "malformed": malformed})
-
-
-@F.pandas_udf(VOTE_TYPE)
-def _decode_votes_marking(bodies: pd.Series) -> pd.DataFrame:
+                raise ValueError(f"malformed vote payload {body.hex()}: {err}") from err
+    good = pa.array(ok)
+    fields = pa.StructArray.from_arrays(
+        [
+            pa.array(language, mask=~ok),
+            pa.array(age, mask=~ok),
+            pc.invert(good),
+        ],
+        fields=[pa.field("language", pa.int32()), pa.field("age", pa.int32()), pa.field("malformed", pa.bool_(), False)],
+    )
+    picked = fields.take(indices)
+    # A null body is malformed, with null fields.
+    malformed = pc.fill_null(picked.field("malformed"), True)
+    return pa.StructArray.from_arrays(
+        [picked.field("language"), picked.field("age"), malformed],
+        fields=[pa.field("language", pa.int32()), pa.field("age", pa.int32()), pa.field("malformed", pa.bool_(), False)],
+    )
+
+
+@F.arrow_udf(VOTE_TYPE)
+def _decode_votes_marking(bodies: pa.Array) -> pa.Array:
     return _decode_votes(bodies, fail=False)
 
 
-@F.pandas_udf(VOTE_TYPE)
-def _decode_votes_failing(bodies: pd.Series) -> pd.DataFrame:
+@F.arrow_udf(VOTE_TYPE)
+def _decode_votes_failing(bodies: pa.Array) -> pa.Array:
     return _decode_votes(bodies, fail=True)
 
 
@@ -105,18 +119,29 @@ def decode_vote(body: Column | str, on_error: str = "mark") -> Column:
     return udf(F.col(body) if isinstance(body, str) else body)
 
 
-@F.pandas_udf(BUCKETS_TYPE)
-def _decode_survey_results(values: pd.Series) -> pd.Series:
-    codes, uniques = pd.factorize(values, use_na_sentinel=True)
-    decoded = []
+_ARROW_BUCKET = pa.struct(
+    [pa.field("language", pa.int32(), False), pa.field("age", pa.int32(), False), pa.field("count", pa.int64(), False)]
+)
+
+
+@F.arrow_udf(BUCKETS_TYPE)
+def _decode_survey_results(values: pa.Array) -> pa.Array:
+    uniques, indices = _distinct(values)
+    offsets, flat, cache = [0], [], {}
     for value in uniques:
         try:
-            buckets = wire.decode_survey_result(value)
+            buckets = wire.decode_survey_result(value, cache)
         except wire.MalformedMessage as err:
-            raise ValueError(f"malformed snapshot value {bytes(value).hex()}: {err}") from err
-        decoded.append([{"language": lang, "age": age, "count": count} for lang, age, count in buckets])
-    decoded.append(None)
-    return pd.Series([decoded[c] for c in np.where(codes < 0, len(uniques), codes)], dtype=object)
+            raise ValueError(f"malformed snapshot value {value.hex()}: {err}") from err
+        flat.extend(buckets)
+        offsets.append(len(flat))
+    columns = list(zip(*flat)) if flat else [(), (), ()]
+    items = pa.StructArray.from_arrays(
+        [pa.array(columns[0], pa.int32()), pa.array(columns[1], pa.int32()), pa.array(columns[2], pa.int64())],
+        fields=list(_ARROW_BUCKET),
+    )
+    per_value = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), items)
+    return per_value.take(indices)
 
 
 _decode_survey_results = _decode_survey_results.asNondeterministic()

@@ -4,9 +4,9 @@ A vote is ``Vote { Language language = 1; int32 age = 2; }`` and a published
 result is ``SurveyResult { repeated Bucket buckets = 1; }`` with
 ``Bucket { Language language = 1; int32 age = 2; int32 count = 3; }`` (proto3).
 
-These are the per-row helpers that run inside Arrow-batched pandas UDFs on
-the executors (see :mod:`ballotbox.functions.codec`). They only read bytes;
-encoding is done with built-in Spark expressions.
+These are the per-row helpers that run inside Arrow UDFs on the executors
+(see :mod:`ballotbox.functions.codec`). They only read bytes; encoding is done
+with built-in Spark expressions.
 
 Decoding rules:
 
@@ -102,11 +102,39 @@ def decode_vote(buf: bytes) -> tuple[int, int]:
     return language, age
 
 
-def decode_survey_result(buf: bytes) -> list[tuple[int, int, int]]:
-    """Decode a ``SurveyResult`` into its buckets ``(language, age, count)``, in stored order."""
+def decode_survey_result(buf: bytes, cache: dict | None = None) -> list[tuple[int, int, int]]:
+    """Decode a ``SurveyResult`` into its buckets ``(language, age, count)``, in stored order.
+
+    ``cache`` maps a bucket's bytes to its decoded tuple; snapshots of one key
+    share most of their buckets, so decoding a history with one cache reads
+    each distinct bucket once.
+    """
     buckets = []
-    for field, wire_type, length, payload in iter_fields(buf):
-        if field == 1 and wire_type == LENGTH_DELIMITED:
-            language, age, count = _int32_fields(buf, 3, payload, payload + length)
-            buckets.append((language, age, count))
+    end = len(buf)
+    pos = 0
+    while pos < end:
+        tag = buf[pos]
+        if tag == 0x0A and pos + 1 < end and buf[pos + 1] < 0x80:
+            # The common case: field 1, length-delimited, with a one-byte length.
+            start, stop = pos + 2, pos + 2 + buf[pos + 1]
+            if stop > end:
+                raise MalformedMessage("length-delimited value runs past the end")
+            pos = stop
+            field, wire_type = 1, LENGTH_DELIMITED
+        else:
+            # Any other field: read one with the general reader. For a varint
+            # its position is already past the value; otherwise skip the payload.
+            field, wire_type, value, start = next(iter_fields(buf, pos, end))
+            stop = start if wire_type == VARINT else start + value
+            pos = stop
+            if not (field == 1 and wire_type == LENGTH_DELIMITED):
+                continue
+        if cache is None:
+            buckets.append(tuple(_int32_fields(buf, 3, start, stop)))
+            continue
+        key = buf[start:stop]
+        bucket = cache.get(key)
+        if bucket is None:
+            bucket = cache[key] = tuple(_int32_fields(key, 3))
+        buckets.append(bucket)
     return buckets

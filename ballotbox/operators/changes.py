@@ -13,26 +13,40 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ballotbox.functions import codec
+
 # Ids per block is 2**BLOCK_BITS; one task holds one key's block of ids.
 BLOCK_BITS = 12
 
+BUCKETS_DDL = "array<struct<language:int,age:int,count:bigint>>"
+
 
-def previous_in_order(
-    df: DataFrame, keys: Sequence[str], order: str, out: str = "previous", block_bits: int = BLOCK_BITS
+def lag_by_key(
+    df: DataFrame, keys: Sequence[str], order: str, columns: Sequence[str], block_bits: int = BLOCK_BITS
 ) -> DataFrame:
-    """One row per distinct (keys, order) with ``out``, the next smaller ``order`` of the same keys.
+    """Add ``prev_<c>`` for ``order`` and each of ``columns``: the values of the previous row of the same keys.
 
-    The smallest value of each key gets null. Gaps in the ids are skipped over.
+    Rows are ordered by ``order`` (unique per key); the first row of a key gets
+    nulls. Gaps in ``order`` are skipped over. The lag is taken within blocks
+    of ``2**block_bits`` order values, so one task holds one block of one key;
+    each block's first row takes the last row of the nearest earlier block,
+    found over one row per block.
     """
-    keys = list(keys)
-    ids = df.select(*keys, order).distinct().withColumn("_blk", F.shiftright(F.col(order), block_bits))
+    keys, carried = list(keys), [order, *columns]
+    blocked = df.withColumn("_blk", F.shiftright(F.col(order), block_bits))
     within = Window.partitionBy(*keys, "_blk").orderBy(order)
-    ids = ids.withColumn("_prev", F.lag(order).over(within))
-    ends = ids.groupBy(*keys, "_blk").agg(F.max(order).alias("_last"))
-    # Across blocks there is one row per block, so even a single key is small here.
+    lagged = blocked.withColumn("_first", F.row_number().over(within) == 1)
+    for c in carried:
+        lagged = lagged.withColumn(f"_lag_{c}", F.lag(c).over(within))
+    ends = lagged.groupBy(*keys, "_blk").agg(F.max_by(F.struct(*carried), F.col(order)).alias("_last"))
     across = Window.partitionBy(*keys).orderBy("_blk") if keys else Window.orderBy("_blk")
     ends = ends.select(*keys, "_blk", F.lag("_last").over(across).alias("_prev_last"))
-    return ids.join(ends, [*keys, "_blk"]).select(*keys, order, F.coalesce("_prev", "_prev_last").alias(out))
+    joined = lagged.join(ends, [*keys, "_blk"])
+    for c in carried:
+        joined = joined.withColumn(
+            f"prev_{c}", F.when(F.col("_first"), F.col("_prev_last")[c]).otherwise(F.col(f"_lag_{c}"))
+        )
+    return joined.drop("_blk", "_first", "_prev_last", *[f"_lag_{c}" for c in carried])
 
 
 def one_per_batch(store: DataFrame, keys: Sequence[str] = ("store_key",)) -> DataFrame:
@@ -43,47 +57,71 @@ def one_per_batch(store: DataFrame, keys: Sequence[str] = ("store_key",)) -> Dat
     return picked.select(*keys, "batch_id", "_row.*")
 
 
-def changed_batches(batches: DataFrame, keys: Sequence[str] = ("store_key",), buckets: str = "buckets") -> DataFrame:
+def _with_previous_buckets(batches: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Rows whose value differs byte for byte from the previous batch's, with both decoded.
+
+    A batch stored with the same bytes as its predecessor holds the same
+    buckets, so it is dropped before decoding. The lag carries the encoded
+    bytes, which are smaller than decoded arrays; the first batch of a key is
+    paired with an empty result.
+    """
+    lagged = lag_by_key(batches, keys, "batch_id", [value])
+    differs = lagged.where(F.col(f"prev_{value}").isNull() | (F.col(value) != F.col(f"prev_{value}")))
+    return differs.select(
+        "*",
+        codec.decode_snapshot(value).alias("buckets"),
+        F.coalesce(codec.decode_snapshot(f"prev_{value}"), F.array().cast(BUCKETS_DDL)).alias("prev_buckets"),
+    )
+
+
+def changed_batches(batches: DataFrame, keys: Sequence[str] = ("store_key",), value: str = "value") -> DataFrame:
     """Batches whose set of buckets differs from the key's previous batch; the first is kept.
 
-    ``batches`` has one row per (keys, batch_id) with a decoded ``buckets``
-    array. Bucket order inside a value does not matter.
+    ``batches`` has one row per (keys, batch_id) with an encoded ``value``;
+    the result adds its decoded ``buckets``. Bucket order inside a value and
+    repeated entries do not matter.
     """
     keys = list(keys)
-    canon = batches.withColumn("_set", F.array_sort(F.array_distinct(F.col(buckets))))
-    prev = previous_in_order(canon, keys, "batch_id", "_prev_id")
-    prev_sets = canon.select(*keys, F.col("batch_id").alias("_prev_id"), F.col("_set").alias("_prev_set"))
-    joined = canon.join(prev, [*keys, "batch_id"]).join(prev_sets, [*keys, "_prev_id"], "left")
-    kept = joined.where(F.col("_prev_id").isNull() | (F.col("_set") != F.col("_prev_set")))
-    return kept.drop("_set", "_prev_set", "_prev_id")
+    paired = _with_previous_buckets(batches, keys, value)
+
+    def as_set(c: str):
+        return F.array_sort(F.array_distinct(F.col(c)))
+
+    kept = paired.where(F.col("prev_batch_id").isNull() | (as_set("buckets") != as_set("prev_buckets")))
+    return kept.drop("prev_buckets", "prev_batch_id", f"prev_{value}")
+
+
+def _tagged(buckets, previous: bool):
+    """Buckets as (language, age, previous, current), the count on one side and 0 on the other."""
+    zero = F.lit(0).cast("long")
+    return F.transform(
+        buckets,
+        lambda b: F.struct(
+            b["language"].alias("language"),
+            b["age"].alias("age"),
+            (b["count"] if previous else zero).alias("previous"),
+            (zero if previous else b["count"]).alias("current"),
+        ),
+    )
 
 
-def bucket_deltas(batches: DataFrame, buckets: str = "buckets") -> DataFrame:
+def bucket_deltas(batches: DataFrame, value: str = "value") -> DataFrame:
     """Per batch, the buckets whose count differs from the previous batch.
 
-    ``batches`` has one row per ``batch_id`` with a decoded ``buckets`` array.
-    A bucket absent on one side counts 0; the first batch is compared with an
-    empty result. Returns ``batch_id, language, age, previous, current``.
+    ``batches`` has one row per ``batch_id`` with an encoded ``value``. Each
+    row is paired with its predecessor's buckets, both sides are exploded and
+    summed per (batch_id, language, age), so a bucket absent on one side counts
+    0; the first batch is compared with an empty result.
+    Returns ``batch_id, language, age, previous, current``.
     """
-    current = (
-        batches.select("batch_id", F.inline(buckets))
-        .groupBy("batch_id", "language", "age")
-        .agg(F.sum("count").alias("current"))
-    )
-    prev = previous_in_order(batches, [], "batch_id", "_prev_id").where(F.col("_prev_id").isNotNull())
-    previous = (
-        current.join(prev.withColumnRenamed("batch_id", "_next"), F.col("batch_id") == F.col("_prev_id"))
-        .select(F.col("_next").alias("batch_id"), "language", "age", F.col("current").alias("previous"))
+    paired = _with_previous_buckets(batches.select("batch_id", value), [], value)
+    sides = paired.select(
+        "batch_id", F.inline(F.concat(_tagged(F.col("buckets"), False), _tagged(F.col("prev_buckets"), True)))
     )
-    joined = current.join(previous, ["batch_id", "language", "age"], "full_outer")
-    out = joined.select(
-        "batch_id",
-        "language",
-        "age",
-        F.coalesce("previous", F.lit(0)).cast("long").alias("previous"),
-        F.coalesce("current", F.lit(0)).cast("long").alias("current"),
+    summed = sides.groupBy("batch_id", "language", "age").agg(
+        F.sum("previous").cast("long").alias("previous"), F.sum("current").cast("long").alias("current")
     )
-    return out.where(F.col("previous") != F.col("current"))
+    return summed.where(F.col("previous") != F.col("current"))
 
 
 # Hash buckets that split one key's ids before a top-k, so a hot key is ranked by many tasks.

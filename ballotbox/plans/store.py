@@ -113,15 +113,14 @@ def rank_colors(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranked.select("store_key", "language", "age", "position", snapshots.color_of().alias("color"))
 
 
-def batches_of(store: DataFrame, *keys: str) -> DataFrame:
-    """One decoded row per (store_key, batch_id): the latest write of each batch."""
-    picked = changes.one_per_batch(store.select("store_key", "batch_id", "value", "written_at"))
-    return snapshots.decoded_buckets(picked)
+def batches_of(store: DataFrame) -> DataFrame:
+    """One row per (store_key, batch_id): the latest write of each batch, still encoded."""
+    return changes.one_per_batch(store.select("store_key", "batch_id", "value", "written_at"))
 
 
 def changed(store: DataFrame) -> DataFrame:
-    """Each key's batches whose buckets differ from its previous batch, with ``buckets``."""
-    return changes.changed_batches(batches_of(store))
+    """Each key's batches whose buckets differ from its previous batch, with decoded ``buckets``."""
+    return changes.changed_batches(batches_of(store).drop("written_at"))
 
 
 def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,7 +147,7 @@ def chart_history(spark: SparkSession, data_dir: str, factor: int = DEFAULT_RADI
 
 def bucket_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each ``stats`` batch, the buckets whose count changed since the batch stored before it."""
-    batches = batches_of(live_store(spark, data_dir)).select("batch_id", "buckets")
+    batches = batches_of(live_store(spark, data_dir)).select("batch_id", "value")
     return changes.bucket_deltas(batches)
 
 

@@ -35,24 +35,32 @@ def read_vote_log(
     format: str = "parquet",
     options: dict[str, str] | None = None,
     max_files_per_trigger: int | None = None,
+    start_after: DataFrame | None = None,
 ) -> DataFrame:
-    """Read the whole vote log with its declared schema, as a table or a stream.
+    """Read the vote log with its declared schema, as a table or a stream.
 
-    Copies of a record are not removed here. A Kafka stream starts where its
-    ``startingOffsets`` option says; for a fresh live job on files, see
-    :func:`ballotbox.streaming.survey.run_survey`.
+    By default the whole log is read from its earliest record. ``start_after``
+    (``topic, log_partition, end_offset``) starts each log partition after the
+    given offset instead. Copies of a record are not removed here.
+
+    A Kafka topic is read with ``format="kafka"``; its one hot partition (every
+    survey record has the same key) is split over several tasks through
+    ``minPartitions``, which defaults to the cluster's parallelism.
     """
     options = dict(options or {})
     reader = spark.readStream if streaming else spark.read
     if format == "kafka":
         options.setdefault("startingOffsets", "earliest")
-        return _from_kafka(reader.format("kafka").options(**options).load())
-    reader = reader.schema(VOTE_LOG).format(format).options(**options)
-    if streaming and max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if streaming:
-        path = stream_path(spark, path)
-    return reader.load(path).select(*VOTE_LOG.fieldNames())
+        options.setdefault("minPartitions", str(spark.sparkContext.defaultParallelism))
+        log = _from_kafka(reader.format("kafka").options(**options).load())
+    else:
+        reader = reader.schema(VOTE_LOG).format(format).options(**options)
+        if streaming and max_files_per_trigger:
+            reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+        if streaming:
+            path = stream_path(spark, path)
+        log = reader.load(path).select(*VOTE_LOG.fieldNames())
+    return log if start_after is None else after_offsets(log, start_after)
 
 
 def log_end_offsets(log: DataFrame) -> DataFrame:
@@ -60,13 +68,20 @@ def log_end_offsets(log: DataFrame) -> DataFrame:
     return log.groupBy("topic", "log_partition").agg(F.max("log_offset").alias("end_offset"))
 
 
+# Largest number of log partitions whose end offsets are broadcast to every task.
+MAX_BROADCAST_PARTITIONS = 100_000
+
+
 def after_offsets(log: DataFrame, ends: DataFrame) -> DataFrame:
     """Records of ``log`` beyond ``ends`` (``topic, log_partition, end_offset``).
 
-    ``ends`` has one row per log partition, a count fixed by the log's layout,
-    so it is broadcast. Partitions missing from ``ends`` are read from the start.
+    ``ends`` has one row per log partition. It is broadcast once its row count
+    is checked to be small, and joined by a shuffle otherwise. Partitions
+    missing from ``ends`` are read from the start.
     """
-    joined = log.join(F.broadcast(ends), ["topic", "log_partition"], "left")
+    if ends.count() <= MAX_BROADCAST_PARTITIONS:
+        ends = F.broadcast(ends)
+    joined = log.join(ends, ["topic", "log_partition"], "left")
     keep = F.col("end_offset").isNull() | (F.col("log_offset") > F.col("end_offset"))
     return joined.where(keep).drop("end_offset")
 

@@ -90,20 +90,23 @@ def test_changes_ignore_order_and_skip_missing_ids(spark):
         _row("stats", 0, "", 0), _row("stats", 2, A, 1), _row("stats", 3, A_REORDERED, 2),
         _row("stats", 3, A_REORDERED, 5), _row("stats", 7, B, 3), _row("stats", 9, B, 4), _row("k", 4, A, 0),
     ], STORE)
-    kept = changes.changed_batches(store_jobs.batches_of(df)).select("store_key", "batch_id").collect()
+    kept = changes.changed_batches(store_jobs.batches_of(df).drop("written_at")).select("store_key", "batch_id").collect()
     assert sorted(kept) == [("k", 4), ("stats", 0), ("stats", 2), ("stats", 7)]
 
 
-def test_previous_in_order_crosses_blocks(spark):
+def test_lag_by_key_crosses_blocks(spark):
     ids = [0, 1, 5, 4095, 4096, 9000, 20000, 20001]
-    df = spark.createDataFrame([("k", i) for i in ids] + [("k", 5)], "key string, id long")
-    got = dict((r.id, r.previous) for r in changes.previous_in_order(df, ["key"], "id").collect())
-    assert got == {0: None, 1: 0, 5: 1, 4095: 5, 4096: 4095, 9000: 4096, 20000: 9000, 20001: 20000}
+    df = spark.createDataFrame([("k", i, f"v{i}") for i in ids] + [("j", 3, "w")], "key string, id long, v string")
+    got = {(r.key, r.id): (r.prev_id, r.prev_v) for r in changes.lag_by_key(df, ["key"], "id", ["v"]).collect()}
+    expected = {("j", 3): (None, None)}
+    for before, after in zip([None] + ids, ids):
+        expected[("k", after)] = (before, None if before is None else f"v{before}")
+    assert got == expected
 
 
 def test_bucket_deltas(spark):
     batches = spark.createDataFrame([_row("stats", 1, A, 0), _row("stats", 4, B, 1)], STORE)
-    deltas = changes.bucket_deltas(store_jobs.batches_of(batches).select("batch_id", "buckets")).collect()
+    deltas = changes.bucket_deltas(store_jobs.batches_of(batches).select("batch_id", "value")).collect()
     assert sorted(tuple(r) for r in deltas) == [
         (1, 3, 20, 0, 2), (1, 4, 30, 0, 1), (4, 1, 0, 0, 1), (4, 3, 20, 2, 3), (4, 4, 30, 1, 3), (4, 5, 120, 0, 1),
     ]
