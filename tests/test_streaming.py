@@ -161,3 +161,13 @@ def test_change_stream_remembers_the_last_snapshot_across_restarts(spark, scratc
                               trigger={"availableNow": True}).awaitTermination()
     got = sorted((r.batch_id, r.buckets) for r in changes.changes_written(spark, out).collect())
     assert got == [(0, 0), (1, 2), (4, 1)]
+
+
+def test_copies_within_a_bound_are_dropped_with_bounded_state(spark, scratch):
+    src, store, ckpt = f"{scratch}/log", f"{scratch}/store", f"{scratch}/ckpt"
+    files = os.path.join(src, "*", "*.parquet")
+    rows = write_log_file(spark, src, "b0", [(3, 25), (2, 21)], 0)
+    survey.run_until_caught_up(spark, files, store, ckpt, copies_within="1 hour")
+    write_log_file(spark, src, "b1", [(3, 25)], 7, copies=rows)
+    survey.run_until_caught_up(spark, files, store, ckpt, copies_within="1 hour")
+    assert result(spark, store) == [(2, 20, 1), (3, 20, 2)]

@@ -1,4 +1,4 @@
-"""The protobuf reader on fixed bytes, and round trips through a reference encoder."""
+"""The protobuf reader on fixed bytes, and round trips through an independent encoder."""
 
 import pytest
 from hypothesis import given, settings
@@ -6,7 +6,8 @@ from hypothesis import strategies as st
 
 from ballotbox.functions import wire
 
-# (payload hex, expected (language, age) or None when malformed)
+# (payload hex, expected (language, age) or None when malformed). The payloads
+# are made up for the test; several are deliberately malformed.
 VOTES = [
     ("08031019", (3, 25)),
     ("", (0, 0)),
@@ -72,7 +73,7 @@ def test_malformed_bucket_fails():
         wire.decode_survey_result(bytes.fromhex("0A03080310"))
 
 
-def reference_varint(value: int) -> bytes:
+def plain_varint(value: int) -> bytes:
     value &= (1 << 64) - 1
     out = bytearray()
     while True:
@@ -88,10 +89,10 @@ int32 = st.integers(min_value=-(2**31), max_value=2**31 - 1)
 
 @settings(max_examples=300, deadline=None)
 @given(int32, int32)
-def test_decode_matches_reference_encoding(language, age):
+def test_decode_matches_plain_encoding(language, age):
     payload = b""
     if language:
-        payload += b"\x08" + reference_varint(language)
+        payload += b"\x08" + plain_varint(language)
     if age:
-        payload += b"\x10" + reference_varint(age)
+        payload += b"\x10" + plain_varint(age)
     assert wire.decode_vote(payload) == (language, age)
