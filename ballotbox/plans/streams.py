@@ -17,6 +17,8 @@ from ballotbox.sources import paths, tables
 from ballotbox.streaming import changes, intake, survey
 
 CAUGHT_UP = {"availableNow": True}
+# Files per micro-batch when catching up on a backlog of stored snapshots.
+MAX_FILES_PER_TRIGGER = 16
 
 
 def _await(query) -> None:
@@ -47,6 +49,8 @@ def stats_change_stream(spark: SparkSession, data_dir: str, run_dir: str | None
     """The snapshot store watched as a stream; returns each ``stats`` change emitted."""
     run_dir = run_dir or paths.run_folder(spark, "stats_change_stream")
     out = os.path.join(run_dir, "changes")
-    stream = tables.stream_table(spark, tables.table_path(data_dir, "snapshot_store"), "snapshot_store")
+    stream = tables.stream_table(
+        spark, tables.table_path(data_dir, "snapshot_store"), "snapshot_store", max_files_per_trigger=MAX_FILES_PER_TRIGGER
+    )
     _await(changes.run_change_stream(stream, out, os.path.join(run_dir, "checkpoint"), trigger=CAUGHT_UP))
     return changes.changes_written(spark, out).select("batch_id", "buckets")

@@ -31,3 +31,16 @@ def shared_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new folder for one run of ``job`` under the shared root."""
     return os.path.join(shared_root(spark), "ballotbox", job, uuid.uuid4().hex)
+
+
+def hadoop_path(spark: SparkSession, path: str):
+    """The Hadoop file system and path object for ``path``, as Spark's own writers use them."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on any file system Spark can read."""
+    fs, hpath = hadoop_path(spark, path)
+    return bool(fs.exists(hpath))

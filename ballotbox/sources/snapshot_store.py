@@ -23,21 +23,15 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ballotbox.sources.paths import hadoop_path, exists
 from ballotbox.sources.tables import SNAPSHOT_STORE
 
 POINTER = "_current"
 
 
-def _jvm_path(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs, hpath
-
-
 def current_version(spark: SparkSession, store: str) -> str:
     """Folder holding the store's current rows."""
-    fs, pointer = _jvm_path(spark, os.path.join(store, POINTER))
+    fs, pointer = hadoop_path(spark, os.path.join(store, POINTER))
     if not fs.exists(pointer):
         return os.path.join(store, "data")
     stream = fs.open(pointer)
@@ -54,12 +48,6 @@ def current_version(spark: SparkSession, store: str) -> str:
 BASE, LIVE = "base", "live"
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder exists, on any file system Spark can read."""
-    fs, hpath = _jvm_path(spark, path)
-    return bool(fs.exists(hpath))
-
-
 def read_store(spark: SparkSession, store: str) -> DataFrame:
     """All rows of the store with the declared snapshot schema."""
     folder = current_version(spark, store)
@@ -115,7 +103,7 @@ def replace_all(spark: SparkSession, rows: DataFrame, store: str) -> None:
         .parquet(os.path.join(store, name, BASE))
     )
     jvm = spark.sparkContext._jvm
-    fs, pointer = _jvm_path(spark, os.path.join(store, POINTER))
+    fs, pointer = hadoop_path(spark, os.path.join(store, POINTER))
     staged = jvm.org.apache.hadoop.fs.Path(os.path.join(store, f".{POINTER}-{name}"))
     out = fs.create(staged, False)
     try:

@@ -4,8 +4,9 @@ Rows of one store key are compared in order, so they are handled by one
 stateful group per key with ``applyInPandasWithState``. The state holds only
 the last batch id and its canonical set of buckets, so it stays one small row
 per key however long the history grows; each micro-batch hands a key only the
-rows that arrived in it. A rewrite of a batch already seen, arriving later,
-adds nothing.
+rows that arrived in it, so bound a backlog with ``max_files_per_trigger`` on
+the source (see :func:`ballotbox.sources.tables.stream_table`). A rewrite of a
+batch already seen, arriving later, adds nothing.
 """
 
 from __future__ import annotations

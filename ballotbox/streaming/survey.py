@@ -23,7 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ballotbox.functions.constants import LIVE_KEY
 from ballotbox.operators import snapshots, votes
-from ballotbox.sources import snapshot_store
+from ballotbox.sources import paths, snapshot_store
 from ballotbox.sources.tables import LOG_RECORD_ID
 from ballotbox.sources.vote_log import after_offsets, log_end_offsets, read_vote_log
 
@@ -75,7 +75,7 @@ def start_at_end(spark: SparkSession, log_path: str, checkpoint: str, log_stream
     read back on every restart, so records added while stopped still count.
     """
     saved = os.path.join(checkpoint, START_OFFSETS)
-    if not snapshot_store.exists(spark, os.path.join(saved, "_SUCCESS")):
+    if not paths.exists(spark, os.path.join(saved, "_SUCCESS")):
         log_end_offsets(read_vote_log(spark, log_path, **read)).write.mode("overwrite").parquet(saved)
     return after_offsets(log_stream, spark.read.parquet(saved))
 

@@ -171,3 +171,16 @@ def test_copies_within_a_bound_are_dropped_with_bounded_state(spark, scratch):
     write_log_file(spark, src, "b1", [(3, 25)], 7, copies=rows)
     survey.run_until_caught_up(spark, files, store, ckpt, copies_within="1 hour")
     assert result(spark, store) == [(2, 20, 1), (3, 20, 2)]
+
+
+def test_intake_with_bounded_dedup_still_drops_copies(spark, scratch):
+    src, out, ckpt = f"{scratch}/ballots", f"{scratch}/out", f"{scratch}/ckpt"
+    files = os.path.join(src, "*", "*.parquet")
+    rows = [(1, "s", T0, bytes.fromhex("08031019")), (1, "s", T0, bytes.fromhex("08031019"))]
+    spark.createDataFrame(rows, BALLOTS).write.parquet(os.path.join(src, "a"))
+    intake.run_intake(tables.stream_table(spark, files, "ballots"), out, ckpt, {"availableNow": True},
+                      copies_within="1 hour").awaitTermination()
+    spark.createDataFrame(rows[:1], BALLOTS).write.parquet(os.path.join(src, "b"))
+    intake.run_intake(tables.stream_table(spark, files, "ballots"), out, ckpt, {"availableNow": True},
+                      copies_within="1 hour").awaitTermination()
+    assert [r.ballot_id for r in intake.intake_verdicts(spark, out).collect()] == [1]
