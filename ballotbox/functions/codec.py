@@ -159,24 +159,58 @@ def _hex_byte(b: Column) -> Column:
     return F.lpad(F.hex(b), 2, "0")
 
 
-def varint_hex(value: Column) -> Column:
-    """Hex text of the base-128 varint of an integer column.
+def _long_bytes(packed: Column, length: Column | int) -> Column:
+    """The first ``length`` bytes of a long, most significant first."""
+    return F.substring(F.unhex(F.lpad(F.hex(packed), 16, "0")), 1, length)
+
+
+def _general_varint(u: Column) -> Column:
+    """Varint bytes of any long: groups of 7 bits, low first, packed into longs."""
+    groups = [F.shiftrightunsigned(u, 7 * i) for i in range(wire.MAX_VARINT_BYTES)]
+    # One byte per non-zero group, at least one.
+    size = F.lit(1)
+    for g in groups[1:]:
+        size = size + (g != 0).cast("int")
+
+    def byte(i: int) -> Column:
+        low = groups[i].bitwiseAND(0x7F)
+        if i + 1 == wire.MAX_VARINT_BYTES:
+            return low
+        return F.when(groups[i + 1] != 0, low.bitwiseOR(0x80)).otherwise(low)
+
+    def packed(first: int, count: int) -> Column:
+        out = F.shiftleft(byte(first), 56)
+        for j in range(1, count):
+            out = out.bitwiseOR(F.shiftleft(byte(first + j), 56 - 8 * j))
+        return out
+
+    head = _long_bytes(packed(0, 8), F.least(size, F.lit(8)))
+    return F.when(size > 8, F.concat(head, _long_bytes(packed(8, 2), size - 8))).otherwise(head)
+
+
+def varint_bytes(value: Column) -> Column:
+    """Bytes of the base-128 varint of an integer column, as binary.
 
     Negative values are sign-extended to 64 bits and so take ten bytes, as
-    protobuf does for int32 and enum fields.
+    protobuf does for int32 and enum fields. Values below 2**14 (every
+    language code, every plausible age) take one or two bytes and are built
+    with a few integer operations; larger ones pack their groups of 7 bits
+    into longs, converted to bytes once.
     """
     u = value.cast("long")
-    parts = []
-    for i in range(wire.MAX_VARINT_BYTES):
-        group = F.shiftrightunsigned(u, 7 * i)
-        if i + 1 < wire.MAX_VARINT_BYTES:
-            more = F.shiftrightunsigned(u, 7 * (i + 1)) != 0
-        else:
-            more = F.lit(False)
-        byte = F.when(more, (group.bitwiseAND(0x7F)).bitwiseOR(0x80)).otherwise(group.bitwiseAND(0x7F))
-        part = _hex_byte(byte)
-        parts.append(part if i == 0 else F.when(group != 0, part))
-    return F.concat_ws("", *parts)
+    one = F.unhex(F.lpad(F.hex(u), 2, "0"))
+    two_packed = F.shiftleft(u.bitwiseAND(0x7F).bitwiseOR(0x80), 8).bitwiseOR(F.shiftright(u, 7))
+    two = F.unhex(F.lpad(F.hex(two_packed), 4, "0"))
+    return (
+        F.when((u >= 0) & (u < 1 << 7), one)
+        .when((u >= 0) & (u < 1 << 14), two)
+        .otherwise(_general_varint(u))
+    )
+
+
+def varint_hex(value: Column) -> Column:
+    """Hex text of the base-128 varint of an integer column (see :func:`varint_bytes`)."""
+    return F.hex(varint_bytes(value))
 
 
 def field_hex(tag_hex: str, value: Column) -> Column:

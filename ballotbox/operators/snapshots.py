@@ -92,7 +92,12 @@ def ranked(buckets: Column) -> Column:
     """Buckets in chart order: count descending, then language, then age ascending."""
     keyed = F.transform(
         buckets,
-        lambda b: F.struct((-b["count"]).alias("k"), b["language"].alias("language"), b["age"].alias("age"), b["count"].alias("count")),
+        lambda b: F.struct(
+            (-b["count"]).alias("k"),
+            b["language"].alias("language"),
+            b["age"].alias("age"),
+            b["count"].alias("count"),
+        ),
     )
     return F.transform(
         F.sort_array(keyed),
