@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from ballotbox.functions.constants import DEFAULT_RADIUS_FACTOR, LIVE_KEY
 from ballotbox.functions.text import language_label
 from ballotbox.operators import changes, snapshots
-from ballotbox.plans.forms import viewer_factors_of
 from ballotbox.plans import wire_sql
+from ballotbox.plans.forms import viewer_factors_of
 from ballotbox.plans.log import LOG_COUNTS_SQL, log_counts, vote_log
 from ballotbox.sources import paths, snapshot_store, tables
 
@@ -130,6 +130,7 @@ def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def live_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of the live key only; the filter reaches the Parquet scan."""
     return store_table(spark, data_dir).where(F.col("store_key") == LIVE_KEY)
 
 
