@@ -15,6 +15,7 @@ checkpoint continues from its saved offsets and totals; nothing is ever deleted.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ballotbox.functions.constants import LIVE_KEY
 from ballotbox.operators import snapshots, votes
 from ballotbox.sources import paths, snapshot_store
-from ballotbox.sources.tables import LOG_RECORD_ID
+from ballotbox.sources.tables import LOG_RECORD_ID, SNAPSHOT_STORE
 from ballotbox.sources.vote_log import after_offsets, log_end_offsets, read_vote_log
 
 START_OFFSETS = "start_offsets"
@@ -54,16 +55,23 @@ def publisher(store: str, key: str = LIVE_KEY):
 
     New distinct records always change some count, so a batch whose result
     equals the last published one (no result counts as empty) brought none and
-    publishes nothing. A replayed batch overwrites its own row.
+    publishes nothing. The last published value, one snapshot, is kept between
+    batches and read from the store once per start, so a batch never lists
+    the store's growing history. A replayed batch overwrites its own row.
     """
+    last: dict[str, bytes | None] = {}
 
     def publish_batch(counts: DataFrame, batch_id: int) -> None:
         spark = counts.sparkSession
-        encoded = snapshots.encode_snapshot(counts)
-        last = snapshots.latest_value(snapshot_store.read_store(spark, store), key).scalar()
-        changed = encoded.where(F.col("value") != F.coalesce(last, F.lit(b"")))
-        rows = snapshot_store.snapshot_rows(changed, key, batch_id)
-        snapshot_store.publish(spark, rows, store)
+        if "value" not in last:
+            stored = snapshots.latest_value(snapshot_store.read_store(spark, store), key).first()["value"]
+            last["value"] = bytes(stored) if stored is not None else b""
+        value = bytes(snapshots.encode_snapshot(counts).first()["value"])
+        if value == last["value"]:
+            return
+        row = [(key, batch_id, value, dt.datetime.now(dt.timezone.utc))]
+        snapshot_store.publish(spark, spark.createDataFrame(row, SNAPSHOT_STORE), store)
+        last["value"] = value
 
     return publish_batch
 

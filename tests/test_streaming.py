@@ -110,12 +110,13 @@ def test_malformed_record_fails_the_job(spark, scratch):
 def test_replayed_batch_overwrites_its_row(spark, scratch):
     store = f"{scratch}/store"
     counts = spark.createDataFrame([(4, 30, 3)], "language int, age int, count long")
-    publish = survey.publisher(store)
-    publish(counts, 3)
+    survey.publisher(store)(counts, 3)
+    # A different value under the same batch, as a failed earlier attempt might have left.
     snapshot_store.publish(
         spark, snapshot_store.snapshot_rows(spark.createDataFrame([(b"\x0a\x00",)], "value binary"), "stats", 3), store
     )
-    publish(counts, 3)
+    # A batch is replayed by a restarted query, which starts a new publisher.
+    survey.publisher(store)(counts, 3)
     rows = snapshot_store.read_store(spark, store).collect()
     assert [(r.batch_id, r.value.hex().upper()) for r in rows] == [(3, "0A060804101E1803")]
 
