@@ -51,8 +51,10 @@ def decode_votes(df: DataFrame, payload: Column | str = "body", on_error: str =
     )
 
 
-def vote_verdict(language: Column | str = "language", age: Column | str = "age") -> Column:
-    """Verdict on a vote: the language is checked before the age.
+def vote_verdict(
+    language: Column | str = "language", age: Column | str = "age", min_age: int = MIN_AGE, max_age: int = MAX_AGE
+) -> Column:
+    """Verdict on a vote: the language is checked before the age (``min_age..max_age`` accepted).
 
     A null field counts as 0, the value an absent protobuf field has.
     """
@@ -60,7 +62,7 @@ def vote_verdict(language: Column | str = "language", age: Column | str = "age")
     age = F.coalesce(F.col(age) if isinstance(age, str) else age, F.lit(0))
     return (
         F.when(language == UNKNOWN_LANGUAGE, F.lit(VERDICT_NO_LANGUAGE))
-        .when(~age.between(MIN_AGE, MAX_AGE), F.lit(VERDICT_BAD_AGE))
+        .when(~age.between(min_age, max_age), F.lit(VERDICT_BAD_AGE))
         .otherwise(F.lit(VERDICT_ACCEPTED))
     )
 
