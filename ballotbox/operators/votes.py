@@ -67,25 +67,40 @@ def vote_verdict(
     )
 
 
-def judge_ballots(df: DataFrame, payload: str = "body", max_bytes: int = MAX_PAYLOAD_BYTES) -> DataFrame:
-    """Gate, decode and validate request bodies, adding ``language``, ``age`` and ``verdict``.
+def gate_and_decode(df: DataFrame, payload: str = "body", max_bytes: int = MAX_PAYLOAD_BYTES) -> DataFrame:
+    """Add ``has_body``, ``body_bytes``, ``passes``, and the decoded ``language``, ``age``, ``malformed``.
 
-    The first failing check gives the verdict: a missing body cannot be parsed,
-    an oversized one is refused before decoding, a malformed one cannot be
-    parsed, and otherwise the vote is validated. ``language`` and ``age`` are
-    null unless the body decoded. Also adds ``body_bytes``, ``passes`` and
-    ``malformed`` (null for bodies that were not decoded).
+    Bodies over ``max_bytes`` are refused before decoding: they are never
+    handed to the decoder, and their ``malformed`` and fields stay null.
     """
-    gated = gate_payloads(df, payload, max_bytes)
+    gated = gate_payloads(df, payload, max_bytes).withColumn("has_body", F.col(payload).isNotNull())
     decoded = decode_votes(gated, F.when(F.col("passes"), F.col(payload)), "mark")
-    decoded = decoded.withColumn("malformed", F.when(F.col("passes"), F.col("malformed")))
-    verdict = (
-        F.when(F.col(payload).isNull(), F.lit(VERDICT_UNPARSEABLE))
+    return decoded.withColumn("malformed", F.when(F.col("passes"), F.col("malformed")))
+
+
+def ballot_verdict() -> Column:
+    """Verdict of a gated and decoded body; the first failing check decides.
+
+    A missing body cannot be parsed, an oversized one is refused, a malformed
+    one cannot be parsed, and otherwise the vote is validated. It reads only
+    fixed-width columns, so it can be computed after copies are dropped.
+    """
+    return (
+        F.when(~F.col("has_body"), F.lit(VERDICT_UNPARSEABLE))
         .when(~F.col("passes"), F.lit(VERDICT_TOO_LARGE))
         .when(F.col("malformed"), F.lit(VERDICT_UNPARSEABLE))
         .otherwise(vote_verdict())
     )
-    return decoded.withColumn("verdict", verdict)
+
+
+def judge_ballots(df: DataFrame, payload: str = "body", max_bytes: int = MAX_PAYLOAD_BYTES) -> DataFrame:
+    """Gate, decode and validate request bodies, adding ``language``, ``age`` and ``verdict``.
+
+    Also adds ``has_body``, ``body_bytes``, ``passes`` and ``malformed`` (null
+    for bodies that were not decoded); see :func:`gate_and_decode` and
+    :func:`ballot_verdict`.
+    """
+    return gate_and_decode(df, payload, max_bytes).withColumn("verdict", ballot_verdict())
 
 
 def route_votes(df: DataFrame, verdict: str = "verdict") -> DataFrame:

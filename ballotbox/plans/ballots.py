@@ -30,10 +30,15 @@ def ballots_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def judged_ballots(ballots: DataFrame, *columns: str) -> DataFrame:
-    """One row per ballot with ``language``, ``age``, ``verdict`` and ``columns``."""
-    judged = votes.judge_ballots(ballots.select("ballot_id", "body", *columns))
-    keep = ["ballot_id", *columns, "language", "age", "body_bytes", "passes", "malformed", "verdict"]
-    return tables.one_per(judged.select(*dict.fromkeys(keep)), "ballot_id")
+    """One row per ballot with ``language``, ``age``, ``verdict`` and ``columns``.
+
+    Copies are dropped on the gated and decoded fields, which are fixed-width,
+    and the verdict text is derived after that shuffle.
+    """
+    decoded = votes.gate_and_decode(ballots.select("ballot_id", "body", *columns))
+    keep = ["ballot_id", *columns, "language", "age", "has_body", "body_bytes", "passes", "malformed"]
+    distinct = tables.one_per(decoded.select(*dict.fromkeys(keep)), "ballot_id")
+    return distinct.withColumn("verdict", votes.ballot_verdict())
 
 
 def accepted_counts(ballots: DataFrame) -> DataFrame:
