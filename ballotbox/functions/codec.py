@@ -159,53 +159,34 @@ def _hex_byte(b: Column) -> Column:
     return F.lpad(F.hex(b), 2, "0")
 
 
-def _long_bytes(packed: Column, length: Column | int) -> Column:
-    """The first ``length`` bytes of a long, most significant first."""
-    return F.substring(F.unhex(F.lpad(F.hex(packed), 16, "0")), 1, length)
-
-
-def _general_varint(u: Column) -> Column:
-    """Varint bytes of any long: groups of 7 bits, low first, packed into longs."""
-    groups = [F.shiftrightunsigned(u, 7 * i) for i in range(wire.MAX_VARINT_BYTES)]
-    # One byte per non-zero group, at least one.
-    size = F.lit(1)
-    for g in groups[1:]:
-        size = size + (g != 0).cast("int")
-
-    def byte(i: int) -> Column:
-        low = groups[i].bitwiseAND(0x7F)
-        if i + 1 == wire.MAX_VARINT_BYTES:
-            return low
-        return F.when(groups[i + 1] != 0, low.bitwiseOR(0x80)).otherwise(low)
-
-    def packed(first: int, count: int) -> Column:
-        out = F.shiftleft(byte(first), 56)
-        for j in range(1, count):
-            out = out.bitwiseOR(F.shiftleft(byte(first + j), 56 - 8 * j))
-        return out
-
-    head = _long_bytes(packed(0, 8), F.least(size, F.lit(8)))
-    return F.when(size > 8, F.concat(head, _long_bytes(packed(8, 2), size - 8))).otherwise(head)
+# Bytes 6 to 10 of the varint of every negative int32: its sign extension.
+NEGATIVE_INT32_TAIL = bytes.fromhex("FFFFFFFF01")
 
 
 def varint_bytes(value: Column) -> Column:
-    """Bytes of the base-128 varint of an integer column, as binary.
-
-    Negative values are sign-extended to 64 bits and so take ten bytes, as
-    protobuf does for int32 and enum fields. Values below 2**14 (every
-    language code, every plausible age) take one or two bytes and are built
-    with a few integer operations; larger ones pack their groups of 7 bits
-    into longs, converted to bytes once.
+    """Bytes of the base-128 varint of an int32-range integer column, as binary.
+
+    Non-negative values take one byte per started 7 bits, at most five.
+    Negative values are sign-extended to 64 bits, as protobuf does for int32
+    and enum fields: their first five bytes carry the low 35 bits and the
+    last five are always ``FF FF FF FF 01``. The five leading bytes are packed
+    into one long and turned into binary once. The expression has no
+    branches, so its generated code stays small enough to be compiled to
+    machine code. Callers pass int32 values (counts are checked first).
     """
     u = value.cast("long")
-    one = F.unhex(F.lpad(F.hex(u), 2, "0"))
-    two_packed = F.shiftleft(u.bitwiseAND(0x7F).bitwiseOR(0x80), 8).bitwiseOR(F.shiftright(u, 7))
-    two = F.unhex(F.lpad(F.hex(two_packed), 4, "0"))
-    return (
-        F.when((u >= 0) & (u < 1 << 7), one)
-        .when((u >= 0) & (u < 1 << 14), two)
-        .otherwise(_general_varint(u))
-    )
+    # A shifted value is non-zero while bytes remain; for a negative long it
+    # always is, so every one of its five leading bytes continues.
+    remaining = [(F.shiftrightunsigned(u, 7 * i) != 0).cast("long") for i in range(1, 6)]
+    packed = None
+    for i in range(5):
+        group = F.shiftrightunsigned(u, 7 * i).bitwiseAND(0x7F).bitwiseOR(remaining[i] * 0x80)
+        part = F.shiftleft(group, 56 - 8 * i)
+        packed = part if packed is None else packed.bitwiseOR(part)
+    size = F.lit(1) + sum(remaining[:4])
+    head = F.substring(F.unhex(F.lpad(F.hex(packed), 16, "0")), 1, size.cast("int"))
+    tail = F.substring(F.lit(bytearray(NEGATIVE_INT32_TAIL)), 1, (u < 0).cast("int") * len(NEGATIVE_INT32_TAIL))
+    return F.concat(head, tail)
 
 
 def varint_hex(value: Column) -> Column:
@@ -226,14 +207,20 @@ TAG_BUCKET = "0A"
 
 def vote_hex(language: Column, age: Column) -> Column:
     """Hex of the canonical ``Vote`` encoding; ``(0, 0)`` is the empty string."""
-    return F.concat_ws("", field_hex(TAG_LANGUAGE, language), field_hex(TAG_AGE, age))
+    return F.hex(encode_vote(language, age))
+
+
+def _field_bytes(tag: int, value: Column) -> Column:
+    """A varint field with its tag byte, or empty bytes when the value is 0 (no branch)."""
+    field = F.concat(F.lit(bytearray([tag])), varint_bytes(value))
+    return F.substring(field, 1, (value != 0).cast("int") * 11)
 
 
 def encode_vote(language: Column | str, age: Column | str) -> Column:
     """Canonical ``Vote`` bytes: language then age, each omitted when 0."""
     language = F.col(language) if isinstance(language, str) else language
     age = F.col(age) if isinstance(age, str) else age
-    return F.unhex(vote_hex(language, age))
+    return F.concat(_field_bytes(0x08, language), _field_bytes(0x10, age))
 
 
 def bucket_hex(language: Column, age: Column, count: Column) -> Column:
