@@ -36,7 +36,7 @@ def judged_ballots(ballots: DataFrame, *columns: str) -> DataFrame:
     and the verdict text is derived after that shuffle.
     """
     decoded = votes.gate_and_decode(ballots.select("ballot_id", "body", *columns))
-    keep = ["ballot_id", *columns, "language", "age", "has_body", "body_bytes", "passes", "malformed"]
+    keep = ["ballot_id", *columns, "language", "age", "has_body", "passes", "malformed"]
     distinct = tables.one_per(decoded.select(*dict.fromkeys(keep)), "ballot_id")
     return distinct.withColumn("verdict", votes.ballot_verdict())
 
