@@ -1,0 +1 @@
+"""Structured Streaming jobs: the live counter, the intake stream and the snapshot change stream."""
