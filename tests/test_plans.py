@@ -42,3 +42,23 @@ def test_size_gate_reads_only_ids_and_bodies(spark, data_root):
     scan = initial_plan(df).split("FileScan")[1].split("\n")[0]
     assert "session_id" not in scan and "received_at" not in scan
     assert "Python" not in initial_plan(df)
+
+
+def test_jobs_without_payloads_stay_in_the_jvm(spark, data_root):
+    from ballotbox.plans import forms
+
+    data_dir = os.path.join(data_root, "sf0.001")
+    for job in (forms.submission_cleaning, forms.form_verdict_summary, forms.vote_routing, forms.viewer_factors,
+                log.log_export_duplicates, store.latest_snapshot, store.snapshot_store_compact):
+        text = plan(job(spark, data_dir))
+        assert "Python" not in text, job.__name__
+
+
+def test_form_cleaning_stays_in_generated_code(spark, data_root):
+    from ballotbox.plans import forms
+
+    df = forms.submission_cleaning(spark, os.path.join(data_root, "sf0.001"))
+    df.collect()
+    text = df._jdf.queryExecution().executedPlan().toString()
+    # Operators inside whole-stage generated code are printed as "*(n)".
+    assert "*(" in text and "Python" not in text
