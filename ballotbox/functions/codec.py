@@ -210,17 +210,25 @@ def vote_hex(language: Column, age: Column) -> Column:
     return F.hex(encode_vote(language, age))
 
 
-def _field_bytes(tag: int, value: Column) -> Column:
-    """A varint field with its tag byte, or empty bytes when the value is 0 (no branch)."""
-    field = F.concat(F.lit(bytearray([tag])), varint_bytes(value))
-    return F.substring(field, 1, (value != 0).cast("int") * 11)
+# A varint field is its one-byte tag and at most ten varint bytes.
+MAX_FIELD_BYTES = 1 + wire.MAX_VARINT_BYTES
+
+
+def _field_bytes(tag_hex: str, value: Column) -> Column:
+    """A varint field with its tag byte, or empty bytes when the value is 0.
+
+    The zero case keeps none of the field's bytes instead of branching, which
+    keeps the generated code small.
+    """
+    field = F.concat(F.lit(bytearray.fromhex(tag_hex)), varint_bytes(value))
+    return F.substring(field, 1, (value != 0).cast("int") * MAX_FIELD_BYTES)
 
 
 def encode_vote(language: Column | str, age: Column | str) -> Column:
     """Canonical ``Vote`` bytes: language then age, each omitted when 0."""
     language = F.col(language) if isinstance(language, str) else language
     age = F.col(age) if isinstance(age, str) else age
-    return F.concat(_field_bytes(0x08, language), _field_bytes(0x10, age))
+    return F.concat(_field_bytes(TAG_LANGUAGE, language), _field_bytes(TAG_AGE, age))
 
 
 def bucket_hex(language: Column, age: Column, count: Column) -> Column:
