@@ -37,3 +37,28 @@ def test_kth_highest_matches_sorting(spark, rows, k, split):
         ids = sorted({i for kk, i in rows if kk == key}, reverse=True)
         expected[key] = ids[min(k, len(ids)) - 1]
     assert got == expected
+
+
+hourly_rows = st.lists(
+    st.tuples(st.integers(min_value=0, max_value=30), st.sampled_from([1, 2, 9]), st.sampled_from([0, 20, -10]),
+              st.integers(min_value=1, max_value=5)),
+    min_size=1,
+    max_size=60,
+)
+
+
+@settings(max_examples=8, deadline=None)
+@given(hourly_rows)
+def test_running_totals_fill_every_hour(spark, rows):
+    from ballotbox.operators import running
+
+    hourly = spark.createDataFrame(rows, "hour long, language int, age int, count long")
+    hourly = hourly.groupBy("hour", "language", "age").sum("count").withColumnRenamed("sum(count)", "count")
+    got = {(r.hour, r.language, r.age): r["count"] for r in running.running_totals(hourly).collect()}
+    last_hour = max(h for h, *_ in rows)
+    expected = {}
+    for language, age in {(lang, a) for _, lang, a, _ in rows}:
+        first = min(h for h, lang, a, _ in rows if (lang, a) == (language, age))
+        for hour in range(first, last_hour + 1):
+            expected[(hour, language, age)] = sum(n for h, lang, a, n in rows if (lang, a) == (language, age) and h <= hour)
+    assert got == expected
