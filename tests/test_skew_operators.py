@@ -62,3 +62,59 @@ def test_running_totals_fill_every_hour(spark, rows):
         for hour in range(first, last_hour + 1):
             expected[(hour, language, age)] = sum(n for h, lang, a, n in rows if (lang, a) == (language, age) and h <= hour)
     assert got == expected
+
+
+def _varint(value: int) -> bytes:
+    value &= (1 << 64) - 1
+    out = bytearray()
+    while True:
+        low, value = value & 0x7F, value >> 7
+        out.append(low | (0x80 if value else 0))
+        if not value:
+            return bytes(out)
+
+
+def _encode(buckets) -> bytes:
+    # Made-up snapshots, encoded by hand for the test.
+    out = b""
+    for lang, age, count in buckets:
+        body = b"".join(tag + _varint(v) for tag, v in ((b"\x08", lang), (b"\x10", age), (b"\x18", count)) if v)
+        out += b"\x0a" + _varint(len(body)) + body
+    return out
+
+
+bucket = st.tuples(st.sampled_from([0, 1, 9]), st.sampled_from([0, 20]), st.integers(min_value=0, max_value=3))
+snapshot_histories = st.lists(
+    st.tuples(st.integers(min_value=0, max_value=40), st.lists(bucket, max_size=4)), min_size=1, max_size=25,
+    unique_by=lambda r: r[0],
+)
+
+
+@settings(max_examples=8, deadline=None)
+@given(snapshot_histories, st.randoms(use_true_random=False))
+def test_changes_and_deltas_match_brute_force(spark, history, rnd):
+    rows = []
+    for batch, buckets in history:
+        shuffled = list(buckets)
+        rnd.shuffle(shuffled)
+        rows.append(("stats", batch, _encode(shuffled)))
+    df = spark.createDataFrame(rows, "store_key string, batch_id long, value binary")
+    ordered = sorted(history)
+    kept, previous = [], None
+    for batch, buckets in ordered:
+        if previous is None or set(buckets) != set(previous):
+            kept.append(batch)
+        previous = buckets
+    got = sorted(r.batch_id for r in changes.changed_batches(df).collect())
+    assert got == kept
+    deltas, previous = set(), {}
+    for batch, buckets in ordered:
+        current = {}
+        for lang, age, count in buckets:
+            current[(lang, age)] = current.get((lang, age), 0) + count
+        for key in set(current) | set(previous):
+            if current.get(key, 0) != previous.get(key, 0):
+                deltas.add((batch, *key, previous.get(key, 0), current.get(key, 0)))
+        previous = current
+    got = {tuple(r) for r in changes.bucket_deltas(df.select("batch_id", "value")).collect()}
+    assert got == deltas
