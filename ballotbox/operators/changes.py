@@ -2,7 +2,7 @@
 
 Comparing each batch with the one stored before it needs the previous batch id
 of every batch. A window partitioned by the store key alone would put a hot
-key's whole history on one task, so :func:`previous_in_order` computes the lag
+key's whole history on one task, so :func:`lag_by_key` computes the lag
 in two levels: within blocks of ids, and then across the (far fewer) blocks.
 """
 
