@@ -58,3 +58,32 @@ def test_store_reads_bulk_and_live_rows_together(spark, scratch):
     snapshot_store.merge(spark, spark.createDataFrame([("stats", 1, b"\x0a\x00", T0)], tables.SNAPSHOT_STORE), store)
     got = sorted((r.store_key, r.batch_id, r.value) for r in snapshot_store.read_store(spark, store).collect())
     assert got == [("k", 2, b""), ("stats", 1, b"\x0a\x00"), ("stats", 3, b"\x0a\x00")]
+
+
+class _Conf:
+    def __init__(self, value):
+        self.value = value
+
+    def get(self, key, default=None):
+        return self.value if key == "spark.checkpoint.dir" and self.value else default
+
+
+class _Session:
+    """A stand-in session exposing only what shared_root reads."""
+
+    def __init__(self, checkpoint_dir, master):
+        self.conf = _Conf(checkpoint_dir)
+        self.sparkContext = type("Context", (), {"master": master, "setCheckpointDir": lambda self, d: None})()
+
+
+def test_shared_root_comes_from_the_session():
+    import pytest
+
+    from ballotbox.sources import paths
+
+    assert paths.shared_root(_Session("hdfs:///shared/ckpt", "yarn")) == "hdfs:///shared/ckpt"
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        paths.shared_root(_Session(None, "yarn"))
+    local = paths.shared_root(_Session(None, "local[2]"))
+    assert os.path.isdir(local)
+    assert paths.run_folder(_Session("/shared", "yarn"), "job").startswith("/shared/ballotbox/job/")
