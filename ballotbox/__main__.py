@@ -64,6 +64,7 @@ JOBS = {
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Run the command line; returns the process exit code."""
     parser = argparse.ArgumentParser(prog="ballotbox", description=__doc__.split("\n")[0])
     parser.add_argument("--master", help="Spark master, e.g. local[8]; default: the environment's")
     commands = parser.add_subparsers(dest="command", required=True)

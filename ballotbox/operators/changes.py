@@ -85,6 +85,7 @@ def changed_batches(batches: DataFrame, keys: Sequence[str] = ("store_key",), va
     paired = _with_previous_buckets(batches, keys, value)
 
     def as_set(c: str):
+        """The distinct buckets of an array column, sorted."""
         return F.array_sort(F.array_distinct(F.col(c)))
 
     kept = paired.where(F.col("prev_batch_id").isNull() | (as_set("buckets") != as_set("prev_buckets")))

@@ -44,6 +44,7 @@ def intake_writer(out_dir: str):
     """A ``foreachBatch`` function writing one micro-batch's verdicts, log records and rejects."""
 
     def write_batch(judged: DataFrame, batch_id: int) -> None:
+        """Write one micro-batch into partitions named by its id, replacing a replay's output."""
         spark = judged.sparkSession
         verdicts_dir = os.path.join(out_dir, "verdicts")
         (

@@ -62,6 +62,7 @@ def publisher(store: str, key: str = LIVE_KEY):
     last: dict[str, bytes | None] = {}
 
     def publish_batch(counts: DataFrame, batch_id: int) -> None:
+        """Publish this batch's complete result unless it equals the last one published."""
         spark = counts.sparkSession
         if "value" not in last:
             stored = snapshots.latest_value(snapshot_store.read_store(spark, store), key).first()["value"]
