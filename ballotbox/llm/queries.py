@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ballotbox.llm import bpe, mixing, nearest, topk, urls
+from ballotbox.llm import bpe, jaccard, mixing, nearest, quality, topk, toxicity, urls
 
 #: Hosts and paths that the URL filter allows or blocks.
 URL_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
@@ -49,3 +49,29 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """About the 10 nearest vectors to every hundredth vector, with exact distances."""
     return nearest.nearest(table(spark, data_dir, "embeddings"), F.col("vec_id") % 100 == 0, 10, "vec_id", "embedding")
+
+
+def _held_out(parts: int, held: int) -> Column:
+    """Whether a document is kept for testing a classifier, by the CRC of its id."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts == held
+
+
+def _judged(scores: DataFrame, held_out: Column) -> DataFrame:
+    return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of every text, learnt from two thirds of the labelled documents."""
+    held = _held_out(3, 1)
+    return _judged(quality.quality(table(spark, data_dir, "documents"), table(spark, data_dir, "labels"), ~held), held)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every text, learnt from four fifths of the labelled documents."""
+    held = _held_out(5, 0)
+    return _judged(toxicity.toxicity(table(spark, data_dir, "documents"), table(spark, data_dir, "labels"), ~held), held)
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every text's number of 5-word shingles and its group of near duplicates."""
+    return jaccard.near_duplicates(table(spark, data_dir, "documents"))
