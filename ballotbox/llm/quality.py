@@ -8,12 +8,13 @@ compared with all sample documents, in blocks, by cosine.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 
-from ballotbox.llm.terms import labelled_sample, score_texts
+from ballotbox.llm.terms import labelled_sample, text_scorer
 from ballotbox.llm.text import span_hashes, words
 
 #: At most so many labelled documents of each label are learnt from.
@@ -91,12 +92,12 @@ def fit(documents: list[np.ndarray], labels: np.ndarray) -> Neighbours:
     return model
 
 
-def quality(documents: DataFrame, labels: DataFrame, learn: Column, label: str = "quality") -> DataFrame:
-    """``doc_id`` and ``score`` (0 to 1, higher: label 1 likelier) for every row of ``documents``.
+def quality_scorer(documents: DataFrame, labels: DataFrame, learn: Column, label: str = "quality") -> Callable[[Column], Column]:
+    """Learn from ``documents`` and return a function that scores a text column (0 to 1, higher: label 1 likelier).
 
-    Learns from rows of ``labels`` (``doc_id`` and ``label``) for which ``learn`` holds, at most
+    It learns from rows of ``labels`` (``doc_id`` and ``label``) for which ``learn`` holds, at most
     :data:`SAMPLE_ROWS` of each label. Only texts are inputs. Null and empty texts are compared by their length
-    alone. Repeated rows are each scored; other columns are not read.
+    alone. Other columns than ``doc_id`` and ``text`` are not read.
     """
     model = fit(*labelled_sample(documents, labels, label, learn, SAMPLE_ROWS, shape_terms, BUCKETS))
     shared = documents.sparkSession.sparkContext.broadcast(model)
@@ -113,4 +114,4 @@ def quality(documents: DataFrame, labels: DataFrame, learn: Column, label: str =
             out.append(shared.value.score(counts.reshape(-1, BUCKETS).astype(np.float32)))
         return np.concatenate(out)
 
-    return score_texts(documents, score)
+    return text_scorer(documents.sparkSession, score)

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ballotbox.llm import bpe, jaccard, mixing, nearest, quality, topk, toxicity, urls
+from ballotbox.llm import bpe, jaccard, language_model, mixing, nearest, quality, repeats, topk, toxicity, urls
 
 #: Hosts and paths that the URL filter allows or blocks.
 URL_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
@@ -51,27 +51,42 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return nearest.nearest(table(spark, data_dir, "embeddings"), F.col("vec_id") % 100 == 0, 10, "vec_id", "embedding")
 
 
-def _held_out(parts: int, held: int) -> Column:
+def held_out(parts: int, held: int) -> Column:
     """Whether a document is kept for testing a classifier, by the CRC of its id."""
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts == held
 
 
-def _judged(scores: DataFrame, held_out: Column) -> DataFrame:
-    return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+def _judged(documents: DataFrame, score: Column, held: Column) -> DataFrame:
+    scored = documents.select("doc_id", held.alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality of every text, learnt from two thirds of the labelled documents."""
-    held = _held_out(3, 1)
-    return _judged(quality.quality(table(spark, data_dir, "documents"), table(spark, data_dir, "labels"), ~held), held)
+    documents, held = table(spark, data_dir, "documents"), held_out(3, 1)
+    score = quality.quality_scorer(documents, table(spark, data_dir, "labels"), ~held)
+    return _judged(documents, score("text"), held)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of every text, learnt from four fifths of the labelled documents."""
-    held = _held_out(5, 0)
-    return _judged(toxicity.toxicity(table(spark, data_dir, "documents"), table(spark, data_dir, "labels"), ~held), held)
+    documents, held = table(spark, data_dir, "documents"), held_out(5, 0)
+    score = toxicity.toxicity_scorer(documents, table(spark, data_dir, "labels"), ~held)
+    return _judged(documents, score("text"), held)
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every text's number of 5-word shingles and its group of near duplicates."""
     return jaccard.near_duplicates(table(spark, data_dir, "documents"))
+
+
+def shared_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every text without the passages that an earlier place has, and how many words that removed."""
+    documents = table(spark, data_dir, "documents").select("doc_id", "text", mixing.word_count(F.col("text")).alias("words"))
+    kept = repeats.without_repeats(documents)
+    return kept.select("doc_id", (F.col("words") - mixing.word_count(F.col("text"))).alias("removed_words"), "text")
+
+
+def language_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every text's score under the n-grams of all texts."""
+    return language_model.score_texts(table(spark, data_dir, "documents"))

@@ -6,8 +6,10 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.functions import arrow_udf
+from pyspark.sql.types import DoubleType
 
 from ballotbox.llm.text import LOWER, bound_batches, slices, span_hashes, words
 
@@ -57,14 +59,12 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, learn:
     return [np.frombuffer(t, np.int32) for t in found["terms"].to_pylist()], found["label"].to_numpy()
 
 
-def score_texts(documents: DataFrame, score: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> DataFrame:
-    """``doc_id`` and ``score`` of every row; ``score`` takes bytes and offsets of some texts."""
-    bound_batches(documents.sparkSession)
+def text_scorer(spark: SparkSession, score: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> Callable[[Column], Column]:
+    """A function of a text column, from one that scores bytes and offsets of some texts."""
+    bound_batches(spark)
 
-    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part, data, offsets in slices(batch.column(1)):
-                yield pa.RecordBatch.from_arrays([batch.column(0)[part], pa.array(score(data, offsets), pa.float64())], ["doc_id", "score"])
+    @arrow_udf(DoubleType())
+    def scored(text: pa.Array) -> pa.Array:
+        return pa.array(np.concatenate([np.zeros(0), *(score(data, offsets) for _, data, offsets in slices(text))]), pa.float64())
 
-    chosen = documents.select("doc_id", "text")
-    return chosen.mapInArrow(scored, f"doc_id {chosen.schema['doc_id'].dataType.simpleString()}, score double")
+    return scored

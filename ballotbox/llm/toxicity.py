@@ -7,12 +7,13 @@ count although neither does alone.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 
-from ballotbox.llm.terms import labelled_sample, score_texts, word_terms
+from ballotbox.llm.terms import labelled_sample, text_scorer, word_terms
 
 #: At most so many labelled documents of each label are learnt from.
 SAMPLE_ROWS = 8_000
@@ -94,12 +95,12 @@ def fit(documents: list[np.ndarray], labels: np.ndarray) -> Machine:
     return Machine(place, float(values[0][0]), values[1], values[2])
 
 
-def toxicity(documents: DataFrame, labels: DataFrame, learn: Column, label: str = "toxic") -> DataFrame:
-    """``doc_id`` and ``score`` (chance of label 1) for every row of ``documents``.
+def toxicity_scorer(documents: DataFrame, labels: DataFrame, learn: Column, label: str = "toxic") -> Callable[[Column], Column]:
+    """Learn from ``documents`` and return a function that gives a text column's chances of label 1.
 
-    Learns from rows of ``labels`` (``doc_id`` and ``label``) for which ``learn`` holds, at most
+    It learns from rows of ``labels`` (``doc_id`` and ``label``) for which ``learn`` holds, at most
     :data:`SAMPLE_ROWS` of each label. Only texts are inputs. Null and empty texts get the score of a
-    text without known terms. Repeated rows are each scored; other columns are not read.
+    text without known terms. Other columns than ``doc_id`` and ``text`` are not read.
     """
     machine = fit(*labelled_sample(documents, labels, label, learn, SAMPLE_ROWS, word_terms, BUCKETS))
     shared = documents.sparkSession.sparkContext.broadcast(machine)
@@ -108,4 +109,4 @@ def toxicity(documents: DataFrame, labels: DataFrame, learn: Column, label: str
         text, terms = word_terms(data, offsets)
         return shared.value.chances(text, (terms % np.uint64(BUCKETS)).astype(np.int64), len(offsets) - 1)
 
-    return score_texts(documents, score)
+    return text_scorer(documents.sparkSession, score)
