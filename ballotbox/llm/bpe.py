@@ -11,7 +11,6 @@ many texts at once. Each distinct piece is merged once per worker and cached.
 from __future__ import annotations
 
 import base64
-import hashlib
 import heapq
 import sys
 import unicodedata
@@ -20,17 +19,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.functions import arrow_udf
-from pyspark.sql.types import StringType
 
 from ballotbox.llm.text import bound_batches, ragged, slices
 
 #: Pieces whose merges each worker remembers; longer pieces are merged each time.
-CACHED_PIECES = 400_000
+CACHED_PIECES = 250_000
 CACHED_BYTES = 64
+#: Bytes of text that are encoded at once.
+SLICE = 1 << 20
 
 # Symbols of the automaton. A white-space run's last code point, when a text goes on after it, stands apart.
 LETTER, NUMBER, OTHER, LAST_BLANK, LAST_SPACE, SPACE, QUOTE_1, QUOTE_2, BEGIN = range(9)
@@ -260,15 +260,17 @@ def _worker_encoder(key: str, vocabulary: Broadcast) -> Encoder:
     return _worker[key]
 
 
-def _lists(values: np.ndarray, counts: np.ndarray) -> pa.Array:
-    return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(counts)]), pa.int32()), pa.array(values))
+def _packed(values: np.ndarray, counts: np.ndarray) -> pa.Array:
+    """Each text's numbers as little-endian 32-bit integers in one binary value."""
+    ends = np.concatenate([[0], np.cumsum(counts)]) * 4
+    return pa.Array.from_buffers(pa.binary(), len(counts), [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(values.astype("<i4"))])
 
 
 def encode_texts(documents: DataFrame, tokens: list[bytes], id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Token ids of every whole text, without special tokens.
 
-    Returns the id column, ``ids`` (array of int) and ``ends``, the byte of the
-    text at which each token ends. A null or empty text has no tokens;
+    Returns the id column, ``ids`` and ``ends``, the byte of the text at which each
+    token ends; both are binary, 4 bytes a token, little-endian (``numpy.frombuffer(ids, "<u4")``). A null or empty text has no tokens;
     repeated rows are each encoded; other columns are not read.
     """
     spark = documents.sparkSession
@@ -278,13 +280,13 @@ def encode_texts(documents: DataFrame, tokens: list[bytes], id_column: str = "do
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _worker_encoder(key, vocabulary)
         for batch in batches:
-            for rows, data, offsets in slices(batch.column(1)):
+            for rows, data, offsets in slices(batch.column(1), SLICE):
                 ids, ends, counts = encoder.encode(data, offsets)
-                yield pa.RecordBatch.from_arrays([batch.column(0)[rows], _lists(ids, counts), _lists(ends, counts)], ["id", "ids", "ends"])
+                yield pa.RecordBatch.from_arrays([batch.column(0)[rows], _packed(ids, counts), _packed(ends, counts)], ["id", "ids", "ends"])
 
     chosen = documents.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
     kind = chosen.schema["id"].dataType.simpleString()
-    return chosen.mapInArrow(encode, f"id {kind}, ids array<int>, ends array<int>").withColumnRenamed("id", id_column)
+    return chosen.mapInArrow(encode, f"id {kind}, ids binary, ends binary").withColumnRenamed("id", id_column)
 
 
 def decode_ids(encoded: DataFrame, tokens: list[bytes], id_column: str = "doc_id") -> DataFrame:
@@ -301,8 +303,8 @@ def decode_ids(encoded: DataFrame, tokens: list[bytes], id_column: str = "doc_id
         starts = np.cumsum([0, *map(len, vocabulary.value)])
         for batch in batches:
             ids, ends = (batch.column(i) for i in (1, 2))
-            values, last = (c.flatten().to_numpy() for c in (ids, ends))
-            firsts = np.concatenate([[0], np.cumsum(ids.value_lengths().to_numpy())])
+            values, last = (np.frombuffer(b"".join(c.to_pylist()), "<i4") for c in (ids, ends))
+            firsts = np.concatenate([[0], np.cumsum(pc.binary_length(ids).to_numpy() // 4)])
             sizes = np.diff(last, prepend=0).astype(np.int64)
             heads = firsts[:-1][firsts[:-1] < firsts[1:]]
             sizes[heads] = last[heads]
@@ -313,12 +315,4 @@ def decode_ids(encoded: DataFrame, tokens: list[bytes], id_column: str = "doc_id
 
     chosen = encoded.select(F.col(id_column).alias("id"), "ids", "ends")
     kind = chosen.schema["id"].dataType.simpleString()
-    return chosen.mapInArrow(decode, f"id {kind}, ids array<int>, decoded binary").withColumnRenamed("id", id_column)
-
-
-@arrow_udf(StringType())
-def ids_sha256(ids: pa.Array) -> pa.Array:
-    """Lowercase hex SHA-256 of token ids written as little-endian unsigned 32-bit integers."""
-    values = ids.flatten().to_numpy().astype("<u4")
-    ends = np.cumsum(ids.value_lengths().to_numpy()).tolist()
-    return pa.array([hashlib.sha256(values[a:b]).hexdigest() for a, b in zip([0, *ends], ends)], pa.string())
+    return chosen.mapInArrow(decode, f"id {kind}, ids binary, decoded binary").withColumnRenamed("id", id_column)

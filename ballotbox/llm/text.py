@@ -15,7 +15,7 @@ import pyarrow as pa
 #: Texts are handled in slices of about this many bytes.
 SLICE_BYTES = 4 << 20
 #: A batch sent to Python holds at most about this many bytes.
-BATCH_BYTES = 32 << 20
+BATCH_BYTES = 8 << 20
 
 #: White space between words: space, tab, line feed, vertical tab, form feed, carriage return.
 SPACES = b" \t\n\x0b\x0c\r"
