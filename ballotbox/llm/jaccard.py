@@ -112,31 +112,29 @@ def text_prefixes(texts: DataFrame) -> DataFrame:
 
 @arrow_udf(BooleanType())
 def similar(one: pa.Array, other: pa.Array) -> pa.Array:
-    """Whether two packed shingle sets are similar enough."""
+    """Whether the whole shingle sets of two texts are similar enough."""
     out = []
-    for a, b in zip(one, other):
-        a, b = np.frombuffer(a.as_buffer(), np.int64), np.frombuffer(b.as_buffer(), np.int64)
-        both = np.concatenate([a, b])
-        both.sort(kind="stable")
-        shared = int((both[1:] == both[:-1]).sum())
-        out.append(100 * shared >= PERCENT * (len(both) - shared))
+    for (rows, *ones) in slices(one):
+        sets = shingle_sets(*ones)
+        for (_, *others), start in zip(slices(other[rows], 1), range(len(sets))):
+            both = np.concatenate([sets[start], *shingle_sets(*others)])
+            both.sort(kind="stable")
+            shared = int((both[1:] == both[:-1]).sum())
+            out.append(100 * shared >= PERCENT * (len(both) - shared))
     return pa.array(out, pa.bool_())
 
 
 def verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The ``pairs`` (``a``, ``b``) whose whole shingle sets are similar enough."""
-    pairs = saved(pairs.select("a", "b"), "jaccard")
-    wanted = saved(pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct(), "jaccard")
-
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows, data, offsets in slices(batch.column(1)):
-                yield pa.RecordBatch.from_arrays([batch.column(0)[rows], pa.array([s.tobytes() for s in shingle_sets(data, offsets)], pa.binary())], ["id", "shingles"])
+    """The ``pairs`` (``a``, ``b``) whose whole shingle sets are similar enough.
 
-    sets = texts.join(small(wanted), "id", "left_semi").mapInArrow(pack, "id long, shingles binary").dropDuplicates(["id"])
-    sets = saved(sets, "jaccard")
-    both = pairs.join(sets.toDF("a", "one"), "a").join(sets.toDF("b", "other"), "b")
-    return saved(both.filter(similar("one", "other")).select("a", "b"), "jaccard")
+    Texts travel rather than their sets, which are larger; few pairs are sent to
+    the texts, many are joined.
+    """
+    pairs = saved(pairs.select("a", "b"), "jaccard")
+    others = saved(pairs.select("b").distinct(), "jaccard")
+    one = texts.join(small(pairs), F.col("id") == F.col("a")).select("a", "b", F.col("text").alias("one"))
+    other = texts.join(small(others), F.col("id") == F.col("b")).select("b", F.col("text").alias("other"))
+    return saved(one.join(other, "b").filter(similar("one", "other")).select("a", "b"), "jaccard")
 
 
 def closest_links(index: DataFrame) -> DataFrame:
@@ -145,17 +143,17 @@ def closest_links(index: DataFrame) -> DataFrame:
     return pairs.groupBy("node").agg(F.max(F.struct("times", -F.col("hub"))).alias("best")).select(F.col("node").alias("a"), (-F.col("best.col2")).alias("b"))
 
 
-def links_between(index: DataFrame, groups: DataFrame) -> DataFrame:
+def links_between(index: DataFrame, groups: DataFrame, sizes: DataFrame) -> DataFrame:
     """Candidate pairs of nodes in different groups that share enough of their prefixes.
 
-    For each shingle the largest group's nodes are only compared with nodes of
+    ``sizes`` has each node's ``size`` and the ``shared`` shingles asked of it. For each shingle the largest group's nodes are only compared with nodes of
     other groups, so near copies that are joined already are never paired again.
     """
-    placed = index.drop("hub").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    placed = saved(placed, "jaccard")
-    sizes = placed.groupBy("shingle", "component").agg(F.count(F.lit(1)).alias("nodes"))
-    largest = sizes.groupBy("shingle").agg(F.max(F.struct("nodes", "component")).alias("top"), F.count(F.lit(1)).alias("groups"))
-    mixed = saved(placed.join(largest.filter("groups > 1").select("shingle", F.col("top.component").alias("main")), "shingle"), "jaccard")
+    placed = saved(index.drop("hub").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node")), "jaccard")
+    counts = placed.groupBy("shingle", "component").agg(F.count(F.lit(1)).alias("nodes"))
+    largest = counts.groupBy("shingle").agg(F.max(F.struct("nodes", "component")).alias("top"), F.count(F.lit(1)).alias("groups"))
+    mixed = placed.join(largest.filter("groups > 1").select("shingle", F.col("top.component").alias("main")), "shingle")
+    mixed = saved(mixed.join(sizes, "node"), "jaccard")
     apart, others = mixed.filter("component <> main"), mixed.select("shingle", *(F.col(c).alias(f"other_{c}") for c in ("node", "size", "shared", "component")))
     fits = (
         (F.col("component") != F.col("other_component"))
@@ -178,12 +176,12 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
     texts = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     prefixes = saved(text_prefixes(texts), "jaccard")
     nodes = saved(prefixes.filter("size > 0").groupBy("signature").agg(F.min("id").alias("node")), "jaccard")
-    firsts = prefixes.join(nodes, (F.col("id") == F.col("node")) & (prefixes["signature"] == nodes["signature"]), "left_semi").dropDuplicates(["id"])
-    entries = firsts.select(F.explode("prefix").alias("shingle"), F.col("id").alias("node"), "size", "shared")
-    met = entries.groupBy("shingle").agg(F.min("node").alias("hub"), F.max("node").alias("last")).filter("hub < last").drop("last")
+    copies = saved(prefixes.select("id", "signature").join(nodes, "signature").filter("id <> node").select("id"), "jaccard")
+    entries = prefixes.join(small(copies), "id", "left_anti").select(F.explode("prefix").alias("shingle"), F.col("id").alias("node"))
+    met = entries.groupBy("shingle").agg(F.min("node").alias("hub"), F.count(F.lit(1)).alias("nodes")).filter("nodes > 1").drop("nodes")
     index = saved(entries.join(met, "shingle"), "jaccard")
     first = verified(closest_links(index), texts)
-    second = verified(links_between(index, components(first)), texts)
+    second = verified(links_between(index, components(first), prefixes.select(F.col("id").alias("node"), "size", "shared")), texts)
     groups = components(first.union(second))
     placed = nodes.join(groups, "node", "left").select("signature", F.coalesce("component", "node").alias("component"))
     return (
