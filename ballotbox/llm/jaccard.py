@@ -137,31 +137,44 @@ def verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return saved(one.join(other, "b").filter(similar("one", "other")).select("a", "b"), "jaccard")
 
 
-def closest_links(index: DataFrame) -> DataFrame:
-    """For each node, the smallest-numbered partner of its prefix shingles that it meets most often."""
+def _possible(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The ``pairs`` (``a``, ``b``, ``times`` they meet in their prefixes) that can still be similar enough.
+
+    Of the set whose prefix ends first, only the ``rest`` can hold more shared shingles than those counted.
+    """
+    for side in "ab":
+        pairs = pairs.join(sets.select(*(F.col(c).alias(c if c == "node" else f"{c}_{side}") for c in sets.columns)).withColumnRenamed("node", side), side)
+    most = F.col("times") + F.greatest("rest_a", "rest_b")
+    enough = (100 + PERCENT) * most >= PERCENT * (F.col("size_a") + F.col("size_b"))
+    return pairs.filter(enough & (F.col("times") >= F.least("shared_a", "shared_b"))).select("a", "b")
+
+
+def closest_links(index: DataFrame, sets: DataFrame) -> DataFrame:
+    """For each node, the smallest-numbered partner of its prefix shingles that it meets most often, if often enough."""
     pairs = index.filter("node <> hub").groupBy("node", "hub").agg(F.count(F.lit(1)).alias("times"))
-    return pairs.groupBy("node").agg(F.max(F.struct("times", -F.col("hub"))).alias("best")).select(F.col("node").alias("a"), (-F.col("best.col2")).alias("b"))
+    best = pairs.groupBy("node").agg(F.max(F.struct("times", F.negate("hub").alias("hub"))).alias("best"))
+    return _possible(best.select(F.col("node").alias("a"), F.negate("best.hub").alias("b"), "best.times"), sets)
 
 
-def links_between(index: DataFrame, groups: DataFrame, sizes: DataFrame) -> DataFrame:
+def links_between(index: DataFrame, groups: DataFrame, sets: DataFrame) -> DataFrame:
     """Candidate pairs of nodes in different groups that share enough of their prefixes.
 
-    ``sizes`` has each node's ``size`` and the ``shared`` shingles asked of it. For each shingle the largest group's nodes are only compared with nodes of
+    For each shingle the largest group's nodes are only compared with nodes of
     other groups, so near copies that are joined already are never paired again.
     """
     placed = saved(index.drop("hub").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node")), "jaccard")
     counts = placed.groupBy("shingle", "component").agg(F.count(F.lit(1)).alias("nodes"))
     largest = counts.groupBy("shingle").agg(F.max(F.struct("nodes", "component")).alias("top"), F.count(F.lit(1)).alias("groups"))
     mixed = placed.join(largest.filter("groups > 1").select("shingle", F.col("top.component").alias("main")), "shingle")
-    mixed = saved(mixed.join(sizes, "node"), "jaccard")
-    apart, others = mixed.filter("component <> main"), mixed.select("shingle", *(F.col(c).alias(f"other_{c}") for c in ("node", "size", "shared", "component")))
+    mixed = saved(mixed.join(sets.select("node", "size"), "node"), "jaccard")
+    apart, others = mixed.filter("component <> main"), mixed.select("shingle", *(F.col(c).alias(f"other_{c}") for c in ("node", "size", "component")))
     fits = (
         (F.col("component") != F.col("other_component"))
         & ((F.col("other_component") == F.col("main")) | (F.col("node") < F.col("other_node")))
         & (100 * F.least("size", "other_size") >= PERCENT * F.greatest("size", "other_size"))
     )
-    pairs = apart.join(others, "shingle").filter(fits).select(F.least("node", "other_node").alias("a"), F.greatest("node", "other_node").alias("b"), F.least("shared", "other_shared").alias("need"))
-    return pairs.groupBy("a", "b").agg(F.count(F.lit(1)).alias("times"), F.first("need").alias("need")).filter("times >= need")
+    pairs = apart.join(others, "shingle").filter(fits).select(F.least("node", "other_node").alias("a"), F.greatest("node", "other_node").alias("b"))
+    return _possible(pairs.groupBy("a", "b").agg(F.count(F.lit(1)).alias("times")), sets)
 
 
 def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -180,8 +193,9 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
     entries = prefixes.join(small(copies), "id", "left_anti").select(F.explode("prefix").alias("shingle"), F.col("id").alias("node"))
     met = entries.groupBy("shingle").agg(F.min("node").alias("hub"), F.count(F.lit(1)).alias("nodes")).filter("nodes > 1").drop("nodes")
     index = saved(entries.join(met, "shingle"), "jaccard")
-    first = verified(closest_links(index), texts)
-    second = verified(links_between(index, components(first), prefixes.select(F.col("id").alias("node"), "size", "shared")), texts)
+    sets = prefixes.select(F.col("id").alias("node"), "size", (F.col("size") - F.size("prefix")).alias("rest"), "shared")
+    first = verified(closest_links(index, sets), texts)
+    second = verified(links_between(index, components(first), sets), texts)
     groups = components(first.union(second))
     placed = nodes.join(groups, "node", "left").select("signature", F.coalesce("component", "node").alias("component"))
     return (
