@@ -66,10 +66,12 @@ def send(texts: DataFrame, parts: int) -> DataFrame:
                 number += 1
                 starts, ends, first = words(data, offsets)
                 types, tokens = np.unique(span_hashes(LOWER[data], starts, ends), return_inverse=True)
+                common = np.argsort(-np.bincount(tokens), kind="stable")  # small numbers for frequent words
+                types, tokens = types[common], np.argsort(common)[tokens]
                 found, times = np.unique(grams(types[tokens], first)[0], return_counts=True)
                 times[0] = len(tokens)
                 bounds = np.searchsorted(found // np.uint64(-(-(1 << 64) // parts)), np.arange(parts + 1))
-                sent = [(part, number, part, _planes(found[a:b]), _planes(times[a:b]), None, None) for part, (a, b) in enumerate(zip(bounds, bounds[1:]))]
+                sent = [(part, number, part, _planes(np.diff(found[a:b], prepend=np.uint64(0))), _planes(times[a:b]), None, None) for part, (a, b) in enumerate(zip(bounds, bounds[1:]))]
                 ids = batch.column(0)[rows].to_numpy(zero_copy_only=False).astype(np.int64)
                 sent.append((-number, number, -1, _planes(tokens.astype(np.int32)), types.tobytes(), first.astype(np.int64).tobytes(), ids.tobytes()))
                 yield from _rows(sent).to_batches()
@@ -81,7 +83,7 @@ def count(asked: pa.Table) -> pa.Table:
     """Answer all slices that ask one part of the count table; a slice's own row passes on."""
     if asked["part"][0].as_py() < 0:
         return asked
-    hashes = [_unplanes(b, np.uint64) for b in asked["one"].to_pylist()]
+    hashes = [np.cumsum(_unplanes(b, np.uint64), dtype=np.uint64) for b in asked["one"].to_pylist()]
     times = np.concatenate([_unplanes(b, np.int64) for b in asked["two"].to_pylist()])
     _, at = np.unique(np.concatenate(hashes), return_inverse=True)
     totals = np.bincount(at, times).astype(np.int64)[at] if len(at) else times
