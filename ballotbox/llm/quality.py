@@ -18,8 +18,8 @@ from ballotbox.llm.terms import labelled_sample, text_scorer
 from ballotbox.llm.text import span_hashes, words
 
 #: At most so many labelled documents of each label are learnt from.
-SAMPLE_ROWS = 2_000
-BUCKETS = 1 << 12
+SAMPLE_ROWS = 1_500
+BUCKETS = 1 << 11
 DIRECTIONS = 48
 NEIGHBOURS = 15
 _BLOCK = 512
