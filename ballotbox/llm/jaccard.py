@@ -14,6 +14,8 @@ different groups, so no link that joins two groups is missed.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +37,10 @@ COMMON_SHINGLES = 200_000
 COMMON_TEXTS = 8
 #: Most shared shingles asked of a prefix.
 MOST_SHARED = 8
+MAP_WORDS = 8
+
+
+_MAPS = [f"map{i}" for i in range(MAP_WORDS)]
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
@@ -57,7 +63,8 @@ def least_overlap(size: int) -> int:
 def prefix(shingles: np.ndarray, common: np.ndarray, texts: np.ndarray) -> tuple[np.ndarray, int]:
     """First shingles of a set in the common order, and how many of them a similar set must share.
 
-    ``common`` holds the common shingles (sorted) and ``texts`` how many texts have each.
+    ``common`` holds the common shingles (sorted) and ``texts`` how many texts have each. A prefix that
+    reaches the common ones goes on while the next would bring at most twice as many candidates.
     """
     need = least_overlap(len(shingles))
     spare = len(shingles) - need
@@ -66,10 +73,22 @@ def prefix(shingles: np.ndarray, common: np.ndarray, texts: np.ndarray) -> tuple
     rare = shingles[~is_common]
     if len(rare) > spare:
         return rare[: spare + 1], 1
-    frequent = shingles[is_common][np.argsort(texts[at[is_common]], kind="stable")]
-    cost = texts[at[is_common]].min()
-    shared = int(min(need, MOST_SHARED, 1 + np.log2(cost)))
-    return np.concatenate([rare, frequent])[: spare + shared], shared
+    cost = texts[at[is_common]]
+    order = np.argsort(cost, kind="stable")
+    last = spare - len(rare)
+    cheap = int((cost[order][last + 1 :] <= 2 * cost[order][last]).sum())
+    shared = min(need, MOST_SHARED, 1 + cheap)
+    return np.concatenate([rare, shingles[is_common][order]])[: spare + shared], shared
+
+
+def parity_maps(sets: list[np.ndarray]) -> np.ndarray:
+    """For each set :data:`MAP_WORDS` 64-bit words whose bits tell if an odd number of shingles falls on them.
+
+    Two maps differ in at most as many bits as the sets differ in shingles.
+    """
+    bits = MAP_WORDS * 64
+    counts = np.stack([np.bincount(s & (bits - 1), minlength=bits) for s in sets])
+    return np.packbits((counts & 1).astype(bool), axis=1).view(np.int64)
 
 
 def common_shingles(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -103,11 +122,14 @@ def text_prefixes(texts: DataFrame) -> DataFrame:
                 signatures = span_hashes(joined, ends - sizes, ends).view(np.int64)
                 firsts = [prefix(s, *common.value) if len(s) else (s, 0) for s in sets]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0)[rows], pa.array(sizes), pa.array(signatures), pa.array([p for p, _ in firsts], pa.list_(pa.int64())), pa.array([n for _, n in firsts], pa.int32())],
-                    ["id", "size", "signature", "prefix", "shared"],
+                    [
+                        batch.column(0)[rows], pa.array(sizes), pa.array(signatures), pa.array([p for p, _ in firsts], pa.list_(pa.int64())),
+                        pa.array([n for _, n in firsts], pa.int32()), *(pa.array(m) for m in parity_maps(sets).T),
+                    ],
+                    ["id", "size", "signature", "prefix", "shared", *_MAPS],
                 )
 
-    return texts.mapInArrow(take, "id long, size long, signature long, prefix array<long>, shared int")
+    return texts.mapInArrow(take, "id long, size long, signature long, prefix array<long>, shared int, " + ", ".join(f"{m} long" for m in _MAPS))
 
 
 @arrow_udf(BooleanType())
@@ -156,22 +178,25 @@ def closest_links(index: DataFrame, sets: DataFrame) -> DataFrame:
     return _possible(best.select(F.col("node").alias("a"), F.negate("best.hub").alias("b"), "best.times"), sets)
 
 
-def links_between(index: DataFrame, groups: DataFrame, sets: DataFrame) -> DataFrame:
+def links_between(index: DataFrame, groups: DataFrame, sets: DataFrame, maps: DataFrame) -> DataFrame:
     """Candidate pairs of nodes in different groups that share enough of their prefixes.
 
     For each shingle the largest group's nodes are only compared with nodes of
-    other groups, so near copies that are joined already are never paired again.
+    other groups, so near copies that are joined already are never paired again; ``maps`` has
+    each node's ``size`` and parity map, which rule out most pairs that differ too much.
     """
     placed = saved(index.drop("hub").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node")), "jaccard")
     counts = placed.groupBy("shingle", "component").agg(F.count(F.lit(1)).alias("nodes"))
     largest = counts.groupBy("shingle").agg(F.max(F.struct("nodes", "component")).alias("top"), F.count(F.lit(1)).alias("groups"))
     mixed = placed.join(largest.filter("groups > 1").select("shingle", F.col("top.component").alias("main")), "shingle")
-    mixed = saved(mixed.join(sets.select("node", "size"), "node"), "jaccard")
-    apart, others = mixed.filter("component <> main"), mixed.select("shingle", *(F.col(c).alias(f"other_{c}") for c in ("node", "size", "component")))
+    mixed = saved(mixed.join(maps, "node"), "jaccard")
+    apart, others = mixed.filter("component <> main"), mixed.select("shingle", *(F.col(c).alias(f"other_{c}") for c in ("node", "size", "component", *_MAPS)))
+    differing = reduce(add, (F.bit_count(F.col(m).bitwiseXOR(F.col(f"other_{m}"))) for m in _MAPS))
     fits = (
         (F.col("component") != F.col("other_component"))
         & ((F.col("other_component") == F.col("main")) | (F.col("node") < F.col("other_node")))
         & (100 * F.least("size", "other_size") >= PERCENT * F.greatest("size", "other_size"))
+        & ((100 + PERCENT) * differing <= (100 - PERCENT) * (F.col("size") + F.col("other_size")))
     )
     pairs = apart.join(others, "shingle").filter(fits).select(F.least("node", "other_node").alias("a"), F.greatest("node", "other_node").alias("b"))
     return _possible(pairs.groupBy("a", "b").agg(F.count(F.lit(1)).alias("times")), sets)
@@ -195,7 +220,7 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
     index = saved(entries.join(met, "shingle"), "jaccard")
     sets = prefixes.select(F.col("id").alias("node"), "size", (F.col("size") - F.size("prefix")).alias("rest"), "shared")
     first = verified(closest_links(index, sets), texts)
-    second = verified(links_between(index, components(first), sets), texts)
+    second = verified(links_between(index, components(first), sets, prefixes.select(F.col("id").alias("node"), "size", *_MAPS)), texts)
     groups = components(first.union(second))
     placed = nodes.join(groups, "node", "left").select("signature", F.coalesce("component", "node").alias("component"))
     return (
