@@ -133,16 +133,20 @@ def vote_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return decoded.select("ballot_id", "language", "age", votes.vote_verdict().alias("verdict"))
 
 
-def log_records(accepted: DataFrame, id_col: str, time_col: str) -> DataFrame:
+#: Log partitions of the intake jobs, beyond those of the survey server's own log (0 to 7).
+BALLOT_PARTITION, FORM_PARTITION = 8, 9
+
+
+def log_records(accepted: DataFrame, id_col: str, time_col: str, log_partition: int) -> DataFrame:
     """Vote log records for accepted votes: key ``''`` and the canonical encoding as value.
 
-    The survey server's records share one key and so one log partition; the
-    request id serves as the record's offset, which makes a rerun produce the
-    same records.
+    The request id serves as the record's offset, which makes a rerun produce the
+    same records. Ids of different producers don't follow one another, so each
+    producer has a ``log_partition`` of its own.
     """
     return accepted.select(
         F.col(id_col).alias("log_offset"),
-        F.lit(0).alias("log_partition"),
+        F.lit(log_partition).alias("log_partition"),
         F.lit(VOTE_TOPIC).alias("topic"),
         F.lit(LOG_RECORD_KEY).alias("record_key"),
         codec.encode_vote("language", "age").alias("value"),
@@ -156,7 +160,7 @@ def vote_log_append(spark: SparkSession, data_dir: str, log_dir: str | None = No
     accepted = judged_ballots(ballots_table(spark, data_dir), "received_at").where(
         F.col("verdict") == VERDICT_ACCEPTED
     )
-    append_vote_log(log_records(accepted, "ballot_id", "received_at"), log_dir, run_id="ballots")
+    append_vote_log(log_records(accepted, "ballot_id", "received_at", BALLOT_PARTITION), log_dir, run_id="ballots")
     written = read_vote_log(spark, log_dir)
     return written.select(F.col("log_offset").alias("ballot_id"), "record_key", "value")
 
@@ -176,7 +180,7 @@ def intake(spark: SparkSession, ballots: DataFrame, out_dir: str, run_id: str) -
     judged.write.mode("overwrite").parquet(verdicts_dir)
     verdicts = spark.read.parquet(verdicts_dir)
     accepted = verdicts.where(F.col("verdict") == VERDICT_ACCEPTED)
-    append_vote_log(log_records(accepted, "ballot_id", "received_at"), os.path.join(out_dir, "vote_log"), run_id)
+    append_vote_log(log_records(accepted, "ballot_id", "received_at", BALLOT_PARTITION), os.path.join(out_dir, "vote_log"), run_id)
     rejected = verdicts.where(F.col("verdict") != VERDICT_ACCEPTED)
     rejected.write.mode("overwrite").parquet(os.path.join(out_dir, "rejects", f"run={run_id}"))
     return verdicts

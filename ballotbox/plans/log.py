@@ -121,11 +121,12 @@ def snapshot_publish(spark: SparkSession, data_dir: str, store: str | None = Non
     return published.select("store_key", "batch_id", "value")
 
 
-def backfill_snapshot(spark: SparkSession, log: DataFrame, store: str, key: str = LIVE_KEY, batch_id: int = 0) -> DataFrame:
+def backfill_snapshot(spark: SparkSession, log: DataFrame, store: str, batch_id: int, key: str = LIVE_KEY) -> DataFrame:
     """Recount the whole log and publish it as one snapshot, replacing an earlier backfill.
 
     The backfill is written as batch ``batch_id`` of ``key``; writing it again
-    replaces that row. Returns the published row.
+    replaces that row. Readers see it as the latest result only if no higher
+    batch id is stored. Returns the published row.
     """
     encoded = snapshots.encode_snapshot(log_counts(log))
     snapshot_store.publish(spark, snapshot_store.snapshot_rows(encoded, key, batch_id), store)
@@ -136,7 +137,7 @@ def backfill_snapshot(spark: SparkSession, log: DataFrame, store: str, key: str
 def survey_snapshot_backfill(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """The whole log recounted and published as one encoded ``stats`` snapshot."""
     store = store or os.path.join(paths.run_folder(spark, "survey_snapshot_backfill"), "snapshot_store")
-    return backfill_snapshot(spark, vote_log(spark, data_dir), store).select("store_key", "value")
+    return backfill_snapshot(spark, vote_log(spark, data_dir), store, batch_id=0).select("store_key", "value")
 
 
 # Expected results in DuckDB SQL over the ``vote_log`` table. Copies of a record

@@ -8,7 +8,7 @@ A version has two Parquet datasets with the same columns:
   micro-batch at a time. Publishing overwrites only that batch's partition,
   so a replayed micro-batch replaces its own row instead of adding another.
 
-Readers union both and prune on ``store_key``. Bulk changes (merging a set of
+Readers take a batch from ``live`` where both have it, and prune on ``store_key``. Bulk changes (merging a set of
 batches, compaction, retention) write a complete new version in one Spark job
 and then swap the pointer, so readers see the old rows or the new ones, never
 a mix. Bulk changes must not run while a live job publishes into the same
@@ -27,6 +27,8 @@ from ballotbox.sources.paths import hadoop_path, exists
 from ballotbox.sources.tables import SNAPSHOT_STORE
 
 POINTER = "_current"
+#: Bulk rewrites deal out each key in blocks of 2**BLOCK_BITS batch ids, so no task writes a whole long history.
+BLOCK_BITS = 12
 
 
 def current_version(spark: SparkSession, store: str) -> str:
@@ -51,17 +53,14 @@ BASE, LIVE = "base", "live"
 def read_store(spark: SparkSession, store: str) -> DataFrame:
     """All rows of the store with the declared snapshot schema."""
     folder = current_version(spark, store)
-    parts = [
-        spark.read.schema(SNAPSHOT_STORE).parquet(path).select(*SNAPSHOT_STORE.fieldNames())
+    base, live = (
+        spark.read.schema(SNAPSHOT_STORE).parquet(path).select(*SNAPSHOT_STORE.fieldNames()) if exists(spark, path) else None
         for path in (os.path.join(folder, BASE), os.path.join(folder, LIVE))
-        if exists(spark, path)
-    ]
-    if not parts:
-        return spark.createDataFrame([], SNAPSHOT_STORE)
-    rows = parts[0]
-    for more in parts[1:]:
-        rows = rows.unionByName(more)
-    return rows
+    )
+    if base is None or live is None:
+        return base or live or spark.createDataFrame([], SNAPSHOT_STORE)
+    batch = ["store_key", "batch_id"]
+    return base.join(live.select(*batch).distinct(), batch, "left_anti").select(*live.columns).unionByName(live)
 
 
 def publish(spark: SparkSession, rows: DataFrame, store: str) -> None:
@@ -97,7 +96,7 @@ def replace_all(spark: SparkSession, rows: DataFrame, store: str) -> None:
     name = f"v-{uuid.uuid4().hex}"
     (
         rows.select(*SNAPSHOT_STORE.fieldNames())
-        .repartition("store_key")
+        .repartition("store_key", F.shiftright("batch_id", BLOCK_BITS))
         .write.mode("errorifexists")
         .partitionBy("store_key")
         .parquet(os.path.join(store, name, BASE))

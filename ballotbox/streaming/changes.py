@@ -1,77 +1,66 @@
-"""Watch the snapshot store as a stream and emit each snapshot that differs from the last one.
-
-Rows of one store key are compared in order, so they are handled by one
-stateful group per key with ``applyInPandasWithState``. The state holds only
-the last batch id and its canonical set of buckets, so it stays one small row
-per key however long the history grows; each micro-batch hands a key only the
-rows that arrived in it, so bound a backlog with ``max_files_per_trigger`` on
-the source (see :func:`ballotbox.sources.tables.stream_table`). A rewrite of a
-batch already seen, arriving later, adds nothing.
+"""Watch the snapshot store as a stream and keep the snapshots that differ from the one before.
+
+Files may arrive in any order. Every micro-batch is added to a history beside
+the results, and only the blocks of batch ids it touches, and the next stored block
+after each, are compared again with the batch operators. A block's
+results replace its earlier ones, so a late or replayed file leads to the same
+result as reading the whole store at once.
 """
 
 from __future__ import annotations
 
 import os
-import sys
-from collections.abc import Iterator
 
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from ballotbox.functions import wire
 from ballotbox.functions.constants import LIVE_KEY
+from ballotbox.plans.store import batches_of, changed
 
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-OUTPUT = "store_key string, batch_id long, buckets int"
-STATE = "last_batch long, last_set string"
-
-
-def bucket_set(value: bytes) -> str:
-    """Canonical text of a snapshot's set of buckets, independent of their stored order."""
-    return ";".join(f"{lang},{age},{count}" for lang, age, count in sorted(set(wire.decode_survey_result(value))))
-
-
-def emit_changes(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Compare this micro-batch's snapshots of one key with the last one seen, in batch order."""
-    rows = pd.concat(list(batches), ignore_index=True).sort_values(["batch_id", "written_at"])
-    last_batch, last_set = state.get if state.exists else (None, None)
-    out = []
-    for batch_id, value in zip(rows["batch_id"], rows["value"]):
-        if last_batch is not None and batch_id <= last_batch:
-            continue
-        buckets = wire.decode_survey_result(bytes(value))
-        canon = bucket_set(bytes(value))
-        if last_set is None or canon != last_set:
-            out.append((key[0], int(batch_id), len(buckets)))
-        last_batch, last_set = int(batch_id), canon
-    if last_batch is not None:
-        state.update((last_batch, last_set))
-    yield pd.DataFrame(out, columns=["store_key", "batch_id", "buckets"])
-
-
-def changes_stream(store_stream: DataFrame, key: str | None = LIVE_KEY) -> DataFrame:
-    """Stream of (store_key, batch_id, buckets) for each snapshot that changed its key's result."""
-    rows = store_stream.select("store_key", "batch_id", "value", "written_at")
-    if key is not None:
-        rows = rows.where(F.col("store_key") == key)
-    return rows.groupBy("store_key").applyInPandasWithState(
-        emit_changes, OUTPUT, STATE, "append", GroupStateTimeout.NoTimeout
-    )
+#: Batch ids that share this many low bits' block are compared together.
+BLOCK_BITS = 12
+
+HISTORY = "store_key string, batch_id long, value binary, written_at timestamp, arrival long, block long"
+RESULTS = "batch_id long, buckets int, store_key string, block long"
+
+
+def _replace(rows: DataFrame, path: str, *parts: str) -> None:
+    """Write ``rows``, replacing only the partitions that they fall in."""
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(path)
+
+
+def change_writer(out_dir: str):
+    """A ``foreachBatch`` function that keeps ``out_dir`` equal to the changes of all rows seen."""
+    history, results = os.path.join(out_dir, "history"), os.path.join(out_dir, "changes")
+
+    def write_batch(arrived: DataFrame, number: int) -> None:
+        """Add one micro-batch to the history and compare the blocks it touches."""
+        block = F.shiftright("batch_id", BLOCK_BITS).alias("block")
+        _replace(arrived.select("store_key", "batch_id", "value", "written_at", F.lit(number).cast("long").alias("arrival"), block), history, "arrival", "block")
+        seen = arrived.sparkSession.read.schema(HISTORY).parquet(history)
+        place = ["store_key", "block"]
+        touched = seen.where(F.col("arrival") == number).select(*place).distinct()
+        ordered = Window.partitionBy("store_key").orderBy("block")  # one row per block
+        stored = seen.select(*place).distinct().withColumn("before", F.lag("block").over(ordered))
+        due = stored.join(touched, place, "left_semi").union(
+            stored.join(touched.withColumnRenamed("block", "before"), ["store_key", "before"], "left_semi").select(*stored.columns)
+        ).distinct()
+        needed = due.select(*place).union(due.select("store_key", "before").dropna()).distinct()
+        rows = seen.join(needed, place, "left_semi").select("store_key", "batch_id", "value", "written_at")
+        kept = changed(rows).select("store_key", "batch_id", F.size("buckets").alias("buckets"))
+        compared = batches_of(rows).select("store_key", "batch_id", block).join(due, place, "left_semi")
+        _replace(compared.join(kept, ["store_key", "batch_id"], "left").select("batch_id", "buckets", *place), results, *place)
+
+    return write_batch
 
 
 def run_change_stream(store_stream: DataFrame, out_dir: str, checkpoint: str, key: str | None = LIVE_KEY,
                       trigger: dict | None = None) -> StreamingQuery:
-    """Start the change stream, appending each change to Parquet at ``out_dir``."""
+    """Start the change stream, keeping its history and results under ``out_dir``."""
+    rows = store_stream if key is None else store_stream.where(F.col("store_key") == key)
     return (
-        changes_stream(store_stream, key)
-        .writeStream.outputMode("append")
-        .format("parquet")
-        .option("path", out_dir)
+        rows.writeStream.foreachBatch(change_writer(out_dir))
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or {"processingTime": "1 second"}))
         .start()
@@ -79,5 +68,6 @@ def run_change_stream(store_stream: DataFrame, out_dir: str, checkpoint: str, ke
 
 
 def changes_written(spark, out_dir: str) -> DataFrame:
-    """Changes the stream has written so far."""
-    return spark.read.parquet(out_dir)
+    """(store_key, batch_id, buckets) of each snapshot that changed its key's result, so far."""
+    results = spark.read.schema(RESULTS).parquet(os.path.join(out_dir, "changes"))
+    return results.where("buckets is not null").select("store_key", "batch_id", "buckets")

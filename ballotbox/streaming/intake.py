@@ -18,25 +18,21 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ballotbox.functions.constants import VERDICT_ACCEPTED
 from ballotbox.operators import votes
-from ballotbox.plans.ballots import log_records
+from ballotbox.plans.ballots import BALLOT_PARTITION, log_records
 from ballotbox.sources import paths
 from ballotbox.sources.vote_log import append_vote_log
 
 BATCH_COLUMN = "intake_batch"
 
 
-def judged_stream(ballots: DataFrame, copies_within: str | None = None) -> DataFrame:
+def judged_stream(ballots: DataFrame) -> DataFrame:
     """Verdicts of a ballot stream, one per ballot id across all batches.
 
-    Every ballot id seen stays in the state unless the source guarantees that
-    a logged copy arrives within ``copies_within`` (e.g. ``"1 hour"``) of its
-    ``received_at``; then older ids leave the state, and ballots already behind
-    that watermark are skipped.
+    Every ballot id seen stays in the state, so a copy is dropped and a first
+    arrival is judged however late it comes.
     """
     judged = votes.judge_ballots(ballots.select("ballot_id", "session_id", "received_at", "body"))
     kept = judged.select("ballot_id", "session_id", "received_at", "language", "age", "verdict")
-    if copies_within:
-        return kept.withWatermark("received_at", copies_within).dropDuplicatesWithinWatermark(["ballot_id"])
     return kept.dropDuplicates(["ballot_id"])
 
 
@@ -60,7 +56,7 @@ def intake_writer(out_dir: str):
         written = spark.read.parquet(batch_dir)
         accepted = written.where(F.col("verdict") == VERDICT_ACCEPTED)
         append_vote_log(
-            log_records(accepted, "ballot_id", "received_at"), os.path.join(out_dir, "vote_log"), f"batch-{batch_id}"
+            log_records(accepted, "ballot_id", "received_at", BALLOT_PARTITION), os.path.join(out_dir, "vote_log"), f"batch-{batch_id}"
         )
         rejected = written.where(F.col("verdict") != VERDICT_ACCEPTED)
         rejected.write.mode("overwrite").parquet(os.path.join(out_dir, "rejects", f"{BATCH_COLUMN}={batch_id}"))
@@ -69,11 +65,11 @@ def intake_writer(out_dir: str):
 
 
 def run_intake(
-    ballots: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None, copies_within: str | None = None
+    ballots: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
     """Start the intake stream over a streaming ``ballots`` DataFrame; returns the running query."""
     return (
-        judged_stream(ballots, copies_within)
+        judged_stream(ballots)
         .writeStream.outputMode("append")
         .foreachBatch(intake_writer(out_dir))
         .option("checkpointLocation", checkpoint)

@@ -31,23 +31,15 @@ from ballotbox.sources.vote_log import after_offsets, log_end_offsets, read_vote
 START_OFFSETS = "start_offsets"
 
 
-def running_counts(log_stream: DataFrame, copies_within: str | None = None) -> DataFrame:
+def running_counts(log_stream: DataFrame) -> DataFrame:
     """Running counts per (language, decade) of a streaming vote log, one per distinct record.
 
-    By default every record id ever seen stays in the state, so a copy is
-    dropped however late it arrives. When the log guarantees that copies of a
-    record arrive within ``copies_within`` (e.g. ``"1 hour"``) of its
-    ``log_time``, ids older than that are dropped from the state instead;
-    records whose log_time is already behind that watermark are then skipped.
+    Every record id ever seen stays in the state, so a copy is dropped and a
+    first arrival counts however late it comes.
     """
-    columns = [*LOG_RECORD_ID, "value"] + (["log_time"] if copies_within else [])
-    decoded = votes.decode_votes(log_stream.select(*columns), "value", "fail")
+    decoded = votes.decode_votes(log_stream.select(*LOG_RECORD_ID, "value"), "value", "fail")
     keyed = votes.bucket_ages(decoded.drop("value", "malformed"))
-    if copies_within:
-        distinct = keyed.withWatermark("log_time", copies_within).dropDuplicatesWithinWatermark(LOG_RECORD_ID)
-    else:
-        distinct = keyed.dropDuplicates(LOG_RECORD_ID)
-    return votes.count_buckets(distinct)
+    return votes.count_buckets(keyed.dropDuplicates(LOG_RECORD_ID))
 
 
 def publisher(store: str, key: str = LIVE_KEY):
@@ -101,14 +93,12 @@ def run_survey(
     log_format: str = "parquet",
     log_options: dict[str, str] | None = None,
     max_files_per_trigger: int | None = None,
-    copies_within: str | None = None,
 ) -> StreamingQuery:
     """Start the live counting job; returns the running query.
 
     ``trigger`` is passed to ``DataStreamWriter.trigger`` (default: one
     micro-batch per second, as the live survey runs; ``{"availableNow": True}``
     for a bounded catch-up run). ``starting`` applies only to a new checkpoint.
-    ``copies_within`` bounds the dedup state; see :func:`running_counts`.
     """
     if starting not in ("earliest", "latest"):
         raise ValueError("starting must be 'earliest' or 'latest'")
@@ -121,7 +111,7 @@ def run_survey(
         if starting == "latest":
             stream = start_at_end(spark, log_path, checkpoint, stream, **read)
     return (
-        running_counts(stream, copies_within)
+        running_counts(stream)
         .writeStream.outputMode("complete")
         .foreachBatch(publisher(store, key))
         .option("checkpointLocation", checkpoint)

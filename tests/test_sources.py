@@ -87,3 +87,16 @@ def test_shared_root_comes_from_the_session():
     local = paths.shared_root(_Session(None, "local[2]"))
     assert os.path.isdir(local)
     assert paths.run_folder(_Session("/shared", "yarn"), "job").startswith("/shared/ballotbox/job/")
+
+
+def test_a_batch_published_again_after_compaction_has_one_row(spark, scratch):
+    def publish(value):
+        rows = spark.createDataFrame([("stats", 0, value, T0)], tables.SNAPSHOT_STORE)
+        snapshot_store.publish(spark, rows, f"{scratch}/store")
+
+    publish(b"old")
+    snapshot_store.replace_all(spark, snapshot_store.read_store(spark, f"{scratch}/store"), f"{scratch}/store")
+    snapshot_store.publish(spark, spark.createDataFrame([("stats", 1, b"next", T0)], tables.SNAPSHOT_STORE), f"{scratch}/store")
+    publish(b"new")
+    got = sorted((r.batch_id, bytes(r.value)) for r in snapshot_store.read_store(spark, f"{scratch}/store").collect())
+    assert got == [(0, b"new"), (1, b"next")]

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from ballotbox.functions import codec
 from ballotbox.sources import snapshot_store, tables
+from ballotbox.plans.store import snapshot_changes
 from ballotbox.streaming import changes, intake, survey
 
 T0 = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
@@ -164,24 +165,20 @@ def test_change_stream_remembers_the_last_snapshot_across_restarts(spark, scratc
     assert got == [(0, 0), (1, 2), (4, 1)]
 
 
-def test_copies_within_a_bound_are_dropped_with_bounded_state(spark, scratch):
-    src, store, ckpt = f"{scratch}/log", f"{scratch}/store", f"{scratch}/ckpt"
-    files = os.path.join(src, "*", "*.parquet")
-    rows = write_log_file(spark, src, "b0", [(3, 25), (2, 21)], 0)
-    survey.run_until_caught_up(spark, files, store, ckpt, copies_within="1 hour")
-    write_log_file(spark, src, "b1", [(3, 25)], 7, copies=rows)
-    survey.run_until_caught_up(spark, files, store, ckpt, copies_within="1 hour")
-    assert result(spark, store) == [(2, 20, 1), (3, 20, 2)]
+def test_changes_are_exact_for_files_in_any_order(spark, scratch, data_root):
+    rows = spark.read.parquet(f"{data_root}/sf0.001/snapshot_store.parquet")
+    rows.repartition(40, F.rand(3)).write.parquet(f"{scratch}/store")
+    stream = tables.stream_table(spark, f"{scratch}/store", "snapshot_store", max_files_per_trigger=15)
+    changes.run_change_stream(stream, f"{scratch}/out", f"{scratch}/ckpt", trigger={"availableNow": True}).awaitTermination()
+    want = snapshot_changes(spark, f"{data_root}/sf0.001").where("store_key = 'stats'")
+    assert sorted(map(tuple, changes.changes_written(spark, f"{scratch}/out").collect())) == sorted(map(tuple, want.collect()))
 
 
-def test_intake_with_bounded_dedup_still_drops_copies(spark, scratch):
-    src, out, ckpt = f"{scratch}/ballots", f"{scratch}/out", f"{scratch}/ckpt"
+def test_a_first_arrival_hours_late_still_counts(spark, scratch):
+    src, store, ckpt = f"{scratch}/log", f"{scratch}/store", f"{scratch}/ckpt"
     files = os.path.join(src, "*", "*.parquet")
-    rows = [(1, "s", T0, bytes.fromhex("08031019")), (1, "s", T0, bytes.fromhex("08031019"))]
-    spark.createDataFrame(rows, BALLOTS).write.parquet(os.path.join(src, "a"))
-    intake.run_intake(tables.stream_table(spark, files, "ballots"), out, ckpt, {"availableNow": True},
-                      copies_within="1 hour").awaitTermination()
-    spark.createDataFrame(rows[:1], BALLOTS).write.parquet(os.path.join(src, "b"))
-    intake.run_intake(tables.stream_table(spark, files, "ballots"), out, ckpt, {"availableNow": True},
-                      copies_within="1 hour").awaitTermination()
-    assert [r.ballot_id for r in intake.intake_verdicts(spark, out).collect()] == [1]
+    write_log_file(spark, src, "b0", [(3, 25), (2, 21)], 500)
+    survey.run_until_caught_up(spark, files, store, ckpt)
+    write_log_file(spark, src, "b1", [(3, 25)], 7)
+    survey.run_until_caught_up(spark, files, store, ckpt)
+    assert result(spark, store) == [(2, 20, 1), (3, 20, 2)]
