@@ -42,7 +42,7 @@ def grams(hashes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, list[np.nd
 
 def _planes(values: np.ndarray) -> bytes:
     """Bytes of all values by place, which compresses sorted or small numbers."""
-    return np.ascontiguousarray(values.view(np.uint8).reshape(len(values), -1).T).tobytes()
+    return np.ascontiguousarray(values.view(np.uint8).reshape(len(values), values.itemsize).T).tobytes()
 
 
 def _unplanes(data: bytes, kind: type) -> np.ndarray:

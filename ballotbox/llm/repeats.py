@@ -22,7 +22,7 @@ from ballotbox.llm.text import bound_batches, flat, slices, span_hashes, words
 #: Sentences in a run, and the words it has at least; shorter runs go on until they do.
 RUN_SENTENCES, RUN_WORDS = 3, 20
 #: One in so many words ends a sentence without punctuation.
-CUT_EVERY = 16
+CUT_EVERY = 8
 ENDS = np.isin(np.arange(256), list(b".!?"))
 
 
