@@ -19,12 +19,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ballotbox.llm.text import bound_batches, ragged, slices
+from ballotbox.llm.text import bound_batches, flat, ragged, slices
 
 #: Pieces whose merges each worker remembers; longer pieces are merged each time.
 CACHED_PIECES = 250_000
@@ -302,16 +301,15 @@ def decode_ids(encoded: DataFrame, tokens: list[bytes], id_column: str = "doc_id
         joined = np.frombuffer(b"".join(vocabulary.value), np.uint8)
         starts = np.cumsum([0, *map(len, vocabulary.value)])
         for batch in batches:
-            ids, ends = (batch.column(i) for i in (1, 2))
-            values, last = (np.frombuffer(b"".join(c.to_pylist()), "<i4") for c in (ids, ends))
-            firsts = np.concatenate([[0], np.cumsum(pc.binary_length(ids).to_numpy() // 4)])
-            sizes = np.diff(last, prepend=0).astype(np.int64)
-            heads = firsts[:-1][firsts[:-1] < firsts[1:]]
-            sizes[heads] = last[heads]
-            data = joined[ragged(starts[values], sizes)]
-            bytes_before = np.concatenate([[0], np.cumsum(sizes)])[firsts]
-            texts = pa.Array.from_buffers(pa.binary(), len(batch), [None, pa.py_buffer(bytes_before.astype(np.int32)), pa.py_buffer(data)])
-            yield pa.RecordBatch.from_arrays([batch.column(0), ids, texts], ["id", "ids", "decoded"])
+            for rows, ids, offsets in slices(batch.column(1), SLICE):
+                values, last, firsts = ids.view("<i4"), flat(batch.column(2)[rows])[0].view("<i4"), offsets // 4
+                sizes = np.diff(last, prepend=0).astype(np.int64)
+                heads = firsts[:-1][firsts[:-1] < firsts[1:]]
+                sizes[heads] = last[heads]
+                data = joined[ragged(starts[values], sizes)]
+                bytes_before = np.concatenate([[0], np.cumsum(sizes)])[firsts]
+                texts = pa.Array.from_buffers(pa.binary(), len(firsts) - 1, [None, pa.py_buffer(bytes_before.astype(np.int32)), pa.py_buffer(data)])
+                yield pa.RecordBatch.from_arrays([batch.column(0)[rows], batch.column(1)[rows], texts], ["id", "ids", "decoded"])
 
     chosen = encoded.select(F.col(id_column).alias("id"), "ids", "ends")
     kind = chosen.schema["id"].dataType.simpleString()

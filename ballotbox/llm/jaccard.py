@@ -38,6 +38,8 @@ COMMON_TEXTS = 8
 #: Most shared shingles asked of a prefix.
 MOST_SHARED = 8
 MAP_WORDS = 8
+#: Bytes of text whose shingles are counted together before they are sent.
+COUNTED_BYTES = 4 << 20
 
 
 _MAPS = [f"map{i}" for i in range(MAP_WORDS)]
@@ -99,7 +101,7 @@ def common_shingles(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, data, offsets in slices(batch.column(0)):
+            for _, data, offsets in slices(batch.column(0), COUNTED_BYTES):
                 found, times = np.unique(np.concatenate(shingle_sets(data, offsets)), return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(found[times > 1]), pa.array(times[times > 1])], ["shingle", "texts"])
 
