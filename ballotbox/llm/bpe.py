@@ -15,12 +15,12 @@ import heapq
 import sys
 import unicodedata
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ballotbox.llm.text import bound_batches, flat, ragged, slices
@@ -265,39 +265,28 @@ def _packed(values: np.ndarray, counts: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(counts), [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(values.astype("<i4"))])
 
 
-def encode_texts(documents: DataFrame, tokens: list[bytes], id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """Token ids of every whole text, without special tokens.
+Batches = Iterator[pa.RecordBatch]
 
-    Returns the id column, ``ids`` and ``ends``, the byte of the text at which each
-    token ends; both are binary, 4 bytes a token, little-endian (``numpy.frombuffer(ids, "<u4")``). A null or empty text has no tokens;
-    repeated rows are each encoded; other columns are not read.
-    """
-    spark = documents.sparkSession
-    bound_batches(spark)
+
+def _encoder(spark: SparkSession, tokens: list[bytes]) -> Callable[[Batches], Batches]:
+    """What turns batches of ``id, text`` into ``id, ids, ends``."""
     vocabulary, key = spark.sparkContext.broadcast(tokens), uuid.uuid4().hex
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def encode(batches: Batches) -> Batches:
         encoder = _worker_encoder(key, vocabulary)
         for batch in batches:
             for rows, data, offsets in slices(batch.column(1), SLICE):
                 ids, ends, counts = encoder.encode(data, offsets)
                 yield pa.RecordBatch.from_arrays([batch.column(0)[rows], _packed(ids, counts), _packed(ends, counts)], ["id", "ids", "ends"])
 
-    chosen = documents.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
-    kind = chosen.schema["id"].dataType.simpleString()
-    return chosen.mapInArrow(encode, f"id {kind}, ids binary, ends binary").withColumnRenamed("id", id_column)
+    return encode
 
 
-def decode_ids(encoded: DataFrame, tokens: list[bytes], id_column: str = "doc_id") -> DataFrame:
-    """Bytes of every encoded text, from ``ids`` and ``ends`` as :func:`encode_texts` returns them.
-
-    Returns the id column, ``ids`` and ``decoded`` (binary; empty without tokens).
-    """
-    spark = encoded.sparkSession
-    bound_batches(spark)
+def _decoder(spark: SparkSession, tokens: list[bytes]) -> Callable[[Batches], Batches]:
+    """What turns batches of ``id, ids, ends`` into ``id, ids, decoded``."""
     vocabulary = spark.sparkContext.broadcast(tokens)
 
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def decode(batches: Batches) -> Batches:
         joined = np.frombuffer(b"".join(vocabulary.value), np.uint8)
         starts = np.cumsum([0, *map(len, vocabulary.value)])
         for batch in batches:
@@ -311,6 +300,38 @@ def decode_ids(encoded: DataFrame, tokens: list[bytes], id_column: str = "doc_id
                 texts = pa.Array.from_buffers(pa.binary(), len(firsts) - 1, [None, pa.py_buffer(bytes_before.astype(np.int32)), pa.py_buffer(data)])
                 yield pa.RecordBatch.from_arrays([batch.column(0)[rows], batch.column(1)[rows], texts], ["id", "ids", "decoded"])
 
+    return decode
+
+
+def _mapped(rows: DataFrame, id_column: str, step: Callable[[Batches], Batches], columns: str) -> DataFrame:
+    """``rows``, whose first column is the id, put through ``step``."""
+    bound_batches(rows.sparkSession)
+    return rows.mapInArrow(step, f"id {rows.dtypes[0][1]}, {columns}").withColumnRenamed("id", id_column)
+
+
+def encode_texts(documents: DataFrame, tokens: list[bytes], id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """Token ids of every whole text, without special tokens.
+
+    Returns the id column, ``ids`` and ``ends``, the byte of the text at which each
+    token ends; both are binary, 4 bytes a token, little-endian (``numpy.frombuffer(ids, "<u4")``). A null or empty text has no tokens;
+    repeated rows are each encoded; other columns are not read.
+    """
+    chosen = documents.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
+    return _mapped(chosen, id_column, _encoder(documents.sparkSession, tokens), "ids binary, ends binary")
+
+
+def decode_ids(encoded: DataFrame, tokens: list[bytes], id_column: str = "doc_id") -> DataFrame:
+    """Bytes of every encoded text, from ``ids`` and ``ends`` as :func:`encode_texts` returns them.
+
+    Returns the id column, ``ids`` and ``decoded`` (binary; empty without tokens).
+    """
     chosen = encoded.select(F.col(id_column).alias("id"), "ids", "ends")
-    kind = chosen.schema["id"].dataType.simpleString()
-    return chosen.mapInArrow(decode, f"id {kind}, ids binary, decoded binary").withColumnRenamed("id", id_column)
+    return _mapped(chosen, id_column, _decoder(encoded.sparkSession, tokens), "ids binary, decoded binary")
+
+
+def encode_and_decode(documents: DataFrame, tokens: list[bytes], id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """The same as :func:`decode_ids` of :func:`encode_texts`, but one Python worker does both for its texts."""
+    spark = documents.sparkSession
+    encode, decode = _encoder(spark, tokens), _decoder(spark, tokens)
+    chosen = documents.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
+    return _mapped(chosen, id_column, lambda batches: decode(encode(batches)), "ids binary, decoded binary")

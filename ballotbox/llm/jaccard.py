@@ -38,8 +38,6 @@ COMMON_TEXTS = 8
 #: Most shared shingles asked of a prefix.
 MOST_SHARED = 8
 MAP_WORDS = 8
-#: Bytes of text whose shingles are counted together before they are sent.
-COUNTED_BYTES = 4 << 20
 
 
 _MAPS = [f"map{i}" for i in range(MAP_WORDS)]
@@ -96,13 +94,14 @@ def parity_maps(sets: list[np.ndarray]) -> np.ndarray:
 def common_shingles(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """The most frequent shingles of all texts, sorted, with their numbers of texts.
 
-    Shingles are counted in each slice of texts; those that a slice has once only are not passed on.
+    Shingles are counted in each batch of texts; those that a batch has once only are not passed on.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, data, offsets in slices(batch.column(0), COUNTED_BYTES):
-                found, times = np.unique(np.concatenate(shingle_sets(data, offsets)), return_counts=True)
+            sets = [np.concatenate(shingle_sets(data, offsets)) for _, data, offsets in slices(batch.column(0))]
+            if sets:
+                found, times = np.unique(np.concatenate(sets), return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(found[times > 1]), pa.array(times[times > 1])], ["shingle", "texts"])
 
     counted = texts.select("text").mapInArrow(count, "shingle long, texts long").groupBy("shingle").agg(F.sum("texts").alias("texts"))

@@ -119,7 +119,7 @@ def score_texts(documents: DataFrame, id_column: str = "doc_id", text_column: st
     are scored each. Ids are whole numbers; other columns are not read.
     """
     spark = documents.sparkSession
-    bound_batches(spark)
+    bound_batches(spark, SLICE)
     parts = PARTS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
     texts = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     scored = send(texts, parts).groupBy("place").applyInArrow(count, _ROW).groupBy("slice").applyInArrow(score, "id long, n_words long, log_score double")

@@ -27,7 +27,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every text encoded and decoded again: token count, and digests of its ids and of the decoded bytes."""
     tokens = bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], RANKS_FILE))
-    decoded = bpe.decode_ids(bpe.encode_texts(table(spark, data_dir, "documents"), tokens), tokens)
+    decoded = bpe.encode_and_decode(table(spark, data_dir, "documents"), tokens)
     return decoded.select("doc_id", F.floor(F.octet_length("ids") / 4).alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 

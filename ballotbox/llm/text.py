@@ -13,9 +13,9 @@ import numpy as np
 import pyarrow as pa
 
 #: Texts are handled in slices of about this many bytes.
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 19
 #: A batch sent to Python holds at most about this many bytes.
-BATCH_BYTES = 8 << 20
+BATCH_BYTES = 4 << 20
 
 #: White space between words: space, tab, line feed, vertical tab, form feed, carriage return.
 SPACES = b" \t\n\x0b\x0c\r"
@@ -30,9 +30,9 @@ _UNBASE = pow(_BASE, -1, 1 << 64)
 _powers = (np.ones(1, np.uint64), np.ones(1, np.uint64))
 
 
-def bound_batches(spark) -> None:
+def bound_batches(spark, limit: int = BATCH_BYTES) -> None:
     """Limit the bytes of each batch that Spark sends to Python, so that long texts don't add up."""
-    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(limit))
 
 
 def mix(h: np.ndarray) -> np.ndarray:

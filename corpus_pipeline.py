@@ -40,7 +40,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document, and the text that they decode to."""
     tokens = bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], RANKS_FILE))
-    decoded = bpe.decode_ids(bpe.encode_texts(docs, tokens), tokens)
+    decoded = bpe.encode_and_decode(docs, tokens)
     return decoded.select("doc_id", F.floor(F.octet_length("ids") / 4).alias("n_tokens"), "ids", F.col("decoded").cast("string").alias("text"))
 
 

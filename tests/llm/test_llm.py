@@ -45,7 +45,9 @@ def test_encoding_equals_tiktoken_and_decodes(spark, docs):
     odd = ["it's 'll  \n\n x", "'re're", "  ", "é٣ 中文!?\x85 a", "don't\t 'S"]
     rows = docs.select("doc_id", "text").union(spark.createDataFrame([(20 + i, t) for i, t in enumerate(odd)], "doc_id long, text string"))
     texts = dict(map(tuple, rows.collect()))
-    for row in bpe.decode_ids(bpe.encode_texts(rows, tokens), tokens).collect():
+    both = bpe.encode_and_decode(rows, tokens).collect()
+    assert both == bpe.decode_ids(bpe.encode_texts(rows, tokens), tokens).collect()
+    for row in both:
         source = texts[row.doc_id] or ""
         assert np.frombuffer(row.ids, "<u4").tolist() == want.encode_ordinary(source)
         assert bytes(row.decoded).decode() == source
