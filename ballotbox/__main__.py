@@ -11,7 +11,7 @@ from __future__ import annotations
 import argparse
 import sys
 
-from ballotbox.plans import ballots, forms, log, store, streams
+from ballotbox.plans import audits, ballots, forms, log, store, streams
 from ballotbox.session import build_session
 from ballotbox.streaming import survey
 
@@ -60,6 +60,10 @@ JOBS = {
     "stats_change_feed": store.stats_change_feed,
     "stats_change_stream": streams.stats_change_stream,
     "chart_history": store.chart_history,
+    "count_once_audit": audits.count_once_audit,
+    "publish_lag": audits.publish_lag,
+    "intake_audit": audits.intake_audit,
+    "session_ballot_counts": audits.session_ballot_counts,
 }
 
 

@@ -75,20 +75,15 @@ def _with_previous_buckets(batches: DataFrame, keys: Sequence[str], value: str)
 
 
 def changed_batches(batches: DataFrame, keys: Sequence[str] = ("store_key",), value: str = "value") -> DataFrame:
-    """Batches whose set of buckets differs from the key's previous batch; the first is kept.
+    """Batches whose buckets differ from the key's previous batch; the first is kept.
 
     ``batches`` has one row per (keys, batch_id) with an encoded ``value``;
-    the result adds its decoded ``buckets``. Bucket order inside a value and
-    repeated entries do not matter.
+    the result adds its decoded ``buckets``. Their order inside a value does not
+    matter, but a bucket listed twice differs from the same bucket listed once.
     """
     keys = list(keys)
     paired = _with_previous_buckets(batches, keys, value)
-
-    def as_set(c: str):
-        """The distinct buckets of an array column, sorted."""
-        return F.array_sort(F.array_distinct(F.col(c)))
-
-    kept = paired.where(F.col("prev_batch_id").isNull() | (as_set("buckets") != as_set("prev_buckets")))
+    kept = paired.where(F.col("prev_batch_id").isNull() | (F.sort_array("buckets") != F.sort_array("prev_buckets")))
     return kept.drop("prev_buckets", "prev_batch_id", f"prev_{value}")
 
 

@@ -6,7 +6,7 @@ Queries whose result depends on when records arrive have no entry.
 
 from __future__ import annotations
 
-from ballotbox.plans import ballots, forms, log, store
+from ballotbox.plans import audits, ballots, forms, log, store
 
 
 def duckdb_queries() -> dict[str, str]:
@@ -57,4 +57,8 @@ def duckdb_queries() -> dict[str, str]:
         "stats_change_feed": store.LIVE_CHANGE_BUCKETS_SQL,
         "stats_change_stream": store.LIVE_CHANGES_SQL,
         "chart_history": store.LIVE_CHART_FRAMES_SQL,
+        "count_once_audit": audits.RECORDS_NOT_COUNTED_ONCE_SQL,
+        "publish_lag": audits.PUBLISHING_LAG_SQL,
+        "intake_audit": audits.ACCEPTED_AND_LOGGED_SQL,
+        "session_ballot_counts": audits.SESSION_WEIGHTS_SQL,
     }

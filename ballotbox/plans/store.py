@@ -287,8 +287,8 @@ FROM (
 
 _BATCH_SETS = f"""
 SELECT store_key, batch_id, value, buckets,
-       list_sort(list_distinct(list_transform(buckets, lambda pb_v: [pb_v.language::BIGINT, pb_v.age, pb_v.count])))
-           AS bucket_set
+       list_sort(list_transform(buckets, lambda pb_v: [pb_v.language::BIGINT, pb_v.age, pb_v.count]))
+           AS sorted_buckets
 FROM (
     SELECT store_key, batch_id, value, {_buckets()} AS buckets FROM (
         SELECT *, row_number() OVER (PARTITION BY store_key, batch_id ORDER BY written_at DESC) AS rn
@@ -299,10 +299,10 @@ FROM (
 
 CHANGED_BATCHES_SQL = f"""
 SELECT store_key, batch_id, buckets FROM (
-    SELECT *, lag(bucket_set) OVER (PARTITION BY store_key ORDER BY batch_id) AS prev_set,
+    SELECT *, lag(sorted_buckets) OVER (PARTITION BY store_key ORDER BY batch_id) AS prev_buckets,
               row_number() OVER (PARTITION BY store_key ORDER BY batch_id) AS k
     FROM ({_BATCH_SETS})
-) WHERE k = 1 OR bucket_set <> prev_set
+) WHERE k = 1 OR sorted_buckets <> prev_buckets
 """
 
 CHANGED_BATCH_SIZES_SQL = f"""

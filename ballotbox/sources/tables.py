@@ -57,6 +57,16 @@ SNAPSHOT_STORE = T.StructType(
     ]
 )
 
+BATCH_OFFSETS = T.StructType(
+    [
+        T.StructField("batch_id", T.LongType(), False),
+        T.StructField("topic", T.StringType(), False),
+        T.StructField("log_partition", T.IntegerType(), False),
+        T.StructField("from_offset", T.LongType(), False),
+        T.StructField("until_offset", T.LongType(), False),
+    ]
+)
+
 LANGUAGE_CODES = T.StructType(
     [T.StructField("code", T.IntegerType(), False), T.StructField("name", T.StringType(), False)]
 )
@@ -67,6 +77,7 @@ SCHEMAS = {
     "form_answers": FORM_ANSWERS,
     "viewer_settings": VIEWER_SETTINGS,
     "snapshot_store": SNAPSHOT_STORE,
+    "batch_offsets": BATCH_OFFSETS,
     "language_codes": LANGUAGE_CODES,
 }
 

@@ -8,7 +8,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("ballots", "vote_log", "form_answers", "viewer_settings", "snapshot_store", "language_codes")
+TABLES = ("ballots", "vote_log", "form_answers", "viewer_settings", "snapshot_store", "batch_offsets", "language_codes")
 
 
 def normalize(value):
