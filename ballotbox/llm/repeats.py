@@ -2,8 +2,9 @@
 
 Texts are cut into sentences, and every run of several consecutive sentences is
 hashed. A run that stands somewhere else first (by document id, then by place) is
-removed. Long sentences are cut after words picked by their hash, so a shared
-passage is found whatever surrounds it and however it is punctuated.
+removed. Long sentences are cut after the word with the smallest hash in each window
+of a few words. Away from its edges a shared passage is thus cut alike whatever
+surrounds it, and any passage of over 50 words holds a common run, however it is punctuated.
 """
 
 from __future__ import annotations
@@ -22,11 +23,22 @@ from ballotbox.llm.text import bound_batches, flat, slices, span_hashes, words
 
 #: Sentences in a run, and the words it has at least; shorter runs go on until they do.
 RUN_SENTENCES, RUN_WORDS = 3, 20
-#: One in so many words ends a sentence without punctuation.
-CUT_EVERY = 8
+#: Words in a sentence at most. Two texts that share ``4 * LONGEST + RUN_WORDS - 2`` words share a run.
+LONGEST = 8
 ENDS = np.isin(np.arange(256), list(b".!?"))
 
 
+def cut_long(closes: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """``closes`` and, in each window of :data:`LONGEST` words without one, the word with the smallest hash.
+
+    The last word of every text closes, so no window that reaches into another text adds a cut.
+    """
+    keys = np.where(closes, np.uint64(0), hashes)
+    padded = np.pad(keys, LONGEST - 1)
+    lowest = np.minimum.reduce([padded[i : len(padded) - LONGEST + 1 + i] for i in range(LONGEST)])
+    return closes | (np.maximum.reduce([lowest[i : i + len(keys)] for i in range(LONGEST)]) == keys)
+
+
 def runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Text, first byte, end (where the next sentence begins) and hash of every run of sentences."""
     starts, ends, first = words(data, offsets)
@@ -34,10 +46,10 @@ def runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray,
         return (np.zeros(0, np.int64),) * 3 + (np.zeros(0, np.uint64),)
     hashes = span_hashes(data, starts, ends)
     lines = np.concatenate([[0], np.cumsum(data == 10)])
-    closes = ENDS[data[ends - 1]] | (hashes % np.uint64(CUT_EVERY) == 0)
+    closes = ENDS[data[ends - 1]]
     closes[:-1] |= lines[starts[1:]] > lines[ends[:-1]]
     closes[first[1:][first[1:] > first[:-1]] - 1] = True
-    stop = np.flatnonzero(closes) + 1  # word after each sentence
+    stop = np.flatnonzero(cut_long(closes, hashes)) + 1  # word after each sentence
     begin = np.concatenate([[0], stop[:-1]])
     text = np.searchsorted(first, begin, "right") - 1
     last = np.maximum(np.arange(len(stop)) + RUN_SENTENCES - 1, np.searchsorted(stop, begin + RUN_WORDS))

@@ -119,6 +119,25 @@ def test_later_passages_go_and_other_text_stays(spark):
     assert got[2].startswith("Other start.") and got[2].endswith("End two.") and len(words(got[2])) < 30
 
 
+def test_unpunctuated_passages_over_50_words_are_found_in_any_surroundings(spark):
+    """Made-up words: each passage stands in two texts, between other words each time."""
+    random = np.random.default_rng(3)
+    some = lambda n: " ".join(f"u{i}" for i in random.integers(0, 1 << 40, n))
+    rows, around = [], {}
+    for i in range(400):
+        passage = some(51)
+        for k in (i, 1000 + i):
+            around[k] = some(random.integers(1, 30)), some(random.integers(1, 30))
+            rows.append((k, f"{around[k][0]} {passage} {around[k][1]}"))
+    got = dict(map(tuple, repeats.without_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()))
+    for k, t in rows:
+        if k < 1000:
+            assert got[k] == t
+        else:
+            assert got[k].startswith(around[k][0]) and got[k].endswith(around[k][1])
+            assert len(words(t)) - len(words(got[k])) >= repeats.RUN_WORDS
+
+
 def test_language_scores_equal_brute_force(docs):
     texts = [words(t) for _, t, _ in ROWS]
     ones = [w for t in texts for w in t]
