@@ -19,13 +19,13 @@ from pyspark.sql import functions as F
 from ballotbox.llm.text import LOWER, bound_batches, ragged, slices, span_hashes, words
 
 #: Longest n-grams counted. Each further order sends nearly as many entries again as there are words.
-ORDER = 2
+ORDER = 3
 #: Factor for every step back to a shorter n-gram.
 BACKOFF = 0.4
 #: An n-gram seen less often counts as unseen: its only occurrence is the text's own.
 LEAST_SEEN = 2
 #: Bytes of text in a slice, and parts of the count table for each shuffle partition.
-SLICE, PARTS_PER_PARTITION = 8 << 20, 2
+SLICE, PARTS_PER_PARTITION = 32 << 20, 2
 _TOTAL = np.zeros(1, np.uint64)  # stands for the number of all words
 _ROW = "place long, slice long, part int, one binary, two binary, three binary, four binary"
 
@@ -40,13 +40,25 @@ def grams(hashes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, list[np.nd
     return np.concatenate(found), ends
 
 
+def word_hashes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of every word of many texts, and the offsets at which each text's words begin; few bytes are open at a time."""
+    hashes, counts = [], [np.zeros(1, np.int64)]
+    for _, data, offsets in slices(column):
+        starts, ends, first = words(data, offsets)
+        hashes.append(span_hashes(LOWER[data], starts, ends))
+        counts.append(np.diff(first))
+    return np.concatenate(hashes), np.cumsum(np.concatenate(counts))
+
+
 def _planes(values: np.ndarray) -> bytes:
-    """Bytes of all values by place, which compresses sorted or small numbers."""
-    return np.ascontiguousarray(values.view(np.uint8).reshape(len(values), values.itemsize).T).tobytes()
+    """Bytes of all values by place, which compresses sorted or small numbers; their size goes first."""
+    data = np.ascontiguousarray(values.view(np.uint8).reshape(len(values), values.itemsize).T).tobytes()
+    return len(data).to_bytes(8, "little") + pa.compress(data, codec="zstd", asbytes=True)
 
 
 def _unplanes(data: bytes, kind: type) -> np.ndarray:
     width = np.dtype(kind).itemsize
+    data = pa.decompress(data[8:], int.from_bytes(data[:8], "little"), codec="zstd", asbytes=True)
     return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(width, -1).T).view(kind).ravel()
 
 
@@ -62,18 +74,21 @@ def send(texts: DataFrame, parts: int) -> DataFrame:
     def sliced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 32
         for batch in batches:
-            for rows, data, offsets in slices(batch.column(1), SLICE):
+            for rows, _, _ in slices(batch.column(1), SLICE):
                 number += 1
-                starts, ends, first = words(data, offsets)
-                types, tokens = np.unique(span_hashes(LOWER[data], starts, ends), return_inverse=True)
+                hashes, first = word_hashes(batch.column(1)[rows])
+                types, tokens = np.unique(hashes, return_inverse=True)
                 common = np.argsort(-np.bincount(tokens), kind="stable")  # small numbers for frequent words
                 types, tokens = types[common], np.argsort(common)[tokens]
-                found, times = np.unique(grams(types[tokens], first)[0], return_counts=True)
+                found = grams(types[tokens], first)[0]
+                found.sort()  # in place, as np.unique would hold several copies
+                at = np.flatnonzero(np.diff(found, prepend=~found[:1]))
+                found, times = found[at], np.diff(at, append=len(found))
                 times[0] = len(tokens)
                 bounds = np.searchsorted(found // np.uint64(-(-(1 << 64) // parts)), np.arange(parts + 1))
                 sent = [(part, number, part, _planes(np.diff(found[a:b], prepend=np.uint64(0))), _planes(times[a:b]), None, None) for part, (a, b) in enumerate(zip(bounds, bounds[1:]))]
                 ids = batch.column(0)[rows].to_numpy(zero_copy_only=False).astype(np.int64)
-                sent.append((-number, number, -1, _planes(tokens.astype(np.int32)), types.tobytes(), first.astype(np.int64).tobytes(), ids.tobytes()))
+                sent.append((-number, number, -1, _planes(tokens.astype(np.int32)), _planes(np.diff(types, prepend=np.uint64(0))), first.astype(np.int64).tobytes(), ids.tobytes()))
                 yield from _rows(sent).to_batches()
 
     return texts.mapInArrow(sliced, _ROW)
@@ -96,12 +111,17 @@ def score(answered: pa.Table) -> pa.Table:
     """Score the texts of one slice from the corpus counts of its n-grams."""
     own, *answers = sorted(answered.to_pylist(), key=lambda row: row["part"])
     first, ids = (np.frombuffer(own[c], np.int64) for c in ("three", "four"))
-    hashes = np.frombuffer(own["two"], np.uint64)[_unplanes(own["one"], np.int32)]
+    hashes = np.cumsum(_unplanes(own["two"], np.uint64), dtype=np.uint64)[_unplanes(own["one"], np.int32)]
     found, ends = grams(hashes, first)
-    times = np.concatenate([_unplanes(a["one"], np.int64) for a in answers])[np.unique(found, return_inverse=True)[1]]
+    order = np.argsort(found)
+    found = found[order]
+    place = np.zeros(len(found), np.int32)  # of each n-gram's count among the answers; the total, 0, is first
+    place[order[1:]] = np.cumsum(found[1:] != found[:-1], dtype=np.int32)
+    del order, found  # the largest arrays
+    times = np.concatenate([_unplanes(a["one"], np.int64) for a in answers])
     chance, context, at = np.ones(len(hashes)), np.full(len(hashes), times[0]), 1
     for end in ends:
-        seen, at = times[at : at + len(end)], at + len(end)
+        seen, at = times[place[at : at + len(end)]], at + len(end)
         before = context[end - 1] if end is not ends[0] else context
         chance[end] = np.where((seen >= LEAST_SEEN) | (end is ends[0]), seen / np.maximum(before, 1), BACKOFF * chance[end])
         context = np.zeros(len(hashes), np.int64)

@@ -2,6 +2,7 @@
 
 import os
 import re
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -140,15 +141,15 @@ def test_unpunctuated_passages_over_50_words_are_found_in_any_surroundings(spark
 
 def test_language_scores_equal_brute_force(docs):
     texts = [words(t) for _, t, _ in ROWS]
-    ones = [w for t in texts for w in t]
-    twos = [p for t in texts for p in zip(t, t[1:])]
-    want = []
-    for t in texts:
-        total = 0.0
-        for before, word in zip([None, *t], t):
-            pair = twos.count((before, word))
-            total += np.log(pair / ones.count(before) if pair >= 2 else (0.4 if before else 1) * ones.count(word) / len(ones))
-        want.append(total)
+    times = Counter(tuple(t[i : i + n]) for t in texts for n in (1, 2, 3) for i in range(len(t) - n + 1))
+    times[()] = sum(map(len, texts))
+
+    def chance(gram):
+        if len(gram) == 1 or times[gram] >= 2:
+            return times[gram] / times[gram[:-1]]
+        return 0.4 * chance(gram[1:])
+
+    want = [sum(np.log(chance(tuple(t[max(0, i - 2) : i + 1]))) for i in range(len(t))) for t in texts]
     got = language_model.score_texts(docs).orderBy("doc_id").collect()
     assert [r.log_score for r in got] == pytest.approx(want)
 
