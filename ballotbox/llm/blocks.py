@@ -40,12 +40,12 @@ def best(scores: np.ndarray, row_ids: np.ndarray, k: int) -> tuple[np.ndarray, n
     return line[keep], at[keep]
 
 
-def search(rows: DataFrame, queries: DataFrame, compare: Callable[[pa.Table, pa.Table], tuple], k: int, order: Column, score_type: str) -> DataFrame:
-    """The ``k`` best rows of each query over all blocks: ``query_id``, ``rank``, ``vec_id``, ``score``.
+def compared(rows: DataFrame, queries: DataFrame, compare: Callable[[pa.Table, pa.Table], tuple], score_type: str) -> DataFrame:
+    """What ``compare`` finds in every pair of blocks: ``query_id``, ``vec_id``, ``score``.
 
     ``rows`` and ``queries`` have ``id`` and ``vector`` and may have more. ``compare``
-    takes a block of each and returns arrays of query ids, row ids and scores; ``order``
-    sorts them, best first. Only vectors of the same length are compared.
+    takes a block of each and returns arrays of query ids, row ids and scores. Only
+    vectors of the same length are compared.
     """
     row_blocks, query_blocks = (-(-max(df.count(), 1) // size) for df, size in ((rows, BLOCK_ROWS), (queries, BLOCK_QUERIES)))
 
@@ -53,19 +53,26 @@ def search(rows: DataFrame, queries: DataFrame, compare: Callable[[pa.Table, pa.
         place = F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int")
         return df.withColumns({"width": F.size("vector"), own: place}).withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(others - 1))))
 
-    def compared(left: pa.Table, right: pa.Table) -> pa.Table:
+    def both(left: pa.Table, right: pa.Table) -> pa.Table:
         found = compare(left, right) if len(left) and len(right) else ([], [], [])
         return pa.table({"query_id": pa.array(found[0], pa.int64()), "vec_id": pa.array(found[1], pa.int64()), "score": pa.array(found[2])}).cast(
             pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.int64() if score_type == "long" else pa.float64())])
         )
 
     keys = ["width", "row_block", "query_block"]
-    found = (
+    return (
         dealt(queries, "query_block", query_blocks, "row_block", row_blocks).groupBy(keys)
         .cogroup(dealt(rows, "row_block", row_blocks, "query_block", query_blocks).groupBy(keys))
-        .applyInArrow(compared, f"query_id long, vec_id long, score {score_type}")
+        .applyInArrow(both, f"query_id long, vec_id long, score {score_type}")
     )
-    ranked = found.withColumn("rank", F.row_number().over(Window.partitionBy("query_id").orderBy(order, "vec_id")))
+
+
+def search(rows: DataFrame, queries: DataFrame, compare: Callable[[pa.Table, pa.Table], tuple], k: int, order: Column, score_type: str) -> DataFrame:
+    """The ``k`` best rows of each query over all blocks: ``query_id``, ``rank``, ``vec_id``, ``score``.
+
+    ``order`` sorts what ``compare`` finds, best first.
+    """
+    ranked = compared(rows, queries, compare, score_type).withColumn("rank", F.row_number().over(Window.partitionBy("query_id").orderBy(order, "vec_id")))
     return ranked.filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 

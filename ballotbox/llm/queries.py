@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ballotbox.llm import bpe, jaccard, language_model, mixing, nearest, quality, repeats, topk, toxicity, urls
+from ballotbox.llm import blocks, bpe, collocations, jaccard, language_model, mixing, nearest, negatives, quality, repeats, substrings, topk, toxicity, urls
 
 #: Hosts and paths that the URL filter allows or blocks.
 URL_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
@@ -90,3 +90,26 @@ def shared_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every text's score under the n-grams of all texts."""
     return language_model.score_texts(table(spark, data_dir, "documents"))
+
+
+def hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vectors of other labels that come close to the positives of every hundredth vector; every seventh label is changed to act as noise."""
+    rows = table(spark, data_dir, "embeddings").filter(F.col("label").isNotNull() & blocks.usable(F.col("embedding")))
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    levels = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256))
+    return negatives.hard_negatives(rows.select(F.col("vec_id").alias("id"), label.alias("label"), levels.alias("vector")), F.col("id") % 100 == 0)
+
+
+def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes of every text that lie in a string of 50 bytes that an earlier document has, and a digest of the rest."""
+    cut = substrings.without_repeated_strings(table(spark, data_dir, "documents"))
+    size = F.octet_length("text")
+    return cut.select(
+        F.col("id").alias("doc_id"), size.cast("long").alias("n_bytes"), (size - F.octet_length("kept")).cast("long").alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 phrases of each language that are most frequent for what their parts are."""
+    return collocations.collocations(table(spark, data_dir, "documents"))
