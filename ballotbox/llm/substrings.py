@@ -34,7 +34,6 @@ COMMON = 2_000
 GROUP_RUNS = 50_000
 
 _PLACE = (1 << 24) - 1
-_UNIT = "id long, place long, strings int, bucket long, content binary"
 _CUT = "id long, place long, bytes int"
 
 
@@ -83,8 +82,8 @@ def count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def shared_runs(batch: pa.RecordBatch, shared: np.ndarray, common: np.ndarray) -> pa.RecordBatch:
     """The runs of strings that other documents may have; runs of common q-grams string by string.
 
-    Of runs with equal content only those of the smallest id are sent with their bytes;
-    the others are known to be repeated.
+    Such a string needs no bytes to be compared, only its hash. Of runs with equal
+    content only those of the smallest id are compared; the others are known to be repeated.
     """
     data, offsets = _texts(batch)
     first, count, grams = string_runs(data, offsets)
@@ -95,7 +94,8 @@ def shared_runs(batch: pa.RecordBatch, shared: np.ndarray, common: np.ndarray) -
     first, count = np.concatenate([first[~often], single]), np.concatenate([count[~often], np.ones(len(single), np.int64)])
     size = count + LENGTH - 1
     content = span_hashes(data, first, first + size)
-    bucket = np.concatenate([grams[~often], content[len(content) - len(single) :]])
+    alone = np.arange(len(first)) >= len(first) - len(single)
+    bucket = np.where(alone, content, np.append(grams[~often], np.zeros(len(single), np.uint64)))
     text = np.searchsorted(offsets, first, "right") - 1
     ids = batch.column("id").to_numpy(zero_copy_only=False)[text]
     order = np.lexsort((ids, content))
@@ -104,8 +104,23 @@ def shared_runs(batch: pa.RecordBatch, shared: np.ndarray, common: np.ndarray) -
     least[order] = ids[order][begins][np.cumsum(begins) - 1]
     known = ids > least
     place = batch.column("mark").to_numpy()[text].astype(np.int64) << 32 | first - offsets[text]
-    sent = gather(data, first, np.where(known, 0, size))
-    return pa.RecordBatch.from_arrays([pa.array(ids), pa.array(place), pa.array(count.astype(np.int32)), pa.array(bucket.view(np.int64)), sent], ["id", "place", "strings", "bucket", "content"])
+    sent = gather(data, first, np.where(known | alone, 0, size))
+    columns = {"id": ids, "place": place, "strings": count.astype(np.int32), "bucket": bucket, "known": known, "content": sent}
+    return pa.RecordBatch.from_arrays([pa.array(c) for c in columns.values()], list(columns))
+
+
+def packed(runs: pa.RecordBatch, groups: int) -> pa.RecordBatch:
+    """``runs`` as one compressed value for each group of buckets."""
+    group = (runs["bucket"].to_numpy() % np.uint64(groups)).astype(np.int32)
+    order = np.argsort(group, kind="stable")
+    runs, (listed, begin) = runs.take(pa.array(order)), np.unique(group[order], return_index=True)
+    options, values = pa.ipc.IpcWriteOptions(compression="zstd"), []
+    for low, high in zip(begin, np.append(begin[1:], len(order))):
+        sink = pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, runs.schema, options=options) as out:
+            out.write_batch(runs.slice(low, high - low))
+        values.append(sink.getvalue().to_pybytes())
+    return pa.RecordBatch.from_arrays([pa.array(listed), pa.array(values, pa.binary())], ["group", "runs"])
 
 
 def _numbered(*keys: np.ndarray) -> np.ndarray:
@@ -142,13 +157,13 @@ def earlier_strings(data: np.ndarray, first: np.ndarray, count: np.ndarray, ids:
     return run[later], start[later] - first[run[later]]
 
 
-def repeated_parts(runs: pa.Table) -> pa.Table:
+def repeated_parts(group: pa.Table) -> pa.Table:
     """The bytes of each run of strings that documents with smaller ids have too."""
-    ids, place, count, bucket = (runs[c].to_numpy() for c in ("id", "place", "strings", "bucket"))
+    runs = pa.concat_tables(pa.ipc.open_stream(value.as_buffer()).read_all() for value in group["runs"])
+    ids, place, count, bucket, known = (runs[c].to_numpy() for c in ("id", "place", "strings", "bucket", "known"))
     data, offsets = flat(runs["content"].combine_chunks())
-    sent = np.diff(offsets) > 0
     content = _numbered(bucket, span_hashes(data, offsets[:-1], offsets[1:]))
-    whole = ~sent | (ids > _least(np.where(sent, content, content.max(initial=-1) + 1), ids))
+    whole = known | (ids > _least(np.where(known, content.max(initial=-1) + 1, content), ids))
     rest = np.flatnonzero(~whole)
     of = _numbered(bucket[rest])
     mixed = rest[_least(of, content[rest]) < -_least(of, -content[rest])]
@@ -207,9 +222,9 @@ def without_repeated_strings(documents: DataFrame, id_column: str = "doc_id", te
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield shared_runs(batch, *maps.value)
+            yield packed(shared_runs(batch, *maps.value), groups)
 
-    found = known.mapInArrow(find, _UNIT).groupBy(F.pmod("bucket", F.lit(groups))).applyInArrow(repeated_parts, _CUT)
+    found = known.mapInArrow(find, "group int, runs binary").groupBy("group").applyInArrow(repeated_parts, _CUT)
     listed = found.groupBy("id", F.shiftright("place", 32).cast("int").alias("mark")).agg(F.collect_list(F.struct("place", "bytes")).alias("cuts"))
     joined = texts.join(listed, ["id", "mark"], "left").withColumn("cut", cut_out("text", F.coalesce("cuts", F.array().cast("array<struct<place:bigint,bytes:int>>"))))
     return joined.select("id", "text", "cut.kept", "cut.removed")
