@@ -1,28 +1,30 @@
 """Watch the snapshot store as a stream and keep the snapshots that differ from the one before.
 
-Files may arrive in any order. Every micro-batch is added to a history beside
-the results, and only the blocks of batch ids it touches, and the next stored block
-after each, are compared again with the batch operators. A block's
-results replace its earlier ones, so a late or replayed file leads to the same
-result as reading the whole store at once.
+Files may arrive in any order. Batch ids are taken in blocks. A micro-batch is added to the
+history of its blocks, and only those blocks are read and compared again, so
+its work does not grow with the history. A block's results replace its earlier ones. Whether a
+block's first snapshot is a change depends on the block before; a small table with the first and last
+snapshot of every block settles that when the changes are read.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ballotbox.functions.constants import LIVE_KEY
 from ballotbox.plans.store import batches_of, changed
+from ballotbox.sources import paths
 
-#: Batch ids that share this many low bits' block are compared together.
+#: Batch ids that agree but for so many low bits are in one block and compared together.
 BLOCK_BITS = 12
 
-HISTORY = "store_key string, batch_id long, value binary, written_at timestamp, arrival long, block long"
-RESULTS = "batch_id long, buckets int, store_key string, block long"
+SNAPSHOTS = "store_key string, batch_id long, value binary, written_at timestamp"
+ENDS = f"{SNAPSHOTS}, first boolean"
+RESULTS = "store_key string, batch_id long, buckets int"
 
 
 def _replace(rows: DataFrame, path: str, *parts: str) -> None:
@@ -30,27 +32,31 @@ def _replace(rows: DataFrame, path: str, *parts: str) -> None:
     rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(path)
 
 
+def block_ends(batches: DataFrame) -> DataFrame:
+    """The first and the last snapshot of each key and block; a lone one counts as first."""
+    snapshot = F.struct("batch_id", "value", "written_at")
+    ends = batches.groupBy("store_key", "block").agg(F.min_by(snapshot, "batch_id").alias("low"), F.max_by(snapshot, "batch_id").alias("high"))
+    first = ends.select("store_key", "block", "low.*", F.lit(True).alias("first"))
+    return first.union(ends.where("low.batch_id < high.batch_id").select("store_key", "block", "high.*", F.lit(False)))
+
+
 def change_writer(out_dir: str):
     """A ``foreachBatch`` function that keeps ``out_dir`` equal to the changes of all rows seen."""
-    history, results = os.path.join(out_dir, "history"), os.path.join(out_dir, "changes")
+    history, results, ends = (os.path.join(out_dir, name) for name in ("history", "changes", "ends"))
 
     def write_batch(arrived: DataFrame, number: int) -> None:
         """Add one micro-batch to the history and compare the blocks it touches."""
+        spark = arrived.sparkSession
         block = F.shiftright("batch_id", BLOCK_BITS).alias("block")
-        _replace(arrived.select("store_key", "batch_id", "value", "written_at", F.lit(number).cast("long").alias("arrival"), block), history, "arrival", "block")
-        seen = arrived.sparkSession.read.schema(HISTORY).parquet(history)
-        place = ["store_key", "block"]
-        touched = seen.where(F.col("arrival") == number).select(*place).distinct()
-        ordered = Window.partitionBy("store_key").orderBy("block")  # one row per block
-        stored = seen.select(*place).distinct().withColumn("before", F.lag("block").over(ordered))
-        due = stored.join(touched, place, "left_semi").union(
-            stored.join(touched.withColumnRenamed("block", "before"), ["store_key", "before"], "left_semi").select(*stored.columns)
-        ).distinct()
-        needed = due.select(*place).union(due.select("store_key", "before").dropna()).distinct()
-        rows = seen.join(needed, place, "left_semi").select("store_key", "batch_id", "value", "written_at")
-        kept = changed(rows).select("store_key", "batch_id", F.size("buckets").alias("buckets"))
-        compared = batches_of(rows).select("store_key", "batch_id", block).join(due, place, "left_semi")
-        _replace(compared.join(kept, ["store_key", "batch_id"], "left").select("batch_id", "buckets", *place), results, *place)
+        rows = arrived.select("store_key", "batch_id", "value", "written_at", block, F.lit(number).cast("long").alias("arrival"))
+        _replace(rows, history, "block", "arrival")
+        touched = [os.path.join(history, f"block={r.block}") for r in rows.select("block").distinct().collect()]
+        if not touched:
+            return
+        seen = spark.read.schema(SNAPSHOTS).option("basePath", history).parquet(*touched).select("store_key", "batch_id", "value", "written_at")
+        _replace(block_ends(batches_of(seen).withColumn("block", block)), ends, "block", "store_key")
+        kept = changed(seen.withColumn("store_key", F.struct("store_key", block)))
+        _replace(kept.select("store_key.*", "batch_id", F.size("buckets").alias("buckets")), results, "block", "store_key")
 
     return write_batch
 
@@ -69,5 +75,10 @@ def run_change_stream(store_stream: DataFrame, out_dir: str, checkpoint: str, ke
 
 def changes_written(spark, out_dir: str) -> DataFrame:
     """(store_key, batch_id, buckets) of each snapshot that changed its key's result, so far."""
-    results = spark.read.schema(RESULTS).parquet(os.path.join(out_dir, "changes"))
-    return results.where("buckets is not null").select("store_key", "batch_id", "buckets")
+    results, ends = os.path.join(out_dir, "changes"), os.path.join(out_dir, "ends")
+    if not paths.exists(spark, results):
+        return spark.createDataFrame([], RESULTS)
+    ends = spark.read.schema(ENDS).parquet(ends)
+    batch = ["store_key", "batch_id"]
+    same = ends.where("first").select(*batch).join(changed(ends).select(*batch), batch, "left_anti")
+    return spark.read.schema(RESULTS).parquet(results).select("store_key", "batch_id", "buckets").join(same, batch, "left_anti")
