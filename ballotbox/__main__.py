@@ -64,6 +64,9 @@ JOBS = {
     "publish_lag": audits.publish_lag,
     "intake_audit": audits.intake_audit,
     "session_ballot_counts": audits.session_ballot_counts,
+    "one_vote_per_session": audits.one_vote_per_session,
+    "live_survey": streams.live_survey,
+    "survey_count_recover": streams.survey_count_recover,
 }
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ballotbox.functions.constants import LOG_RECORD_KEY, VERDICT_ACCEPTED
 from ballotbox.operators import votes
 from ballotbox.operators.coverage import with_batches
+from ballotbox.operators.votes import decade_of
 from ballotbox.plans.ballots import JUDGED_BALLOTS_SQL, ballots_table, judged_ballots
 from ballotbox.plans.log import DECODED_RECORDS_SQL, vote_log
 from ballotbox.plans.store import live_store
@@ -75,6 +76,20 @@ def session_ballot_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def one_vote_per_session(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The survey result next to the one with a single vote per session: its accepted ballot with the lowest id.
+
+    Ballots without a session all count as votes.
+    """
+    judged = judged_ballots(ballots_table(spark, data_dir), "session_id").where(F.col("verdict") == VERDICT_ACCEPTED)
+    ballots = judged.select("ballot_id", "session_id", "language", decade_of("age").alias("age"))
+    first = ballots.where("session_id is not null").groupBy("session_id").agg(F.min(F.struct("ballot_id", "language", "age")).alias("vote"))
+    alone = F.count_if(F.col("session_id").isNull())
+    counted = ballots.groupBy("language", "age").agg(F.count(F.lit(1)).alias("ballots"), alone.alias("votes"))
+    votes = first.groupBy("vote.language", "vote.age").agg(F.lit(0).cast("long").alias("ballots"), F.count(F.lit(1)).alias("votes"))
+    return counted.union(votes).groupBy("language", "age").agg(F.sum("ballots").alias("ballots"), F.sum("votes").alias("votes"))
+
+
 # Expected results in DuckDB SQL over ``vote_log``, ``batch_offsets``,
 # ``snapshot_store`` and ``ballots``.
 _COUNTED_BY = """
@@ -118,3 +133,11 @@ FROM (
     FROM ({JUDGED_BALLOTS_SQL}) GROUP BY 1
 )
 """
+
+SESSION_VOTES_SQL = f"""
+SELECT language, age - age % 10 AS age, count(*) AS ballots, count(*) FILTER (session_id IS NULL OR nth = 1) AS votes
+FROM (
+    SELECT *, row_number() OVER (PARTITION BY session_id ORDER BY ballot_id) AS nth
+    FROM ({JUDGED_BALLOTS_SQL}) WHERE verdict = 'Thank you!'
+) GROUP BY 1, 2
+"""

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ballotbox.functions import codec
@@ -19,7 +19,8 @@ from ballotbox.functions.constants import LIVE_KEY, LOG_RECORD_KEY, VERDICT_ACCE
 from ballotbox.operators import snapshots, votes
 from ballotbox.plans import wire_sql
 from ballotbox.sources import paths, tables
-from ballotbox.sources.vote_log import append_vote_log, read_vote_log
+from ballotbox.sources.log_offsets import numbered, reserve
+from ballotbox.sources.vote_log import append_vote_log
 
 QUARANTINE_REASONS = ("missing body", "too large", "malformed")
 
@@ -137,15 +138,13 @@ def vote_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 BALLOT_PARTITION, FORM_PARTITION = 8, 9
 
 
-def log_records(accepted: DataFrame, id_col: str, time_col: str, log_partition: int) -> DataFrame:
+def log_records(accepted: DataFrame, offset: Column, time_col: str, log_partition: int) -> DataFrame:
     """Vote log records for accepted votes: key ``''`` and the canonical encoding as value.
 
-    The request id serves as the record's offset, which makes a rerun produce the
-    same records. Ids of different producers don't follow one another, so each
-    producer has a ``log_partition`` of its own.
+    Each producer writes to a ``log_partition`` of its own.
     """
     return accepted.select(
-        F.col(id_col).alias("log_offset"),
+        offset.alias("log_offset"),
         F.lit(log_partition).alias("log_partition"),
         F.lit(VOTE_TOPIC).alias("topic"),
         F.lit(LOG_RECORD_KEY).alias("record_key"),
@@ -154,15 +153,26 @@ def log_records(accepted: DataFrame, id_col: str, time_col: str, log_partition:
     )
 
 
+def append_accepted(
+    accepted: DataFrame, id_col: str, time_col: str, log_partition: int, log_dir: str, run_id: str, previous: str | None = None
+) -> None:
+    """Append one record per accepted vote to the log, numbered on from the log's end in the order of their ids.
+
+    ``accepted`` is read from a written table, so that a repeated run numbers the same rows.
+    ``previous`` names the run before this one, if the caller knows it.
+    """
+    first = reserve(accepted.sparkSession, log_dir, log_partition, run_id, accepted.count(), previous)
+    records = log_records(numbered(accepted, id_col), F.lit(first) + F.col("place"), time_col, log_partition)
+    append_vote_log(records, log_dir, run_id)
+
+
 def vote_log_append(spark: SparkSession, data_dir: str, log_dir: str | None = None) -> DataFrame:
     """Append the accepted ballots to the vote log and return the records written, by ballot."""
-    log_dir = log_dir or os.path.join(paths.run_folder(spark, "vote_log_append"), "vote_log")
-    accepted = judged_ballots(ballots_table(spark, data_dir), "received_at").where(
-        F.col("verdict") == VERDICT_ACCEPTED
-    )
-    append_vote_log(log_records(accepted, "ballot_id", "received_at", BALLOT_PARTITION), log_dir, run_id="ballots")
-    written = read_vote_log(spark, log_dir)
-    return written.select(F.col("log_offset").alias("ballot_id"), "record_key", "value")
+    run = paths.run_folder(spark, "vote_log_append")
+    judged_ballots(ballots_table(spark, data_dir), "received_at").where(F.col("verdict") == VERDICT_ACCEPTED).write.parquet(f"{run}/accepted")
+    accepted = spark.read.parquet(f"{run}/accepted")
+    append_accepted(accepted, "ballot_id", "received_at", BALLOT_PARTITION, log_dir or os.path.join(run, "vote_log"), run_id="ballots")
+    return log_records(accepted, F.col("ballot_id"), "received_at", BALLOT_PARTITION).select(F.col("log_offset").alias("ballot_id"), "record_key", "value")
 
 
 def intake(spark: SparkSession, ballots: DataFrame, out_dir: str, run_id: str) -> DataFrame:
@@ -180,7 +190,7 @@ def intake(spark: SparkSession, ballots: DataFrame, out_dir: str, run_id: str) -
     judged.write.mode("overwrite").parquet(verdicts_dir)
     verdicts = spark.read.parquet(verdicts_dir)
     accepted = verdicts.where(F.col("verdict") == VERDICT_ACCEPTED)
-    append_vote_log(log_records(accepted, "ballot_id", "received_at", BALLOT_PARTITION), os.path.join(out_dir, "vote_log"), run_id)
+    append_accepted(accepted, "ballot_id", "received_at", BALLOT_PARTITION, os.path.join(out_dir, "vote_log"), run_id)
     rejected = verdicts.where(F.col("verdict") != VERDICT_ACCEPTED)
     rejected.write.mode("overwrite").parquet(os.path.join(out_dir, "rejects", f"run={run_id}"))
     return verdicts

@@ -17,9 +17,8 @@ from ballotbox.functions.constants import DEFAULT_RADIUS_FACTOR, VERDICT_ACCEPTE
 from ballotbox.functions.text import language_code, parse_int
 from ballotbox.operators import votes
 from ballotbox.plans import wire_sql
-from ballotbox.plans.ballots import FORM_PARTITION, log_records
+from ballotbox.plans.ballots import FORM_PARTITION, append_accepted
 from ballotbox.sources import paths, tables
-from ballotbox.sources.vote_log import append_vote_log
 
 
 def answers_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +69,7 @@ def form_intake_job(spark: SparkSession, answers: DataFrame, out_dir: str, run_i
     judged.write.mode("overwrite").parquet(judged_dir)
     written = spark.read.parquet(judged_dir)
     accepted = written.where(F.col("verdict") == VERDICT_ACCEPTED)
-    append_vote_log(log_records(accepted, "answer_id", "entered_at", FORM_PARTITION), os.path.join(out_dir, "vote_log"), run_id)
+    append_accepted(accepted, "answer_id", "entered_at", FORM_PARTITION, os.path.join(out_dir, "vote_log"), run_id)
     rejected = written.where(F.col("verdict") != VERDICT_ACCEPTED)
     rejected.write.mode("overwrite").parquet(os.path.join(out_dir, "rejects", f"run={run_id}"))
     return written

@@ -6,7 +6,7 @@ Queries whose result depends on when records arrive have no entry.
 
 from __future__ import annotations
 
-from ballotbox.plans import audits, ballots, forms, log, store
+from ballotbox.plans import audits, ballots, forms, log, store, streams
 
 
 def duckdb_queries() -> dict[str, str]:
@@ -61,4 +61,7 @@ def duckdb_queries() -> dict[str, str]:
         "publish_lag": audits.PUBLISHING_LAG_SQL,
         "intake_audit": audits.ACCEPTED_AND_LOGGED_SQL,
         "session_ballot_counts": audits.SESSION_WEIGHTS_SQL,
+        "one_vote_per_session": audits.SESSION_VOTES_SQL,
+        "live_survey": ballots.ACCEPTED_COUNTS_SQL,
+        "survey_count_recover": streams.RECOVERED_COUNTS_SQL,
     }

@@ -44,3 +44,32 @@ def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, on any file system Spark can read."""
     fs, hpath = hadoop_path(spark, path)
     return bool(fs.exists(hpath))
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents where they are missing."""
+    fs, hpath = hadoop_path(spark, path)
+    fs.mkdirs(hpath)
+
+
+def read_line(spark: SparkSession, path: str) -> str | None:
+    """First line of a small text file, or None if it does not exist."""
+    fs, hpath = hadoop_path(spark, path)
+    if not fs.exists(hpath):
+        return None
+    stream = fs.open(hpath)
+    try:
+        java = spark.sparkContext._jvm.java.io
+        return java.BufferedReader(java.InputStreamReader(stream, "UTF-8")).readLine()
+    finally:
+        stream.close()
+
+
+def create_line(spark: SparkSession, path: str, line: str) -> None:
+    """Create a text file of one line; fails if it exists."""
+    fs, hpath = hadoop_path(spark, path)
+    out = fs.create(hpath, False)
+    try:
+        out.write(bytearray(line.encode("utf-8")))
+    finally:
+        out.close()

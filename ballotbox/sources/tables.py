@@ -93,6 +93,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schema).parquet(table_path(data_dir, name)).select(*schema.fieldNames())
 
 
+def read_ranges(spark: SparkSession, path: str) -> DataFrame:
+    """Log ranges counted by each batch, from a folder partitioned by batch."""
+    return spark.read.schema(BATCH_OFFSETS).parquet(path).select(*BATCH_OFFSETS.fieldNames())
+
+
 def stream_path(spark: SparkSession, path: str) -> str:
     """A path the file stream source accepts: a single file becomes a one-file glob.
 

@@ -7,7 +7,7 @@ the usual Kafka options; its records are mapped to the same columns.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from ballotbox.sources.tables import LOG_RECORD_ID, VOTE_LOG, one_per, stream_path
@@ -68,22 +68,38 @@ def log_end_offsets(log: DataFrame) -> DataFrame:
     return log.groupBy("topic", "log_partition").agg(F.max("log_offset").alias("end_offset"))
 
 
+# Up to so many log partitions, their end offsets become a filter that Parquet scans can use.
+MAX_LITERAL_PARTITIONS = 200
 # Largest number of log partitions whose end offsets are broadcast to every task.
 MAX_BROADCAST_PARTITIONS = 100_000
 
 
+def beyond(ends: list[Row]) -> Column:
+    """Filter for records after the given ends, or of log partitions that have none; only comparisons with literals."""
+    later, elsewhere = F.lit(False), F.lit(True)
+    for end in ends:
+        here = (F.col("topic") == end["topic"]) & (F.col("log_partition") == end["log_partition"])
+        later |= here & (F.col("log_offset") > end["end_offset"])
+        elsewhere &= (F.col("topic") != end["topic"]) | (F.col("log_partition") != end["log_partition"])
+    return later | elsewhere
+
+
 def after_offsets(log: DataFrame, ends: DataFrame) -> DataFrame:
     """Records of ``log`` beyond ``ends`` (``topic, log_partition, end_offset``).
 
-    ``ends`` has one row per log partition. It is broadcast once its row count
-    is checked to be small, and joined by a shuffle otherwise. Partitions
-    missing from ``ends`` are read from the start.
+    ``ends`` has one row per log partition; partitions missing from it are read
+    from the start. Few ends become a filter that reaches the scan, which then skips
+    the row groups that hold older records only. More are broadcast once
+    their number is checked, and joined by a shuffle beyond that.
     """
+    few = ends.limit(MAX_LITERAL_PARTITIONS + 1).collect()
+    if len(few) <= MAX_LITERAL_PARTITIONS:
+        return log.where(beyond(few))
     if ends.count() <= MAX_BROADCAST_PARTITIONS:
         ends = F.broadcast(ends)
     joined = log.join(ends, ["topic", "log_partition"], "left")
     keep = F.col("end_offset").isNull() | (F.col("log_offset") > F.col("end_offset"))
-    return joined.where(keep).drop("end_offset")
+    return joined.where(keep).select(*log.columns)
 
 
 def append_vote_log(

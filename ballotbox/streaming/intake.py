@@ -1,7 +1,7 @@
 """The intake job as a stream: ballots in, verdicts out, accepted votes appended to the log.
 
 Ballots are read as a stream with their declared schema; a ballot id seen in
-an earlier micro-batch is dropped by streaming deduplication, whose state lives
+an earlier micro-batch is dropped by a map of the ids seen, which lives
 in the checkpoint. Each micro-batch writes its verdicts, log records and
 rejects into partitions named by the micro-batch id, replacing them if the
 batch is replayed after a failure, so every accepted ballot reaches the log
@@ -18,22 +18,24 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ballotbox.functions.constants import VERDICT_ACCEPTED
 from ballotbox.operators import votes
-from ballotbox.plans.ballots import BALLOT_PARTITION, log_records
+from ballotbox.plans.ballots import BALLOT_PARTITION, append_accepted
 from ballotbox.sources import paths
-from ballotbox.sources.vote_log import append_vote_log
+from ballotbox.streaming.arrivals import first_arrivals
 
 BATCH_COLUMN = "intake_batch"
+#: Folder of the vote log within the job's output.
+LOG = "vote_log"
 
 
 def judged_stream(ballots: DataFrame) -> DataFrame:
     """Verdicts of a ballot stream, one per ballot id across all batches.
 
-    Every ballot id seen stays in the state, so a copy is dropped and a first
+    The state has one bit for every ballot id seen, so a copy is dropped and a first
     arrival is judged however late it comes.
     """
     judged = votes.judge_ballots(ballots.select("ballot_id", "session_id", "received_at", "body"))
     kept = judged.select("ballot_id", "session_id", "received_at", "language", "age", "verdict")
-    return kept.dropDuplicates(["ballot_id"])
+    return first_arrivals(kept, [], "ballot_id")
 
 
 def intake_writer(out_dir: str):
@@ -55,9 +57,7 @@ def intake_writer(out_dir: str):
             return  # Nothing new in this batch: every ballot was a copy.
         written = spark.read.parquet(batch_dir)
         accepted = written.where(F.col("verdict") == VERDICT_ACCEPTED)
-        append_vote_log(
-            log_records(accepted, "ballot_id", "received_at", BALLOT_PARTITION), os.path.join(out_dir, "vote_log"), f"batch-{batch_id}"
-        )
+        append_accepted(accepted, "ballot_id", "received_at", BALLOT_PARTITION, os.path.join(out_dir, LOG), f"batch-{batch_id}", f"batch-{batch_id - 1}")
         rejected = written.where(F.col("verdict") != VERDICT_ACCEPTED)
         rejected.write.mode("overwrite").parquet(os.path.join(out_dir, "rejects", f"{BATCH_COLUMN}={batch_id}"))
 

@@ -1,8 +1,7 @@
 """The live survey job: running counts of the vote log, published after every batch.
 
 The log is read as a stream with its declared schema. Copies of a record are
-dropped with streaming deduplication on the record id, values are decoded
-strictly, and a complete-mode count per (language, decade) keeps the running
+dropped by a map of the offsets seen, values are decoded strictly, and a complete-mode count per (language, decade) keeps the running
 totals in the checkpoint's state store. After each micro-batch that brought
 records, the whole result is encoded as one ``SurveyResult`` and written to the
 snapshot store under that micro-batch's id, replacing any earlier write of the
@@ -27,6 +26,7 @@ from ballotbox.operators import snapshots, votes
 from ballotbox.sources import paths, snapshot_store
 from ballotbox.sources.tables import LOG_RECORD_ID, SNAPSHOT_STORE
 from ballotbox.sources.vote_log import after_offsets, log_end_offsets, read_vote_log
+from ballotbox.streaming.arrivals import first_arrivals
 
 START_OFFSETS = "start_offsets"
 
@@ -34,12 +34,17 @@ START_OFFSETS = "start_offsets"
 def running_counts(log_stream: DataFrame) -> DataFrame:
     """Running counts per (language, decade) of a streaming vote log, one per distinct record.
 
-    Every record id ever seen stays in the state, so a copy is dropped and a
+    The state has one bit for every record ever seen, so a copy is dropped and a
     first arrival counts however late it comes.
     """
+    return votes.count_buckets(new_votes(log_stream))
+
+
+def new_votes(log_stream: DataFrame) -> DataFrame:
+    """Record id, language and decade of every distinct record of a streaming vote log."""
     decoded = votes.decode_votes(log_stream.select(*LOG_RECORD_ID, "value"), "value", "fail")
-    keyed = votes.bucket_ages(decoded.drop("value", "malformed"))
-    return votes.count_buckets(keyed.dropDuplicates(LOG_RECORD_ID))
+    keyed = votes.bucket_ages(decoded).select(*LOG_RECORD_ID, "language", "decade")
+    return first_arrivals(keyed, LOG_RECORD_ID[:-1], LOG_RECORD_ID[-1])
 
 
 def publisher(store: str, key: str = LIVE_KEY):

@@ -35,8 +35,9 @@ def test_form_intake_logs_accepted_payloads_and_rejects_the_rest(spark, data_roo
     answers = forms.form_intake(spark, data_dir, out_dir=scratch)
     logged = read_vote_log(spark, os.path.join(scratch, "vote_log"))
     accepted = answers.where(F.col("verdict") == "Thank you!")
-    pairs = logged.select(F.col("log_offset").alias("answer_id"), F.col("value").alias("payload"))
-    assert sorted(pairs.collect()) == sorted(accepted.select("answer_id", "payload").collect())
+    # Records follow one another in the order of the answers.
+    want = [(i, r.payload) for i, r in enumerate(accepted.orderBy("answer_id").collect())]
+    assert [(r.log_offset, r.value) for r in logged.orderBy("log_offset").collect()] == want
     rejects = spark.read.parquet(os.path.join(scratch, "rejects"))
     distinct = tables.read_table(spark, data_dir, "form_answers").select("answer_id").distinct().count()
     assert rejects.count() + accepted.count() == distinct

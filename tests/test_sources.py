@@ -3,7 +3,7 @@
 import datetime as dt
 import os
 
-from ballotbox.sources import snapshot_store, tables
+from ballotbox.sources import log_offsets, snapshot_store, tables
 from ballotbox.sources.vote_log import append_vote_log, log_end_offsets, read_vote_log
 
 T0 = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
@@ -100,3 +100,40 @@ def test_a_batch_published_again_after_compaction_has_one_row(spark, scratch):
     publish(b"new")
     got = sorted((r.batch_id, bytes(r.value)) for r in snapshot_store.read_store(spark, f"{scratch}/store").collect())
     assert got == [(0, b"new"), (1, b"next")]
+
+
+def test_known_end_offsets_reach_the_scan(spark, scratch):
+    _log(spark, [(0, 0), (0, 2), (1, 0)]).write.parquet(f"{scratch}/log")
+    ends = spark.createDataFrame([("votes", 0, 1)], "topic string, log_partition int, end_offset long")
+    later = read_vote_log(spark, f"{scratch}/log", start_after=ends)
+    plan = later._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThan(log_offset,1)" in plan.split("PushedFilters")[1].split("ReadSchema")[0]
+    assert "Join" not in plan
+
+
+def test_many_end_offsets_give_the_same_records(spark, scratch, monkeypatch):
+    from ballotbox.sources import vote_log
+
+    log = _log(spark, [(p, o) for p in range(4) for o in range(3)])
+    ends = log_end_offsets(log.where("log_offset < log_partition"))
+    few = sorted(map(tuple, vote_log.after_offsets(log, ends).collect()))
+    monkeypatch.setattr(vote_log, "MAX_LITERAL_PARTITIONS", 1)
+    assert sorted(map(tuple, vote_log.after_offsets(log, ends).collect())) == few
+    assert len(few) == 12 - 1 - 2 - 3
+
+
+def test_runs_reserve_offsets_once_and_after_one_another(spark, scratch):
+    log = f"{scratch}/log"
+    append_vote_log(_log(spark, [(8, 41), (0, 90)]), log, run_id="before")
+    assert log_offsets.reserve(spark, log, 8, "a", 3) == 42
+    assert log_offsets.reserve(spark, log, 8, "b", 2, previous="a") == 45
+    assert log_offsets.reserve(spark, log, 8, "a", 3) == 42
+    assert log_offsets.reserve(spark, log, 8, "a", 1) == 42
+    assert log_offsets.reserve(spark, log, 3, "a", 1) == 0
+
+
+def test_records_are_numbered_in_order_across_blocks(spark):
+    ids = [-70_000, -1, 0, 5, 65_535, 65_536, 1 << 40]
+    placed = log_offsets.numbered(spark.createDataFrame([(i,) for i in reversed(ids)], "id long"), "id")
+    assert [r.id for r in placed.orderBy("place").collect()] == ids
+    assert sorted(r.place for r in placed.collect()) == list(range(7))
