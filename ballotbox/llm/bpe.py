@@ -20,16 +20,16 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ballotbox.llm.text import bound_batches, flat, ragged, slices
 
-#: Pieces whose merges each worker remembers; longer pieces are merged each time.
-CACHED_PIECES = 250_000
+#: Pieces whose merges each worker remembers (about 25 MB); longer pieces are merged each time.
+CACHED_PIECES = 80_000
 CACHED_BYTES = 64
 #: Bytes of text that are encoded at once.
-SLICE = 1 << 20
+SLICE = 1 << 18
 
 # Symbols of the automaton. A white-space run's last code point, when a text goes on after it, stands apart.
 LETTER, NUMBER, OTHER, LAST_BLANK, LAST_SPACE, SPACE, QUOTE_1, QUOTE_2, BEGIN = range(9)
@@ -268,9 +268,9 @@ def _packed(values: np.ndarray, counts: np.ndarray) -> pa.Array:
 Batches = Iterator[pa.RecordBatch]
 
 
-def _encoder(spark: SparkSession, tokens: list[bytes]) -> Callable[[Batches], Batches]:
+def _encoder(vocabulary: Broadcast) -> Callable[[Batches], Batches]:
     """What turns batches of ``id, text`` into ``id, ids, ends``."""
-    vocabulary, key = spark.sparkContext.broadcast(tokens), uuid.uuid4().hex
+    key = uuid.uuid4().hex
 
     def encode(batches: Batches) -> Batches:
         encoder = _worker_encoder(key, vocabulary)
@@ -282,9 +282,8 @@ def _encoder(spark: SparkSession, tokens: list[bytes]) -> Callable[[Batches], Ba
     return encode
 
 
-def _decoder(spark: SparkSession, tokens: list[bytes]) -> Callable[[Batches], Batches]:
+def _decoder(vocabulary: Broadcast) -> Callable[[Batches], Batches]:
     """What turns batches of ``id, ids, ends`` into ``id, ids, decoded``."""
-    vocabulary = spark.sparkContext.broadcast(tokens)
 
     def decode(batches: Batches) -> Batches:
         joined = np.frombuffer(b"".join(vocabulary.value), np.uint8)
@@ -317,7 +316,7 @@ def encode_texts(documents: DataFrame, tokens: list[bytes], id_column: str = "do
     repeated rows are each encoded; other columns are not read.
     """
     chosen = documents.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
-    return _mapped(chosen, id_column, _encoder(documents.sparkSession, tokens), "ids binary, ends binary")
+    return _mapped(chosen, id_column, _encoder(documents.sparkSession.sparkContext.broadcast(tokens)), "ids binary, ends binary")
 
 
 def decode_ids(encoded: DataFrame, tokens: list[bytes], id_column: str = "doc_id") -> DataFrame:
@@ -326,12 +325,12 @@ def decode_ids(encoded: DataFrame, tokens: list[bytes], id_column: str = "doc_id
     Returns the id column, ``ids`` and ``decoded`` (binary; empty without tokens).
     """
     chosen = encoded.select(F.col(id_column).alias("id"), "ids", "ends")
-    return _mapped(chosen, id_column, _decoder(encoded.sparkSession, tokens), "ids binary, decoded binary")
+    return _mapped(chosen, id_column, _decoder(encoded.sparkSession.sparkContext.broadcast(tokens)), "ids binary, decoded binary")
 
 
 def encode_and_decode(documents: DataFrame, tokens: list[bytes], id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """The same as :func:`decode_ids` of :func:`encode_texts`, but one Python worker does both for its texts."""
-    spark = documents.sparkSession
-    encode, decode = _encoder(spark, tokens), _decoder(spark, tokens)
+    vocabulary = documents.sparkSession.sparkContext.broadcast(tokens)
+    encode, decode = _encoder(vocabulary), _decoder(vocabulary)
     chosen = documents.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
     return _mapped(chosen, id_column, lambda batches: decode(encode(batches)), "ids binary, decoded binary")

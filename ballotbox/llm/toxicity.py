@@ -24,6 +24,8 @@ MODEL_TERMS = 1_024
 CLEAR_GAP = 5
 #: So many of the best terms enter even if a small sample shows no clear difference.
 LEAST_TERMS = 32
+#: Terms that most documents of the sample have; they enter whatever they tell alone, since pairs may count.
+COMMON_TERMS = 2_048
 FACTORS = 8
 EPOCHS, STEP, DECAY, SEED = 40, 0.02, 1e-4, 5
 
@@ -54,13 +56,15 @@ def _chance(x: np.ndarray) -> np.ndarray:
 
 
 def choose_terms(documents: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
-    """Buckets whose share of documents differs most between the labels, in standard deviations."""
+    """Buckets whose share of documents differs most between the labels, in standard deviations, and the most common ones."""
     seen = [np.bincount(np.concatenate([np.unique(d) for d, y in zip(documents, labels) if y == value] or [np.zeros(0, np.int64)]), minlength=BUCKETS) for value in (0, 1)]
     sizes = np.maximum(np.bincount(labels, minlength=2), 1)
     spread = np.sqrt((seen[0] + seen[1] + 1) * (1 / sizes[0] + 1 / sizes[1]) / sizes.sum())
     gap = np.abs(seen[1] / sizes[1] - seen[0] / sizes[0]) / spread
     best = np.argsort(-gap, kind="stable")[:MODEL_TERMS]
-    return best[(gap[best] > CLEAR_GAP) | (np.arange(len(best)) < LEAST_TERMS)]
+    telling = best[(gap[best] > CLEAR_GAP) | (np.arange(len(best)) < LEAST_TERMS)]
+    common = np.argsort(-(seen[0] + seen[1]), kind="stable")[:COMMON_TERMS]
+    return np.union1d(telling, common[(seen[0] + seen[1])[common] > 1])
 
 
 def fit(documents: list[np.ndarray], labels: np.ndarray) -> Machine:
