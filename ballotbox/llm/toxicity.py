@@ -25,9 +25,11 @@ CLEAR_GAP = 5
 #: So many of the best terms enter even if a small sample shows no clear difference.
 LEAST_TERMS = 32
 #: Terms that most documents of the sample have; they enter whatever they tell alone, since pairs may count.
-COMMON_TERMS = 2_048
+COMMON_TERMS = 1_024
 FACTORS = 8
-EPOCHS, STEP, DECAY, SEED = 40, 0.02, 1e-4, 5
+#: Batches of documents that the model is fitted on; many more would learn the sample by heart.
+BATCHES, BATCH_ROWS = 240, 256
+STEP, DECAY, SEED = 0.02, 1e-4, 5
 
 
 @dataclass
@@ -82,8 +84,9 @@ def fit(documents: list[np.ndarray], labels: np.ndarray) -> Machine:
         rows = place[document]
         present[i, rows[rows >= 0]] = True
     means, squares, steps = [np.zeros_like(v) for v in values], [np.zeros_like(v) for v in values], 0
-    for _ in range(EPOCHS):
-        for batch in np.array_split(random.permutation(len(labels)), max(1, len(labels) // 256)):
+    parts = max(1, len(labels) // BATCH_ROWS)
+    for _ in range(-(-BATCHES // parts)):
+        for batch in np.array_split(random.permutation(len(labels)), parts):
             x = present[batch].astype(np.float32)
             bias, weights, factors = values
             sums = x @ factors
