@@ -45,12 +45,12 @@ def lowest(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[: len(values) - (width - done)], values[width - done :])
 
 
-def string_runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """First start, number of strings and q-gram hash of every run of neighbouring strings with one q-gram."""
+def string_runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """First start, number of strings, and the q-gram's start and hash for every run of neighbouring strings that name one q-gram."""
     split = np.zeros(len(data), bool)  # starts whose string would leave its text
     tail = np.minimum(np.diff(offsets), LENGTH - 1)
     split[ragged(offsets[1:] - tail, tail)] = True
-    found = [(np.zeros(0, np.int64),) * 2 + (np.zeros(0, np.uint64),)]
+    found = [(np.zeros(0, np.int64),) * 3 + (np.zeros(0, np.uint64),)]
     for low in range(0, len(data) - LENGTH + 1, CHUNK):
         part = data[low : low + CHUNK + LENGTH - 1]
         at = np.arange(len(part) - GRAM + 1)
@@ -61,7 +61,7 @@ def string_runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
         first = np.flatnonzero(np.diff(chosen, prepend=-1))
         count = np.diff(first, append=len(chosen))
         first, count = first[chosen[first] >= 0], count[chosen[first] >= 0]
-        found.append((first + low, count, grams[chosen[first]]))
+        found.append((first + low, count, chosen[first] + low, grams[chosen[first]]))
     return tuple(map(np.concatenate, zip(*found)))
 
 
@@ -73,7 +73,7 @@ def count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each q-gram cell of a batch once, with the number of texts that have it."""
     for batch in batches:
         data, offsets = _texts(batch)
-        first, _, grams = string_runs(data, offsets)
+        first, _, _, grams = string_runs(data, offsets)
         both = np.unique(cells(grams) << 31 | np.searchsorted(offsets, first, "right"))
         cell, texts = np.unique(both >> 31, return_counts=True)
         yield pa.RecordBatch.from_arrays([pa.array(cell), pa.array(texts.astype(np.int32))], ["cell", "texts"])
@@ -86,10 +86,10 @@ def shared_runs(batch: pa.RecordBatch, shared: np.ndarray, common: np.ndarray) -
     content only those of the smallest id are compared; the others are known to be repeated.
     """
     data, offsets = _texts(batch)
-    first, count, grams = string_runs(data, offsets)
+    first, count, at, grams = string_runs(data, offsets)
     cell = cells(grams)
     kept = in_map(shared, cell)
-    first, count, grams, often = first[kept], count[kept], grams[kept], in_map(common, cell[kept])
+    first, count, at, grams, often = first[kept], count[kept], at[kept], grams[kept], in_map(common, cell[kept])
     single = ragged(first[often], count[often])
     first, count = np.concatenate([first[~often], single]), np.concatenate([count[~often], np.ones(len(single), np.int64)])
     size = count + LENGTH - 1
@@ -104,8 +104,12 @@ def shared_runs(batch: pa.RecordBatch, shared: np.ndarray, common: np.ndarray) -
     least[order] = ids[order][begins][np.cumsum(begins) - 1]
     known = ids > least
     place = batch.column("mark").to_numpy()[text].astype(np.int64) << 32 | first - offsets[text]
-    sent = gather(data, first, np.where(known | alone, 0, size))
-    columns = {"id": ids, "place": place, "strings": count.astype(np.int32), "bucket": bucket, "known": known, "content": sent}
+    # What is around the q-gram; the bucket stands for the q-gram itself.
+    before = np.append(at[~often], np.zeros(len(single), np.int64)) - first
+    before[known | alone] = 0
+    sizes = np.stack([before, np.where(known | alone, 0, size - before - GRAM)], axis=1)
+    sent = gather(data, np.stack([first, first + before + GRAM], axis=1).ravel(), sizes.ravel(), 2)
+    columns = {"id": ids, "place": place, "strings": count.astype(np.int32), "bucket": bucket, "known": known, "before": before.astype(np.int8), "content": sent}
     return pa.RecordBatch.from_arrays([pa.array(c) for c in columns.values()], list(columns))
 
 
@@ -157,17 +161,29 @@ def earlier_strings(data: np.ndarray, first: np.ndarray, count: np.ndarray, ids:
     return run[later], start[later] - first[run[later]]
 
 
+def restored(data: np.ndarray, sizes: np.ndarray, before: np.ndarray, bucket: np.ndarray) -> np.ndarray:
+    """The runs' bytes joined, with the bucket's number in the place of each q-gram."""
+    starts = np.cumsum(sizes + GRAM) - (sizes + GRAM)
+    grams = ragged(starts + before, np.full(len(sizes), GRAM))
+    out, rest = np.empty(len(data) + len(grams), np.uint8), np.ones(len(data) + len(grams), bool)
+    rest[grams] = False
+    out[grams], out[rest] = np.tile(bucket.view(np.uint8).reshape(-1, 8), GRAM // 8).ravel(), data
+    return out
+
+
 def repeated_parts(group: pa.Table) -> pa.Table:
     """The bytes of each run of strings that documents with smaller ids have too."""
     runs = pa.concat_tables(pa.ipc.open_stream(value.as_buffer()).read_all() for value in group["runs"])
-    ids, place, count, bucket, known = (runs[c].to_numpy() for c in ("id", "place", "strings", "bucket", "known"))
+    ids, place, count, bucket, known, before = (runs[c].to_numpy() for c in ("id", "place", "strings", "bucket", "known", "before"))
     data, offsets = flat(runs["content"].combine_chunks())
-    content = _numbered(bucket, span_hashes(data, offsets[:-1], offsets[1:]))
+    content = _numbered(bucket, before, span_hashes(data, offsets[:-1], offsets[1:]))
     whole = known | (ids > _least(np.where(known, content.max(initial=-1) + 1, content), ids))
     rest = np.flatnonzero(~whole)
     of = _numbered(bucket[rest])
     mixed = rest[_least(of, content[rest]) < -_least(of, -content[rest])]
-    run, at = earlier_strings(data, offsets[:-1][mixed], count[mixed], ids[mixed]) if len(mixed) else (np.zeros(0, np.int64),) * 2
+    sizes = np.diff(offsets)[mixed]
+    data = restored(data[ragged(offsets[mixed], sizes)], sizes, before[mixed].astype(np.int64), bucket[mixed])
+    run, at = earlier_strings(data, np.cumsum(sizes + GRAM) - sizes - GRAM, count[mixed], ids[mixed]) if len(mixed) else (np.zeros(0, np.int64),) * 2
     # A run is shorter than its strings, so what they cover has no gap.
     begin, end = np.flatnonzero(np.diff(run, prepend=-1)), np.flatnonzero(np.diff(run, append=-1))
     part, low, high = mixed[run[begin]], at[begin], at[end]

@@ -99,10 +99,10 @@ def ragged(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.repeat(starts - (ends - counts), counts) + np.arange(ends[-1] if len(ends) else 0)
 
 
-def gather(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> pa.Array:
-    """Slices of ``data``, which may overlap, as binary values."""
-    ends = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
-    return pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(ends), pa.py_buffer(data[ragged(starts, sizes)])])
+def gather(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray, joined: int = 1) -> pa.Array:
+    """Slices of ``data``, which may overlap, as binary values of ``joined`` slices each."""
+    ends = np.concatenate([[0], np.cumsum(sizes)[joined - 1 :: joined]]).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(ends) - 1, [None, pa.py_buffer(ends), pa.py_buffer(data[ragged(starts, sizes)])])
 
 
 def ngrams(hashes: np.ndarray, first: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:

@@ -84,7 +84,7 @@ def test_repeated_strings_of_odd_tables(spark):
 def test_long_texts_are_searched_in_parts(monkeypatch):
     data = np.random.default_rng(7).integers(97, 99, 4000).astype(np.uint8)
     offsets = np.array([0, 1500, 1500, 1520, 4000])
-    strings = lambda: {(int(f) + i) for f, n, _ in zip(*substrings.string_runs(data, offsets)) for i in range(n)}
+    strings = lambda: {(int(f) + i) for f, n, *_ in zip(*substrings.string_runs(data, offsets)) for i in range(n)}
     want = set(range(1451)) | set(range(1520, 3951))
     assert strings() == want
     monkeypatch.setattr(substrings, "CHUNK", 333)
