@@ -1,10 +1,7 @@
 """The stages from raw documents to token ids, one after the other, on small rows made up here."""
 
-import os
-
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 import corpus_pipeline as pipeline
 
