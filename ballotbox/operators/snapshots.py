@@ -110,8 +110,13 @@ def rank_buckets(df: DataFrame, buckets: str = "buckets") -> DataFrame:
 
     Ranking happens inside each row's array, so it needs no window or shuffle.
     """
+    return place_buckets(df.withColumn(buckets, ranked(F.col(buckets))), buckets)
+
+
+def place_buckets(df: DataFrame, buckets: str = "buckets") -> DataFrame:
+    """One row per bucket of each array that is in chart order already, with its 0-based ``position`` and ``n``."""
     others = [c for c in df.columns if c != buckets]
-    out = df.select(*others, F.size(buckets).alias("n"), F.posexplode(ranked(F.col(buckets))).alias("position", "b"))
+    out = df.select(*others, F.size(buckets).alias("n"), F.posexplode(buckets).alias("position", "b"))
     return out.select(
         *others,
         F.col("position").cast("int").alias("position"),

@@ -87,12 +87,12 @@ def stats_chart(spark: SparkSession, data_dir: str, factor: int = DEFAULT_RADIUS
 def viewer_charts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live result's chart points for every viewer, scaled by that viewer's typed factor.
 
-    The live buckets are one value, attached to each viewer as a scalar
-    subquery, so no join is planned; each viewer's row then expands to its points.
+    The live buckets are ranked once and are one value, attached to each viewer as a
+    scalar subquery, so no join is planned; each viewer's row then expands to its points.
     """
-    buckets = live_buckets(store_table(spark, data_dir)).scalar()
+    buckets = live_buckets(store_table(spark, data_dir)).select(snapshots.ranked(F.col("buckets"))).scalar()
     viewers = viewer_factors_of(tables.read_table(spark, data_dir, "viewer_settings"))
-    pts = ranked_points(viewers.withColumn("buckets", buckets), F.col("factor"))
+    pts = snapshots.chart_points(snapshots.place_buckets(viewers.withColumn("buckets", buckets)), F.col("factor"))
     return pts.select("viewer_id", "position", "x", "y", "r")
 
 

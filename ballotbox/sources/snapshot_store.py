@@ -23,7 +23,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ballotbox.sources.paths import hadoop_path, exists
+from ballotbox.sources.paths import exists, hadoop_path, run_folder
 from ballotbox.sources.tables import SNAPSHOT_STORE
 
 POINTER = "_current"
@@ -77,9 +77,12 @@ def publish(spark: SparkSession, rows: DataFrame, store: str) -> None:
 def merge(spark: SparkSession, rows: DataFrame, store: str) -> None:
     """Publish many batches at once: rows replace the stored rows of their (store_key, batch_id).
 
-    The store is rewritten as a new version in one commit.
+    The store is rewritten as a new version in one commit. The new rows are written
+    first, since they are used twice and may be dear to compute.
     """
-    new = rows.select(*SNAPSHOT_STORE.fieldNames())
+    staged = run_folder(spark, "snapshot_merge")
+    rows.select(*SNAPSHOT_STORE.fieldNames()).write.parquet(staged)
+    new = spark.read.schema(SNAPSHOT_STORE).parquet(staged)
     kept = read_store(spark, store).join(new.select("store_key", "batch_id").distinct(),
                                          ["store_key", "batch_id"], "left_anti")
     replace_all(spark, kept.unionByName(new), store)
