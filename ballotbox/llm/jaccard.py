@@ -19,13 +19,13 @@ from operator import add
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 from pyspark.sql.types import BooleanType
 
 from ballotbox.llm.components import components
-from ballotbox.llm.tables import saved, small
+from ballotbox.llm.tables import saved, small, unused
 from ballotbox.llm.text import LOWER, bound_batches, ngrams, slices, span_hashes, words
 
 WORDS = 5
@@ -203,16 +203,12 @@ def links_between(index: DataFrame, groups: DataFrame, sets: DataFrame, maps: Da
     return _possible(pairs.groupBy("a", "b").agg(F.count(F.lit(1)).alias("times")), sets)
 
 
-def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """``id``, ``n_shingles`` and ``component_id`` for every row of ``documents``.
+def grouped_texts(texts: DataFrame) -> DataFrame:
+    """``node``, ``size`` of its set and ``component`` (the smallest node reachable by links) for each text.
 
-    Texts are linked when their sets of 5-word shingles (A-Z in lower case) have
-    a Jaccard similarity of 0.75 or more; ``component_id`` is the smallest id reachable by
-    links. Null and empty texts have no shingles and no links. Ids are whole numbers;
-    rows that repeat an id are each returned. Other columns are not read.
+    ``texts`` has ``id``, a whole number that no two rows share, and ``text``.
     """
-    bound_batches(documents.sparkSession)
-    texts = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
+    bound_batches(texts.sparkSession)
     prefixes = saved(text_prefixes(texts), "jaccard")
     nodes = saved(prefixes.filter("size > 0").groupBy("signature").agg(F.min("id").alias("node")), "jaccard")
     copies = saved(prefixes.select("id", "signature").join(nodes, "signature").filter("id <> node").select("id"), "jaccard")
@@ -227,5 +223,70 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
     return (
         prefixes.select("id", "size", F.when(F.col("size") > 0, F.col("signature")).alias("signature"))
         .join(placed, "signature", "left")
-        .select(F.col("id").alias(id_column), F.col("size").alias("n_shingles"), F.coalesce("component", "id").alias("component_id"))
+        .select(F.col("id").alias("node"), "size", F.coalesce("component", "id").alias("component"))
     )
+
+
+def repeated_ids(ids: DataFrame) -> DataFrame:
+    """Each ``id`` that several rows have, and null if any row has it."""
+    return saved(ids.groupBy("id").agg(F.count(F.lit(1)).alias("rows")).filter("rows > 1 OR id IS NULL").select("id"), "jaccard")
+
+
+def _text_key(id_column: Column, text_column: Column) -> Column:
+    """A number for a text whose id other rows have too."""
+    return F.xxhash64(id_column, text_column)
+
+
+def group_members(documents: DataFrame, id_column: str, text_column: str, again: DataFrame) -> DataFrame:
+    """``id``, ``node``, ``size`` and ``component_id`` of each distinct id and text.
+
+    ``again`` has the :func:`repeated_ids`; their texts are told apart by a hash (``repeated`` is true), all others by
+    their id. ``is_first`` marks the text with the smallest id of each group.
+    """
+    rows = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
+    again = small(again.select(F.col("id").alias("again")))
+    same = F.col("id").eqNullSafe(F.col("again"))
+    keyed = rows.join(again, same, "left_semi").withColumn("node", _text_key(F.col("id"), F.col("text")))
+    keyed = saved(keyed.groupBy("node").agg(F.first("id").alias("known"), F.first("text").alias("text")), "jaccard")
+    texts = rows.join(again, same, "left_anti").union(keyed.select("node", "text"))
+    names = small(keyed.select("node", "known", F.lit(True).alias("repeated")))
+    grouped = grouped_texts(texts).join(names, "node", "left")
+    members = saved(grouped.select(F.when(F.col("repeated"), F.col("known")).otherwise(F.col("node")).alias("id"), "node", "size", "component", F.coalesce("repeated", F.lit(False)).alias("repeated")), "jaccard")
+    least = members.groupBy("component").agg(F.min("id").alias("component_id"), F.min(F.struct(F.col("id").isNull(), "id", "node")).alias("first"))
+    return members.join(least, "component").select("id", "node", "size", "component_id", "repeated", (F.col("first.node") == F.col("node")).alias("is_first"))
+
+
+def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """``id``, ``n_shingles`` and ``component_id`` for every row of ``documents``.
+
+    Texts are linked when their sets of 5-word shingles (A-Z in lower case) have
+    a Jaccard similarity of 0.75 or more; ``component_id`` is the smallest id reachable by
+    links. Null and empty texts have no shingles and no links. Ids are whole numbers;
+    rows that repeat an id are each returned, and different texts under one id are
+    grouped each on its own. Other columns are not read.
+    """
+    rows = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
+    again = repeated_ids(rows.select("id"))
+    members = saved(group_members(documents, id_column, text_column, again), "jaccard")
+    several = rows.join(small(again.select(F.col("id").alias("again"))), F.col("id").eqNullSafe(F.col("again")), "left_semi")
+    several = several.select(_text_key(F.col("id"), F.col("text")).alias("node")).join(small(members.filter("repeated")), "node")
+    found = members.filter("NOT repeated").unionByName(several)
+    return found.select(F.col("id").alias(id_column), F.col("size").alias("n_shingles"), "component_id")
+
+
+def without_near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """``documents`` with one row of each group of near duplicates: that with the smallest id.
+
+    Rows that share id and text count as one, whatever their other columns hold. Different
+    texts under one id stay unless another text stands for them. Texts without words stay.
+    """
+    again = repeated_ids(documents.select(F.col(id_column).cast("long").alias("id")))
+    gone = saved(group_members(documents, id_column, text_column, again).filter(~F.col("is_first")).select("node"), "jaccard")
+    repeated, node, other = unused(documents, "repeated_id", "text_node", "gone_node")
+    again = small(again.select(F.col("id").alias(repeated)))
+    number = F.col(id_column).cast("long")
+    same = number.eqNullSafe(F.col(repeated))
+    single = documents.join(again, same, "left_anti").withColumn(node, number)
+    several = documents.join(again, same, "left_semi").withColumn(node, _text_key(number, F.col(text_column))).dropDuplicates([node])
+    gone = small(gone).toDF(other)
+    return single.union(several).join(gone, F.col(node) == F.col(other), "left_anti").select(*documents.columns)

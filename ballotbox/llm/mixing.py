@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from ballotbox.llm.tables import saved, small
+from ballotbox.llm.tables import saved, small, unused
 
 #: Documents whose fractions one task row rounds at once.
 GROUP = 64
@@ -105,9 +105,10 @@ def round_shares(units: DataFrame) -> DataFrame:
 def plan_mix(documents: DataFrame, weigh: Callable[[DataFrame], DataFrame] = cycled_weights, most: int = 3, id_column: str = "doc_id", source_column: str = "source", text_column: str = "text") -> DataFrame:
     """How many copies of each document the mix takes.
 
-    ``weigh`` adds ``weight`` to a table of sources. Returns one row per distinct id, source and
-    size: ``id``, ``source``, ``size`` (words), ``rows`` (how many rows share all
-    three; they share one decision), ``source_size``, ``target`` and ``copies`` (0 to ``most``). Texts
+    ``weigh`` adds ``weight`` to a table of sources. Returns ``id``, ``source``, ``size`` (words), ``rows`` (how many
+    rows share these and the decision), ``source_size``, ``target``, ``copies`` (0 to ``most``) and ``alike`` (how many
+    rows share id, source and size). Where ``rows`` is less than ``alike``, some of the rows that are
+    alike are taken once more than the others, and each part has a row here. Texts
     that are null or without words have size 0 and no copies. The same table gives the same mix.
     """
     sized = saved(documents.select(F.col(id_column).alias("id"), F.col(source_column).alias("source"), word_count(F.col(text_column)).alias("size")), "mixing")
@@ -116,15 +117,38 @@ def plan_mix(documents: DataFrame, weigh: Callable[[DataFrame], DataFrame] = cyc
     known = sources.select(F.col("source").alias("of"), "source_size", "target", "documents")
     wanted = counted.join(small(known), F.expr("source <=> of"), "left").drop("of")
     wanted = wanted.withColumn("ratio", F.when(F.col("size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)).withColumn("whole", F.floor("ratio"))
-    words = (F.col("size") * F.col("rows")).cast("double")
-    unit = F.struct(words.alias("words"), F.xxhash64("id", "size", "source").alias("key"), (words * (F.col("ratio") - F.col("whole"))).alias("share"), "id", "size", "rows", "source_size", "target", "whole")
+    # Rows that are alike round among themselves to whole rows and at most one fraction.
+    more = F.col("rows") * (F.col("ratio") - F.col("whole"))
+    wanted = wanted.withColumn("more", F.floor(more)).withColumn("part", more - F.floor(more))
+    words = F.col("size").cast("double")
+    unit = F.struct(words.alias("words"), F.xxhash64("id", "size", "source").alias("key"), (words * F.col("part")).alias("share"), "id", "size", "rows", "source_size", "target", "whole", "more")
     wanted = wanted.select("source", "documents", unit.alias("unit"))
     rounded = round_shares(wanted.filter("unit.share > 0")).union(wanted.filter("unit.share <= 0").select("source", "unit"))
-    return rounded.select("unit.id", "source", "unit.size", "unit.rows", "unit.source_size", "unit.target", (F.col("unit.whole") + (F.col("unit.share") > 0).cast("long")).alias("copies"))
+    decided = rounded.select("source", "unit.*").withColumn("more", F.col("more") + (F.col("share") > 0).cast("long"))
+    parts = F.array(
+        F.struct(F.col("more").alias("rows"), (F.col("whole") + 1).alias("copies")),
+        F.struct((F.col("rows") - F.col("more")).alias("rows"), F.col("whole").alias("copies")),
+    )
+    parts = F.filter(parts, lambda part: part["rows"] > 0)
+    decided = decided.select("id", "source", "size", F.col("rows").alias("alike"), "source_size", "target", F.explode(parts).alias("part"))
+    return decided.select("id", "source", "size", "part.rows", "source_size", "target", "part.copies", "alike")
 
 
 def take_mix(documents: DataFrame, plan: DataFrame, id_column: str = "doc_id", source_column: str = "source", text_column: str = "text") -> DataFrame:
-    """The rows of ``documents``, each as often as ``plan`` (from :func:`plan_mix`) takes it."""
-    taken = plan.filter("copies > 0").select(F.col("id").alias("_id"), F.col("source").alias("_source"), F.col("size").alias("_size"), F.col("copies").alias("_copies"))
-    same = (F.col(id_column).eqNullSafe(F.col("_id"))) & F.col(source_column).eqNullSafe(F.col("_source")) & (word_count(F.col(text_column)) == F.col("_size"))
-    return documents.join(taken, same).withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), "_copies"))).select(*documents.columns)
+    """The rows of ``documents``, each as often as ``plan`` (from :func:`plan_mix`) takes it.
+
+    Only rows that are alike but not taken alike are numbered, to tell which are taken once more.
+    """
+    names = unused(documents, "mix_id", "mix_source", "mix_size", "mix_copies", "mix_more", "mix_number")
+    of, source, size, copies, more, number = names
+
+    same = F.col(id_column).eqNullSafe(F.col(of)) & F.col(source_column).eqNullSafe(F.col(source)) & (word_count(F.col(text_column)) == F.col(size))
+    plan = saved(plan, "mixing")
+    alike = documents.join(plan.filter("copies > 0 AND rows = alike").select("id", "source", "size", "copies", "rows").toDF(*names[:5]), same)
+    # Of the two parts, the one with more copies tells all.
+    top = plan.filter("rows < alike").groupBy("id", "source", "size").agg(F.max(F.struct("copies", "rows")).alias("top"))
+    top = small(saved(top.select("id", "source", "size", "top.*").toDF(*names[:5]), "mixing"))
+    numbered = documents.join(top, same).withColumn(number, F.row_number().over(Window.partitionBy(of, source, size).orderBy(F.xxhash64(text_column))))
+    numbered = numbered.withColumn(copies, F.col(copies) - (F.col(number) > F.col(more)).cast("long")).filter(F.col(copies) > 0)
+    both = alike.unionByName(numbered.drop(number))
+    return both.withColumn(number, F.explode(F.sequence(F.lit(1).cast("long"), copies))).select(*documents.columns)

@@ -8,7 +8,7 @@ compared with all sample documents, in blocks, by cosine.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,11 +18,14 @@ from ballotbox.llm.terms import labelled_sample, text_scorer
 from ballotbox.llm.text import span_hashes, words
 
 #: At most so many labelled documents of each label are learnt from.
-SAMPLE_ROWS = 1_500
-BUCKETS = 1 << 11
+SAMPLE_ROWS = 2_000
+BUCKETS = 1 << 12
 DIRECTIONS = 48
 NEIGHBOURS = 15
-_BLOCK = 512
+#: Directions kept besides while the strongest are sought, and how often the sample is passed over for them.
+SPARE, PASSES = 16, 12
+SEED = 13
+_BLOCK = 256
 
 #: Every byte's shape: capital, small letter (or part of another script), digit, space; other marks stand for themselves.
 SHAPE = np.arange(256, dtype=np.uint8)
@@ -81,14 +84,34 @@ def _unit(rows: np.ndarray) -> np.ndarray:
     return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-9)
 
 
-def fit(documents: list[np.ndarray], labels: np.ndarray) -> Neighbours:
-    """Latent directions of the sample's weighted term counts. Without a sample every score is 0.5."""
-    counts = np.stack([np.bincount(d, minlength=BUCKETS) for d in documents]).astype(np.float32) if documents else np.zeros((0, BUCKETS), np.float32)
-    weights = np.log((len(counts) + 1) / ((counts > 0).sum(axis=0) + 1)).astype(np.float32) + 0.1
-    weighted = _dampen(counts) * weights
-    _, vectors = np.linalg.eigh((weighted.T @ weighted).astype(np.float32))
-    model = Neighbours(weights, np.ascontiguousarray(vectors[:, -DIRECTIONS:]), np.zeros((0, DIRECTIONS)), labels, np.ones(2))
-    model.vectors = model.project(counts)
+def _count_blocks(documents: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[np.ndarray]:
+    """Counts of every bucket for a few documents at a time."""
+    for start in range(0, len(documents), _BLOCK):
+        part = documents[start : start + _BLOCK]
+        counts = np.zeros((len(part), BUCKETS), np.float32)
+        for row, (terms, times) in zip(counts, part):
+            row[terms] = times
+        yield counts
+
+
+def fit(documents: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray) -> Neighbours:
+    """Latent directions of the sample's weighted term counts. Without a sample every score is 0.5.
+
+    The strongest directions are found by passing over the sample a few times (subspace iteration), so
+    neither all counts nor a matrix of all pairs of terms is ever held.
+    """
+    seen = np.bincount(np.concatenate([np.zeros(0, np.int32), *(terms for terms, _ in documents)]), minlength=BUCKETS)
+    weights = np.log((len(documents) + 1) / (seen + 1)).astype(np.float32) + np.float32(0.1)
+    start = np.random.default_rng(SEED).standard_normal((BUCKETS, DIRECTIONS + SPARE)).astype(np.float32)
+    directions = np.linalg.qr(start)[0]
+    for _ in range(PASSES if documents else 0):
+        passed = np.zeros_like(directions)
+        for counts in _count_blocks(documents):
+            weighted = _dampen(counts) * weights
+            passed += weighted.T @ (weighted @ directions)
+        directions = np.linalg.svd(passed, full_matrices=False)[0]
+    model = Neighbours(weights, np.ascontiguousarray(directions[:, :DIRECTIONS]), np.zeros((0, DIRECTIONS)), labels, np.ones(2))
+    model.vectors = np.concatenate([model.vectors, *(model.project(counts) for counts in _count_blocks(documents))]).astype(np.float32)
     return model
 
 

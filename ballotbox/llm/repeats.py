@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 from pyspark.sql.types import StringType
 
-from ballotbox.llm.tables import saved
+from ballotbox.llm.tables import saved, unused
 from ballotbox.llm.text import bound_batches, flat, slices, span_hashes, words
 
 #: Sentences in a run, and the words it has at least; shorter runs go on until they do.
@@ -100,5 +100,6 @@ def without_repeats(documents: DataFrame, id_column: str = "doc_id", text_column
     firsts = found.groupBy("run").agg(F.min(F.struct("id", "start")).alias("first"), F.count(F.lit(1)).alias("times")).filter("times > 1").drop("times")
     # Written first, so that Spark can split a run that very many texts have when it joins.
     later = found.join(saved(firsts, "repeats"), "run").filter(F.struct("id", "start") != F.col("first"))
-    listed = later.groupBy(F.col("id").alias("_id")).agg(F.collect_set(F.struct("start", "run")).alias("_repeated"))
-    return documents.join(listed, F.col(id_column) == F.col("_id"), "left").withColumn(text_column, cut(F.col(text_column), F.col("_repeated"))).select(*documents.columns)
+    key, repeated = unused(documents, "repeat_id", "repeated")
+    listed = later.groupBy(F.col("id").alias(key)).agg(F.collect_set(F.struct("start", "run")).alias(repeated))
+    return documents.join(listed, F.col(id_column) == F.col(key), "left").withColumn(text_column, cut(F.col(text_column), F.col(repeated))).select(*documents.columns)

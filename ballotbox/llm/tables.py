@@ -21,3 +21,14 @@ def saved(df: DataFrame, job: str) -> DataFrame:
 def small(written: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
     """Mark a written table for broadcast if it has at most ``rows`` rows; else leave the join to Spark."""
     return F.broadcast(written) if written.count() <= rows else written
+
+
+def unused(df: DataFrame, *names: str) -> list[str]:
+    """The ``names``, each with underscores before it until no column of ``df`` is called so."""
+    taken = {c.lower() for c in df.columns}
+    free = []
+    for name in names:
+        while name.lower() in taken:
+            name = f"_{name}"
+        free.append(name)
+    return free

@@ -34,12 +34,12 @@ def word_terms(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     return np.concatenate([text, text]), np.concatenate([span_hashes(lower, starts, ends), stems])
 
 
-def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, learn: Column, rows: int, text_terms: Terms, buckets: int) -> tuple[list[np.ndarray], np.ndarray]:
-    """Terms (bucket numbers, repeats kept) and labels of at most ``rows`` documents of either label.
+def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, learn: Column, rows: int, text_terms: Terms, buckets: int) -> tuple[list[tuple[np.ndarray, np.ndarray]], np.ndarray]:
+    """Terms (distinct bucket numbers and how often each occurs) and labels of at most ``rows`` documents of either label.
 
     Rows of ``labels`` for which ``learn`` holds are taken in the order of a hash of their id, up
     to ``rows`` of label 0 and as many of label 1; only their texts reach Python, and
-    only their term numbers reach the driver.
+    only their distinct terms reach the driver, however long they are.
     """
     bound_batches(documents.sparkSession)
     known = labels.filter(learn).select(F.col("doc_id").alias("id"), F.col(label).cast("int").alias("label")).dropna()
@@ -53,10 +53,11 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, learn:
                 order = np.argsort(text, kind="stable")
                 ends = np.searchsorted(text[order], np.arange(len(offsets)))
                 numbers = (terms % np.uint64(buckets)).astype(np.int32)[order]
-                yield pa.RecordBatch.from_arrays([pa.array([numbers[a:b].tobytes() for a, b in zip(ends, ends[1:])], pa.binary()), *(batch.column(i)[part] for i in (1, 2))], ["terms", "id", "label"])
+                counted = [np.concatenate(np.unique(numbers[a:b], return_counts=True)).astype(np.int32).tobytes() for a, b in zip(ends, ends[1:])]
+                yield pa.RecordBatch.from_arrays([pa.array(counted, pa.binary()), *(batch.column(i)[part] for i in (1, 2))], ["terms", "id", "label"])
 
     found = texts.select("text", F.col("id").cast("long"), "label").mapInArrow(collect, "terms binary, id long, label int").toArrow().sort_by("id")
-    return [np.frombuffer(t, np.int32) for t in found["terms"].to_pylist()], found["label"].to_numpy()
+    return [tuple(np.frombuffer(t, np.int32).reshape(2, -1)) for t in found["terms"].to_pylist()], found["label"].to_numpy()
 
 
 def text_scorer(spark: SparkSession, score: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> Callable[[Column], Column]:

@@ -57,9 +57,9 @@ def _chance(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -40, 40)))
 
 
-def choose_terms(documents: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
+def choose_terms(documents: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray) -> np.ndarray:
     """Buckets whose share of documents differs most between the labels, in standard deviations, and the most common ones."""
-    seen = [np.bincount(np.concatenate([np.unique(d) for d, y in zip(documents, labels) if y == value] or [np.zeros(0, np.int64)]), minlength=BUCKETS) for value in (0, 1)]
+    seen = [np.bincount(np.concatenate([d for (d, _), y in zip(documents, labels) if y == value] or [np.zeros(0, np.int64)]), minlength=BUCKETS) for value in (0, 1)]
     sizes = np.maximum(np.bincount(labels, minlength=2), 1)
     spread = np.sqrt((seen[0] + seen[1] + 1) * (1 / sizes[0] + 1 / sizes[1]) / sizes.sum())
     gap = np.abs(seen[1] / sizes[1] - seen[0] / sizes[0]) / spread
@@ -69,7 +69,7 @@ def choose_terms(documents: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
     return np.union1d(telling, common[(seen[0] + seen[1])[common] > 1])
 
 
-def fit(documents: list[np.ndarray], labels: np.ndarray) -> Machine:
+def fit(documents: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray) -> Machine:
     """Fit by Adam on log loss. Without documents of both labels the score is the share of label 1 (0.5 without any)."""
     share = (labels.sum() + 0.5) / (len(labels) + 1)
     terms = choose_terms(documents, labels) if 0 < labels.sum() < len(labels) else np.zeros(0, np.int64)
@@ -80,7 +80,7 @@ def fit(documents: list[np.ndarray], labels: np.ndarray) -> Machine:
     if not len(terms):
         return Machine(place, float(values[0][0]), values[1], values[2])
     present = np.zeros((len(documents), len(terms)), bool)
-    for i, document in enumerate(documents):
+    for i, (document, _) in enumerate(documents):
         rows = place[document]
         present[i, rows[rows >= 0]] = True
     means, squares, steps = [np.zeros_like(v) for v in values], [np.zeros_like(v) for v in values], 0

@@ -99,6 +99,65 @@ def test_mix_of_odd_rows_and_no_rows(docs):
     assert mixing.take_mix(docs.limit(0), mixing.plan_mix(docs.limit(0))).count() == 0
 
 
+def test_rows_that_are_alike_are_decided_one_by_one(spark):
+    """Made-up sources: one document stands 300 times in the smaller one, under one id and size with two texts."""
+    rows = [(1, "ten words " * 5 if i % 3 else "two words " * 5, "a", i) for i in range(300)] + [(i, "w " * 10, "b", i) for i in range(1000, 1200)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, source string, mix_id int")
+    plan = mixing.plan_mix(table)
+    taken = mixing.take_mix(table, plan).collect()
+    for source in "ab":
+        own = [r for r in plan.collect() if r.source == source]
+        mixed = [r.mix_id for r in taken if r.source == source]
+        assert abs(10 * len(mixed) - own[0].target) <= 10
+        assert len(mixed) == sum(r.rows * r.copies for r in own)
+        assert sum(r.rows for r in own) == {"a": 300, "b": 200}[source]
+        assert max(Counter(mixed).values()) - min(Counter(mixed)[r[3]] for r in rows if r[2] == source) <= 1
+
+
+def groups_of(texts):
+    """Shingle sets and smallest linked position of each text, from all pairs."""
+    sets = [{tuple(w[j : j + 5]) for j in range(max(1, len(w) - 4))} if (w := words(t)) else set() for t in texts]
+    links = [(a, b) for a in range(len(sets)) for b in range(a) if sets[a] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])]
+    group = list(range(len(sets)))
+    for _ in sets:
+        for a, b in links:
+            group[a] = group[b] = min(group[a], group[b])
+    return sets, group
+
+
+def test_near_duplicates_of_common_texts_equal_brute_force(spark):
+    """Made-up words: templates that many texts share in part, so prefixes reach common shingles and grow."""
+    random = np.random.default_rng(6)
+    templates = [[f"t{t}_{i}" for i in range(60)] for t in range(4)]
+    texts = []
+    for i in range(120):
+        own = list(templates[i % 4])
+        for _ in range(random.integers(0, 5)):
+            own[random.integers(0, 60)] = f"x{random.integers(0, 1 << 30)}"
+        texts.append(" ".join(own[: random.integers(45, 61)]))
+    sets, group = groups_of(texts)
+    assert len(set(group)) > 8
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    common, times = jaccard.common_shingles(table.select(F.col("doc_id").alias("id"), "text"))
+    prefixes = jaccard.text_prefixes(table.select(F.col("doc_id").alias("id"), "text"))
+    assert len(common) and prefixes.filter("shared > 1").count()
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in jaccard.near_duplicates(table).collect()}
+    assert got == {i: (len(sets[i]), group[i]) for i in range(len(texts))}
+
+
+def test_two_texts_under_one_id_keep_their_own_links(spark):
+    """Made-up words: id 5 has a copy of document 1 and a text close to document 9; null ids are rows of their own."""
+    one, nine = " ".join(BASE), " ".join(f"n{i}" for i in range(60))
+    rows = [(1, one), (5, one), (5, nine + " more"), (9, nine), (7, "quite another text"), (7, "and one more"), (7, "and one more"), (None, "no id"), (None, nine), (None, None)]
+    table = spark.createDataFrame([(*r, 0, 0) for r in rows], "doc_id long, text string, text_node int, repeated_id int")
+    got = Counter((r.doc_id, r.component_id) for r in jaccard.near_duplicates(table).collect())
+    assert got == Counter([(1, 1), (5, 1), (5, 5), (9, 5), (7, 7), (7, 7), (7, 7), (None, None), (None, 5), (None, None)])
+    kept = jaccard.without_near_duplicates(table)
+    assert kept.columns == table.columns
+    assert sorted(((r.doc_id or 0, r.text or "") for r in kept.collect())) == sorted([(1, one), (5, nine + " more"), (7, "quite another text"), (7, "and one more"), (0, "no id"), (0, "")])
+    assert jaccard.near_duplicates(table.limit(0)).count() == jaccard.without_near_duplicates(table.limit(0)).count() == 0
+
+
 def test_near_duplicates_equal_brute_force(docs):
     sets = {i: {tuple(w[j : j + 5]) for j in range(max(1, len(w) - 4))} if (w := words(t)) else set() for i, t, _ in ROWS}
     group = {i: i for i in sets}
@@ -112,6 +171,15 @@ def test_near_duplicates_equal_brute_force(docs):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == {i: (len(sets[i]), group[i]) for i in sets}
 
 
+def test_passages_in_tables_with_any_column_names(spark):
+    passage = " ".join(f"p{i}" for i in range(70))
+    table = spark.createDataFrame([(1, passage, 5, "x"), (2, passage, 6, "y")], "doc_id long, text string, repeat_id int, Repeated string")
+    got = repeats.without_repeats(table).orderBy("doc_id").collect()
+    assert [tuple(r)[2:] for r in got] == [(5, "x"), (6, "y")]
+    assert got[0].text == passage and len(got[1].text) < len(passage) / 2
+    assert repeats.without_repeats(table.limit(0)).count() == 0
+
+
 def test_later_passages_go_and_other_text_stays(spark):
     passage = " ".join(f"p{i}" for i in range(70)) + "."
     rows = [(1, f"Start here.\n{passage}\nEnd one."), (2, f"Other start.\n{passage}\nEnd two."), (3, "Nothing shared at all."), (4, None)]
@@ -168,6 +236,44 @@ def test_classifiers_hold_on_unseen_documents(spark, scorer, label):
     assert table.select(nothing("text").alias("score")).distinct().count() == 1
 
 
+def test_quality_equals_a_brute_force_vote(spark):
+    """Made-up texts: the model's scores against a full decomposition and a vote over all sample documents."""
+    random = np.random.default_rng(4)
+    documents, labels = [], np.arange(300) % 2
+    for label in labels:
+        terms = np.concatenate([random.zipf(1.5, 200) % 300, 1000 + 50 * label + random.integers(0, 50, 40)])
+        documents.append(tuple(np.unique(terms.astype(np.int32), return_counts=True)))
+    model = quality.fit(documents, labels)
+    counts = np.zeros((300, quality.BUCKETS))
+    for row, (terms, times) in zip(counts, documents):
+        row[terms] = times
+    unit = lambda rows: rows / np.linalg.norm(rows, axis=1, keepdims=True)
+    weights = np.log(301 / ((counts > 0).sum(axis=0) + 1)) + 0.1
+    weighted = unit(np.sqrt(counts)) * weights
+    top = np.linalg.svd(weighted, full_matrices=False)[2][: quality.DIRECTIONS].T
+    captured = ((weighted @ model.directions) ** 2).sum()
+    assert captured >= 0.99 * ((weighted @ top) ** 2).sum()
+    vectors = unit(weighted @ model.directions)
+    for i, score in enumerate(model.score(counts[:40].astype(np.float32))):
+        cosines = vectors @ vectors[i]
+        near = np.argsort(-cosines)[: quality.NEIGHBOURS]
+        votes = cosines[near] ** 4
+        assert score == pytest.approx((votes * labels[near]).sum() / votes.sum(), abs=0.02)
+
+
+def test_toxicity_of_two_words_together(spark):
+    """Made-up texts: only the two words together are toxic, each alone is not."""
+    random = np.random.default_rng(8)
+    rows = []
+    for i in range(3000):
+        has = random.integers(0, 2, 2)
+        rows.append((i, " ".join([*random.choice(BASE, 8), *(["gronk"] if has[0] else []), *(["zibble"] if has[1] else [])]), int(has.all())))
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    score = toxicity.toxicity_scorer(table, table.select("doc_id", "toxic"), F.col("doc_id") < 2400)
+    got = table.filter("doc_id >= 2400").select("toxic", score("text").alias("score")).collect()
+    assert np.mean([(r.score >= 0.5) == r.toxic for r in got]) > 0.95
+
+
 def test_words_stay_within_their_texts():
     data, offsets = text.flat(pa.array(["ab c", None, "d", " e "]))
     starts, ends, first = text.words(data, offsets)
