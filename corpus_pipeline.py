@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ballotbox.llm import bpe, jaccard, mixing, quality, repeats
 from ballotbox.llm.queries import RANKS_FILE, held_out, table
-from ballotbox.llm.tables import saved, small
+from ballotbox.llm.tables import saved, unused
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -19,17 +19,16 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near duplicates keep the document with the smallest id; of identical rows, one."""
-    groups = jaccard.near_duplicates(docs)
-    gone = saved(groups.filter("doc_id <> component_id").select("doc_id").distinct(), "pipeline")
-    return docs.join(small(gone), "doc_id", "left_anti").select(*docs.columns).distinct()
+    """Of each group of near duplicates keep the document with the smallest id; of repeated rows, one."""
+    return jaccard.without_near_duplicates(docs)
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove passages that an earlier document has, and documents of which nothing else is left."""
     words = mixing.word_count(F.col("text"))
-    cleaned = repeats.without_repeats(docs.withColumn("_had_words", words > 0))
-    return cleaned.filter(~F.col("_had_words") | (words > 0)).select(*docs.columns)
+    (had_words,) = unused(docs, "had_words")
+    cleaned = repeats.without_repeats(docs.withColumn(had_words, words > 0))
+    return cleaned.filter(~F.col(had_words) | (words > 0)).select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
