@@ -2,9 +2,9 @@
 
 For each component there is a list of the rows sorted by it. All lists are read
 to the same depth; what a row has not shown yet lies between the list's worst
-value and the value last read, which bounds its score from both sides. Rows
-whose upper bound is under the k-th best lower bound are out; when reading no
-longer pays, the scores of the rest are resolved.
+value and the value last read, which bounds its score from both sides. Reading
+stops as soon as no row outside those seen can reach the k-th best lower bound.
+Of the rows seen, those whose upper bound reaches it have their scores resolved.
 """
 
 from __future__ import annotations
@@ -16,25 +16,33 @@ from pyspark.sql import functions as F
 
 from ballotbox.llm import blocks
 
-#: Shares of the lists after which the bounds are compared.
-DEPTHS = (0.25, 0.5, 0.75)
+#: Share of the lists that is read first; each further reading doubles it.
+FIRST_DEPTH = 1 / 128
 
 
-def candidates(queries: np.ndarray, rows: np.ndarray, lists: np.ndarray, allowed: np.ndarray, k: int) -> np.ndarray:
-    """Mask (queries x rows) of the rows that can still be among the ``k`` highest inner products."""
+def candidates(queries: np.ndarray, rows: np.ndarray, lists: np.ndarray, allowed: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Positions of the rows seen, and a mask (queries x rows seen) of those that can be among the ``k`` highest inner products.
+
+    ``lists`` has each component's values in rising order. ``allowed`` masks the
+    rows (queries x rows) that a query may find.
+    """
     rising, falling = np.maximum(queries, 0), np.minimum(queries, 0)
-    alive = allowed.copy()
-    for depth in DEPTHS:
-        at = max(int(depth * len(rows)), 1)
+    depth = FIRST_DEPTH
+    while True:
+        at = min(max(int(depth * len(rows)), 1), len(rows))
         high, low = lists[-at], lists[at - 1]  # last values read from the top and from the bottom
-        lower = rising @ np.where(rows >= high, rows, lists[0]).T + falling @ np.where(rows <= low, rows, lists[-1]).T
-        lower[~allowed] = -np.inf
-        if lower.shape[1] <= k:
-            break
-        floor = np.partition(lower, -k, axis=1)[:, -k]
-        upper = rising @ np.maximum(rows, high).T + falling @ np.minimum(rows, low).T
-        alive &= upper >= floor[:, None]
-    return alive
+        seen = np.flatnonzero(((rows >= high) | (rows <= low)).any(axis=1))
+        known, may = rows[seen], allowed[:, seen]
+        read = (known >= high) | (known <= low)
+        least, most = np.where(read, known, low), np.where(read, known, high)
+        floor = np.full(len(queries), -np.inf)
+        if len(seen) > k:
+            lower = np.where(may, rising @ least.T + falling @ most.T, -np.inf)
+            floor = np.partition(lower, -k, axis=1)[:, -k]
+        outsider = rising @ high + falling @ low  # the most that a row not seen in any list can reach
+        if len(seen) == len(rows) or (outsider < floor).all():
+            return seen, may & (rising @ most.T + falling @ least.T >= floor[:, None])
+        depth *= 2
 
 
 def top_products(rows: DataFrame, is_query: Column, k: int, id_column: str, vector_column: str) -> DataFrame:
@@ -58,9 +66,10 @@ def top_products(rows: DataFrame, is_query: Column, k: int, id_column: str, vect
         out = []
         for start in range(0, len(queries), blocks.QUERIES_AT_ONCE):
             part = slice(start, start + blocks.QUERIES_AT_ONCE)
-            alive = candidates(queries[part], block, lists, query_ids[part, None] != row_ids, k)
-            open_rows = np.flatnonzero(alive.any(axis=0))
-            scores = np.where(alive[:, open_rows], queries[part] @ block[open_rows].T, -np.inf)
+            seen, alive = candidates(queries[part], block, lists, query_ids[part, None] != row_ids, k)
+            left = alive.any(axis=0)
+            open_rows = seen[left]
+            scores = np.where(alive[:, left], queries[part] @ block[open_rows].T, -np.inf)
             line, at = blocks.best(scores, row_ids[open_rows], k)
             out.append((query_ids[part][line], row_ids[open_rows][at], scores[line, at].astype(np.int64)))
         return tuple(map(np.concatenate, zip(*out)))

@@ -10,11 +10,17 @@ rule brings the stack of rules whose intervals are still open there.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Buckets of the sweep for each shuffle partition; more even out the partitions.
-BUCKETS_PER_PARTITION = 8
+from ballotbox.llm.tables import saved
+
+#: Parts of the sweep for each shuffle partition; more even out the partitions.
+PARTS_PER_PARTITION = 8
+#: Rules in a block of sorted keys, unless that makes more than so many blocks.
+RULES_PER_BLOCK, MOST_BLOCKS = 1024, 500
 
 
 def url_host(url: Column) -> Column:
@@ -54,6 +60,32 @@ def rule_stacks(rules: DataFrame) -> DataFrame:
     return opened.join(outer, "prefix").groupBy("key").agg(F.sort_array(F.collect_list("found"), asc=False).alias("stack"))
 
 
+def block_borders(stacks: DataFrame) -> list[str]:
+    """Keys of rules that cut the sorted rules into blocks, at most about :data:`MOST_BLOCKS`.
+
+    A hash of the key picks them, so blocks are of similar size. Every block but the
+    first begins with a rule, whose stack has all rules that are open at the border.
+    """
+    every = max(RULES_PER_BLOCK, stacks.count() // MOST_BLOCKS)
+    return sorted(row.key for row in stacks.filter(F.pmod(F.xxhash64("key"), F.lit(every)) == 0).select("key").collect())
+
+
+def block_of(key: Column, borders: list[str]) -> Column:
+    """Number of borders at or before ``key``, by bisection."""
+    if not borders:
+        return F.lit(0)
+    listed = F.array(*map(F.lit, borders))
+    steps = F.array(*(F.lit(1 << n) for n in reversed(range(len(borders).bit_length()))))
+    return F.aggregate(steps, F.lit(0), lambda at, step: F.when(F.get(listed, at + step - 1) <= key, at + step).otherwise(at))
+
+
+def _points(pages: DataFrame, borders: list[str]) -> DataFrame:
+    """A row for each URL and each of its host's parents, with its key and the key's block."""
+    labels, path = F.reverse(F.split(url_host(F.col("url")), r"\.")), url_path(F.col("url"))
+    keys = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda n: _key(F.slice(labels, F.lit(1), n), path))
+    return pages.select("*", F.posexplode(keys).alias("part", "key")).withColumn("block", block_of(F.col("key"), borders))
+
+
 def judge_urls(pages: DataFrame, rules: DataFrame, id_column: str = "page_id", url_column: str = "url", default: str = "allow") -> DataFrame:
     """Verdict of the longest fitting rule for every row of ``pages``.
 
@@ -63,32 +95,29 @@ def judge_urls(pages: DataFrame, rules: DataFrame, id_column: str = "page_id", u
     ``://`` have an empty host and fit no rule; repeated rows are each judged.
     Other columns of ``pages`` are not read.
 
-    URLs are dealt to buckets by a hash of the whole URL, never by host, so one
-    host may hold most rows; each bucket gets all rules.
+    Rules and URLs meet in blocks of the sorted keys. A block is split by a hash
+    of the URL into as many parts as its share of all URLs asks for, and only
+    its own rules are copied to them, so one host may hold most rows.
     """
-    partitions = int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    buckets = partitions * BUCKETS_PER_PARTITION
-    url = F.col("url")
-    parts = (
-        pages.select(F.col(id_column).alias("id"), F.col(url_column).alias("url"))
-        .withColumns({"bucket": F.pmod(F.xxhash64("id", "url"), F.lit(buckets)).cast("int"), "host": url_host(url), "path": url_path(url)})
-    )
-    labels = F.reverse(F.split("host", r"\."))
-    suffixes = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda n: _key(F.slice(labels, F.lit(1), n), F.col("path")))
-    points = parts.select("bucket", "id", "url", "host", "path", F.posexplode(suffixes).alias("part", "key"))
+    given = pages.select(F.col(id_column).alias("id"), F.col(url_column).alias("url"))
+    stacks = saved(rule_stacks(rules), "url-rules")
+    borders = block_borders(stacks)
+    sizes = dict(map(tuple, _points(given, borders).groupBy("block").count().collect()))  # a row for each block
+    each = max(sum(sizes.values()) / (PARTS_PER_PARTITION * int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))), 1)
+    parts = F.get(F.array(*(F.lit(math.ceil(max(sizes.get(block, 0), 1) / each)) for block in range(len(borders) + 1))), F.col("block"))
+    points = _points(given.groupBy("id", "url").agg(F.count("*").alias("rows")), borders)
     swept = (
-        rule_stacks(rules)
-        .withColumn("bucket", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))))
-        .unionByName(points, allowMissingColumns=True)
-        .withColumn("open", F.last("stack", ignorenulls=True).over(Window.partitionBy("bucket").orderBy("key", F.col("part").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, 0)))
+        stacks.withColumn("block", block_of(F.col("key"), borders))
+        .withColumn("split", F.explode(F.sequence(F.lit(0).cast("long"), parts - F.lit(1).cast("long"))))
+        .unionByName(points.withColumn("split", F.pmod(F.xxhash64("id", "url"), parts.cast("long"))), allowMissingColumns=True)
+        .withColumn("open", F.last("stack", ignorenulls=True).over(Window.partitionBy("block", "split").orderBy("key", F.col("part").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, 0)))
         .filter(F.col("part").isNotNull())
     )
     # The stack was complete where its rule began; the sweep may have passed the end of some since.
     fitting = F.filter("open", lambda rule: F.startswith(F.col("key"), rule["key"]))
     return (
         swept.withColumn("best", F.get(fitting, F.lit(0)))
-        .groupBy("bucket", "id", "url", "host", "path")
-        .agg(F.max("best").alias("best"), F.sum((F.col("part") == 0).cast("int")).alias("rows"))
-        .withColumn("row", F.explode(F.sequence(F.lit(1), "rows")))
-        .select(F.col("id").alias(id_column), "host", "path", F.col("best.rule").alias("rule"), F.coalesce("best.verdict", F.lit(default)).alias("verdict"))
+        .groupBy("id", "url", "rows").agg(F.max("best").alias("best"))
+        .withColumn("row", F.explode(F.sequence(F.lit(1).cast("long"), "rows")))
+        .select(F.col("id").alias(id_column), url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"), F.col("best.rule").alias("rule"), F.coalesce("best.verdict", F.lit(default)).alias("verdict"))
     )

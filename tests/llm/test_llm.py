@@ -40,6 +40,26 @@ def test_longest_rule_wins_on_label_boundaries(spark):
     assert {r.page_id: r.rule for r in got} == {i: rule for i, (_, rule) in enumerate(cases + cases[:1])}
 
 
+def test_thousands_of_nested_rules_equal_brute_force(spark, monkeypatch):
+    """Made-up hosts of few labels, so that rules nest and one host has most URLs; small blocks put borders between nested rules."""
+    monkeypatch.setattr(urls, "RULES_PER_BLOCK", 50)
+    random = np.random.default_rng(5)
+    host = lambda: ".".join(random.choice(["a", "b", "a-b", "é", "com"], random.integers(1, 5)))
+    path = lambda: "/" + "/".join(random.choice(["", "x", "xy", "z"], random.integers(0, 4)))
+    rules = {(host(), path()): str(random.choice(["allow", "block"])) for _ in range(4000)}
+    pages = [(i, f"http://{'a.com' if i % 3 else host()}{path()}?q") for i in range(600)] + [(1000, "http://b.a.com/x")] * 50 + [(1001, None), (1001, None), (1002, "")]
+    table = spark.createDataFrame([(h, p, v) for (h, p), v in rules.items()] + [(None, "/", "block")], "host string, path string, verdict string")
+    want = Counter()
+    for i, url in pages:
+        at, _, rest = (url or "").partition("://")[2].split("?")[0].partition("/")
+        fits = [(len(h) + len(p), len(h), h + p, v) for (h, p), v in rules.items() if url and ("." + at).endswith("." + h) and ("/" + rest).startswith(p)]
+        want[(i, *(max(fits)[2:] if fits else (None, "allow")))] += 1
+    judged = urls.judge_urls(spark.createDataFrame(pages, "page_id long, url string"), table)
+    assert Counter((r.page_id, r.rule, r.verdict) for r in judged.collect()) == want
+    assert len(urls.block_borders(urls.rule_stacks(table))) > 10
+    assert judged.limit(0).count() == urls.judge_urls(judged.select("page_id", F.col("host").alias("url")).limit(0), table.limit(0)).count() == 0
+
+
 def test_encoding_equals_tiktoken_and_decodes(spark, docs):
     tokens = bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
     want = tiktoken.Encoding("test", pat_str=PATTERN, mergeable_ranks={t: i for i, t in enumerate(tokens)}, special_tokens={})
@@ -71,6 +91,19 @@ def test_top_products_equal_brute_force(spark):
     assert {tuple(r) for r in topk.top_products(rows, F.col("vec_id") % 10 == 0, 3, "vec_id", "v").collect()} == want
 
 
+def test_reading_sorted_lists_stops_early_on_skewed_vectors():
+    """Few vectors are long, so the lists' ends decide and most rows are never seen."""
+    random = np.random.default_rng(7)
+    rows = np.round(random.standard_normal((4000, 6)) * np.where(np.arange(4000) % 100, 5, 900)[:, None])
+    queries = rows[:8]
+    allowed = np.arange(8)[:, None] != np.arange(4000)
+    seen, alive = topk.candidates(queries, rows, np.sort(rows, axis=0), allowed, 5)
+    assert len(seen) < 1000 and alive.sum() < 8 * 100
+    for query, left, may in zip(queries, alive, allowed):
+        scores = np.where(may, rows @ query, -np.inf)
+        assert set(np.flatnonzero(scores >= np.sort(scores)[-5])) <= set(seen[left])
+
+
 def test_nearest_finds_most_neighbours_at_exact_distances(spark):
     points, rows = vectors(spark)
     got = nearest.nearest(rows, F.col("vec_id") % 10 == 0, 5, "vec_id", "v").collect()
