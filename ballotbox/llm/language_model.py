@@ -3,11 +3,13 @@
 Texts are taken in slices. A slice sends each of its distinct n-grams once, with
 its count, to the part of the count table that the n-gram's hash names, and gets the
 corpus count back, so the most frequent n-gram costs one entry per slice. The
-slice then scores its texts. Words travel as numbers within the slice.
+slice then scores its texts. Words travel as numbers within the slice. There is a
+count table for each length of n-grams, and a task works on one length at a time.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -16,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ballotbox.llm.text import LOWER, bound_batches, ragged, slices, span_hashes, words
+from ballotbox.llm.text import LOWER, bound_batches, mix, slices, span_hashes, words
 
 #: Longest n-grams counted. Each further order sends nearly as many entries again as there are words.
 ORDER = 3
@@ -24,20 +26,23 @@ ORDER = 3
 BACKOFF = 0.4
 #: An n-gram seen less often counts as unseen: its only occurrence is the text's own.
 LEAST_SEEN = 2
-#: Bytes of text in a slice, and parts of the count table for each shuffle partition.
-SLICE, PARTS_PER_PARTITION = 32 << 20, 2
+#: Bytes of text in a slice, and bytes of text for each part of a count table.
+SLICE, PART = 32 << 20, 16 << 20
 _TOTAL = np.zeros(1, np.uint64)  # stands for the number of all words
-_ROW = "place long, slice long, part int, one binary, two binary, three binary, four binary"
+_ROW = "place long, slice long, size int, one binary, two binary, three binary, four binary"
 
 
-def grams(hashes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
-    """Hashes of the total and all n-grams joined, and for each order the words at which its n-grams end."""
-    found, ends = [_TOTAL], []
+def grams(hashes: np.ndarray, first: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For each length the hashes of all n-grams, and the words at which they end; one length is open at a time."""
+    reach = np.full(len(hashes), ORDER, np.uint8)  # length of the longest n-gram that ends at a word
+    for n in range(1, ORDER):
+        reach[first[:-1][np.diff(first) >= n] + n - 1] = n
+    found = hashes
     for n in range(1, ORDER + 1):
-        starts = ragged(first[:-1], np.maximum(np.diff(first) - n + 1, 0))
-        found.append(span_hashes(hashes, starts, starts + n))
-        ends.append(starts + n - 1)
-    return np.concatenate(found), ends
+        if n > 1:
+            found = np.concatenate([found[:1], mix(found[:-1] * np.uint64(0x9E3779B97F4A7C15) + hashes[1:])])
+        ends = np.flatnonzero(reach >= n)
+        yield n, found[ends], ends
 
 
 def word_hashes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -68,8 +73,15 @@ def _rows(rows: list[tuple]) -> pa.Table:
     return pa.table([pa.array(c, k) for c, k in zip(columns, kinds)], names=[c.split()[0] for c in _ROW.split(", ")])
 
 
+def _counted(found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct hashes in order, and how often each is there; sorts ``found`` in place."""
+    found.sort()
+    at = np.flatnonzero(np.diff(found, prepend=~found[:1]))
+    return found[at], np.diff(at, append=len(found))
+
+
 def send(texts: DataFrame, parts: int) -> DataFrame:
-    """For each slice of texts its n-gram counts by part of the table, and the slice itself."""
+    """For each slice of texts its n-gram counts by part of the tables, and the slice itself."""
 
     def sliced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 32
@@ -79,53 +91,54 @@ def send(texts: DataFrame, parts: int) -> DataFrame:
                 hashes, first = word_hashes(batch.column(1)[rows])
                 types, tokens = np.unique(hashes, return_inverse=True)
                 common = np.argsort(-np.bincount(tokens), kind="stable")  # small numbers for frequent words
-                types, tokens = types[common], np.argsort(common)[tokens]
-                found = grams(types[tokens], first)[0]
-                found.sort()  # in place, as np.unique would hold several copies
-                at = np.flatnonzero(np.diff(found, prepend=~found[:1]))
-                found, times = found[at], np.diff(at, append=len(found))
-                times[0] = len(tokens)
-                bounds = np.searchsorted(found // np.uint64(-(-(1 << 64) // parts)), np.arange(parts + 1))
-                sent = [(part, number, part, _planes(np.diff(found[a:b], prepend=np.uint64(0))), _planes(times[a:b]), None, None) for part, (a, b) in enumerate(zip(bounds, bounds[1:]))]
+                types, tokens = types[common], np.argsort(common).astype(np.int32)[tokens]
                 ids = batch.column(0)[rows].to_numpy(zero_copy_only=False).astype(np.int64)
-                sent.append((-number, number, -1, _planes(tokens.astype(np.int32)), _planes(np.diff(types, prepend=np.uint64(0))), first.astype(np.int64).tobytes(), ids.tobytes()))
-                yield from _rows(sent).to_batches()
+                own = (-number, number, 0, _planes(tokens), _planes(np.diff(types, prepend=np.uint64(0))), first.astype(np.int64).tobytes(), ids.tobytes())
+                yield from _rows([own]).to_batches()
+                del types, tokens
+                for n, found, _ in grams(hashes, first):
+                    found, times = _counted(found)
+                    if n == 1:
+                        found, times = np.concatenate([_TOTAL, found]), np.concatenate([[len(hashes)], times])
+                    bounds = np.searchsorted(found // np.uint64(-(-(1 << 64) // parts)), np.arange(parts + 1))
+                    sent = [(n * parts + part, number, n, _planes(np.diff(found[a:b], prepend=np.uint64(0))), _planes(times[a:b]), None, None) for part, (a, b) in enumerate(zip(bounds, bounds[1:]))]
+                    yield from _rows(sent).to_batches()
 
     return texts.mapInArrow(sliced, _ROW)
 
 
 def count(asked: pa.Table) -> pa.Table:
-    """Answer all slices that ask one part of the count table; a slice's own row passes on."""
-    if asked["part"][0].as_py() < 0:
+    """Answer all slices that ask one part of a count table; a slice's own row passes on."""
+    if asked["size"][0].as_py() == 0:
         return asked
     hashes = [np.cumsum(_unplanes(b, np.uint64), dtype=np.uint64) for b in asked["one"].to_pylist()]
     times = np.concatenate([_unplanes(b, np.int64) for b in asked["two"].to_pylist()])
     _, at = np.unique(np.concatenate(hashes), return_inverse=True)
     totals = np.bincount(at, times).astype(np.int64)[at] if len(at) else times
     ends = np.cumsum([len(h) for h in hashes])
-    keys = zip(asked["slice"].to_pylist(), asked["part"].to_pylist(), [0, *ends], ends)
-    return _rows([(part, number, part, _planes(totals[a:b]), None, None, None) for number, part, a, b in keys])
+    keys = zip(*(asked[c].to_pylist() for c in ("place", "slice", "size")), [0, *ends], ends)
+    return _rows([(*key, _planes(totals[a:b]), None, None, None) for *key, a, b in keys])
 
 
 def score(answered: pa.Table) -> pa.Table:
     """Score the texts of one slice from the corpus counts of its n-grams."""
-    own, *answers = sorted(answered.to_pylist(), key=lambda row: row["part"])
+    own, *answers = sorted(answered.to_pylist(), key=lambda row: (row["size"], row["place"]))
     first, ids = (np.frombuffer(own[c], np.int64) for c in ("three", "four"))
     hashes = np.cumsum(_unplanes(own["two"], np.uint64), dtype=np.uint64)[_unplanes(own["one"], np.int32)]
-    found, ends = grams(hashes, first)
-    order = np.argsort(found)
-    found = found[order]
-    place = np.zeros(len(found), np.int32)  # of each n-gram's count among the answers; the total, 0, is first
-    place[order[1:]] = np.cumsum(found[1:] != found[:-1], dtype=np.int32)
-    del order, found  # the largest arrays
-    times = np.concatenate([_unplanes(a["one"], np.int64) for a in answers])
-    chance, context, at = np.ones(len(hashes)), np.full(len(hashes), times[0]), 1
-    for end in ends:
-        seen, at = times[place[at : at + len(end)]], at + len(end)
-        before = context[end - 1] if end is not ends[0] else context
-        chance[end] = np.where((seen >= LEAST_SEEN) | (end is ends[0]), seen / np.maximum(before, 1), BACKOFF * chance[end])
-        context = np.zeros(len(hashes), np.int64)
-        context[end] = seen
+    chance, before = np.ones(len(hashes)), None
+    for n, found, ends in grams(hashes, first):
+        times = np.concatenate([_unplanes(a["one"], np.int64) for a in answers if a["size"] == n])
+        if n == 1:
+            before, times = np.full(len(hashes), times[0]), times[1:]
+        order = np.argsort(found)
+        found = found[order]
+        seen = np.zeros(len(found), np.int64)
+        seen[order] = times[np.cumsum(np.diff(found, prepend=found[:1]) != 0)]
+        del order, found, times  # the largest arrays
+        context = before[ends - 1] if n > 1 else before
+        chance[ends] = np.where((seen >= LEAST_SEEN) | (n == 1), seen / np.maximum(context, 1), BACKOFF * chance[ends])
+        before = np.zeros(len(hashes), np.int64)
+        before[ends] = seen
     sums = np.concatenate([[0.0], np.cumsum(np.log(chance))])[first]
     return pa.table({"id": ids, "n_words": np.diff(first), "log_score": np.diff(sums)})
 
@@ -140,7 +153,8 @@ def score_texts(documents: DataFrame, id_column: str = "doc_id", text_column: st
     """
     spark = documents.sparkSession
     bound_batches(spark, SLICE)
-    parts = PARTS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
     texts = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    parts = max(math.ceil(size / PART), int(spark.conf.get("spark.sql.shuffle.partitions")))
     scored = send(texts, parts).groupBy("place").applyInArrow(count, _ROW).groupBy("slice").applyInArrow(score, "id long, n_words long, log_score double")
     return scored.withColumn("mean_log_score", F.when(F.col("n_words") > 0, F.col("log_score") / F.col("n_words"))).withColumnRenamed("id", id_column)
