@@ -40,8 +40,12 @@ def grams(hashes: np.ndarray, first: np.ndarray) -> Iterator[tuple[int, np.ndarr
     found = hashes
     for n in range(1, ORDER + 1):
         if n > 1:
-            found = np.concatenate([found[:1], mix(found[:-1] * np.uint64(0x9E3779B97F4A7C15) + hashes[1:])])
-        ends = np.flatnonzero(reach >= n)
+            longer = found * np.uint64(0x9E3779B97F4A7C15)
+            longer[1:], longer[:1] = longer[:-1], 0
+            longer += hashes
+            found = mix(longer)
+            del longer
+        ends = np.flatnonzero(reach >= n).astype(np.int32)  # a slice has fewer words
         yield n, found[ends], ends
 
 
@@ -76,8 +80,9 @@ def _rows(rows: list[tuple]) -> pa.Table:
 def _counted(found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Distinct hashes in order, and how often each is there; sorts ``found`` in place."""
     found.sort()
-    at = np.flatnonzero(np.diff(found, prepend=~found[:1]))
-    return found[at], np.diff(at, append=len(found))
+    new = np.ones(len(found), bool)
+    new[1:] = found[1:] != found[:-1]
+    return found[new], np.diff(np.flatnonzero(new), append=len(found))
 
 
 def send(texts: DataFrame, parts: int) -> DataFrame:
@@ -95,7 +100,7 @@ def send(texts: DataFrame, parts: int) -> DataFrame:
                 ids = batch.column(0)[rows].to_numpy(zero_copy_only=False).astype(np.int64)
                 own = (-number, number, 0, _planes(tokens), _planes(np.diff(types, prepend=np.uint64(0))), first.astype(np.int64).tobytes(), ids.tobytes())
                 yield from _rows([own]).to_batches()
-                del types, tokens
+                del types, tokens, common, own
                 for n, found, _ in grams(hashes, first):
                     found, times = _counted(found)
                     if n == 1:
@@ -130,11 +135,14 @@ def score(answered: pa.Table) -> pa.Table:
         times = np.concatenate([_unplanes(a["one"], np.int64) for a in answers if a["size"] == n])
         if n == 1:
             before, times = np.full(len(hashes), times[0]), times[1:]
-        order = np.argsort(found)
+        order = np.argsort(found).astype(np.int32)
         found = found[order]
-        seen = np.zeros(len(found), np.int64)
-        seen[order] = times[np.cumsum(np.diff(found, prepend=found[:1]) != 0)]
-        del order, found, times  # the largest arrays
+        place = np.zeros(len(found), np.int32)  # of each n-gram's count among the answers, in order
+        np.cumsum(found[1:] != found[:-1], out=place[1:])
+        del found
+        seen = np.empty(len(place), np.int64)
+        seen[order] = times[place]
+        del order, place, times
         context = before[ends - 1] if n > 1 else before
         chance[ends] = np.where((seen >= LEAST_SEEN) | (n == 1), seen / np.maximum(context, 1), BACKOFF * chance[ends])
         before = np.zeros(len(hashes), np.int64)

@@ -37,9 +37,12 @@ def bound_batches(spark, limit: int = BATCH_BYTES) -> None:
 
 def mix(h: np.ndarray) -> np.ndarray:
     """Spread every bit of 64-bit values over the whole value."""
-    h = (h ^ (h >> np.uint64(33))) * np.uint64(0xFF51AFD7ED558CCD)
-    h = (h ^ (h >> np.uint64(33))) * np.uint64(0xC4CEB9FE1A85EC53)
-    return h ^ (h >> np.uint64(33))
+    h = h ^ (h >> np.uint64(33))
+    h *= np.uint64(0xFF51AFD7ED558CCD)
+    h ^= h >> np.uint64(33)
+    h *= np.uint64(0xC4CEB9FE1A85EC53)
+    h ^= h >> np.uint64(33)
+    return h
 
 
 def _base_powers(n: int) -> tuple[np.ndarray, np.ndarray]:
