@@ -27,13 +27,15 @@ BACKOFF = 0.4
 #: An n-gram seen less often counts as unseen: its only occurrence is the text's own.
 LEAST_SEEN = 2
 #: Bytes of text in a slice, and bytes of text for each part of a count table.
-SLICE, PART = 32 << 20, 16 << 20
+SLICE, PART = 16 << 20, 16 << 20
+#: Bits of an n-gram's hash that name it. Of ``n`` distinct n-grams, about ``n / 2**KEY_BITS`` share another's count.
+KEY_BITS = 56
 _TOTAL = np.zeros(1, np.uint64)  # stands for the number of all words
 _ROW = "place long, slice long, size int, one binary, two binary, three binary, four binary"
 
 
 def grams(hashes: np.ndarray, first: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """For each length the hashes of all n-grams, and the words at which they end; one length is open at a time."""
+    """For each length the keys of all n-grams, and the words at which they end; one length is open at a time."""
     reach = np.full(len(hashes), ORDER, np.uint8)  # length of the longest n-gram that ends at a word
     for n in range(1, ORDER):
         reach[first[:-1][np.diff(first) >= n] + n - 1] = n
@@ -46,7 +48,7 @@ def grams(hashes: np.ndarray, first: np.ndarray) -> Iterator[tuple[int, np.ndarr
             found = mix(longer)
             del longer
         ends = np.flatnonzero(reach >= n).astype(np.int32)  # a slice has fewer words
-        yield n, found[ends], ends
+        yield n, found[ends] >> np.uint64(64 - KEY_BITS), ends
 
 
 def word_hashes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -105,7 +107,7 @@ def send(texts: DataFrame, parts: int) -> DataFrame:
                     found, times = _counted(found)
                     if n == 1:
                         found, times = np.concatenate([_TOTAL, found]), np.concatenate([[len(hashes)], times])
-                    bounds = np.searchsorted(found // np.uint64(-(-(1 << 64) // parts)), np.arange(parts + 1))
+                    bounds = np.searchsorted(found // np.uint64(-(-(1 << KEY_BITS) // parts)), np.arange(parts + 1))
                     sent = [(n * parts + part, number, n, _planes(np.diff(found[a:b], prepend=np.uint64(0))), _planes(times[a:b]), None, None) for part, (a, b) in enumerate(zip(bounds, bounds[1:]))]
                     yield from _rows(sent).to_batches()
 
