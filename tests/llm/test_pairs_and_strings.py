@@ -123,6 +123,6 @@ def test_pairs_of_harmless_words_are_learnt():
     both = random.integers(0, 2, (4000, 2))
     texts = [np.concatenate([random.integers(10, 60, 12), np.flatnonzero(b)]) for b in both]
     labels = (both[:, 0] == both[:, 1]).astype(int)
-    machine = toxicity.fit(texts[:3000], labels[:3000])
+    machine = toxicity.fit([np.unique(t, return_counts=True) for t in texts[:3000]], labels[:3000])
     of = np.repeat(np.arange(1000), [len(t) for t in texts[3000:]])
     assert np.mean((machine.chances(of, np.concatenate(texts[3000:]), 1000) >= 0.5) == labels[3000:]) > 0.95
