@@ -35,6 +35,7 @@ def read_vote_log(
     format: str = "parquet",
     options: dict[str, str] | None = None,
     max_files_per_trigger: int | None = None,
+    max_bytes_per_trigger: int | None = None,
     start_after: DataFrame | None = None,
 ) -> DataFrame:
     """Read the vote log with its declared schema, as a table or a stream.
@@ -57,6 +58,8 @@ def read_vote_log(
         reader = reader.schema(VOTE_LOG).format(format).options(**options)
         if streaming and max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+        if streaming and max_bytes_per_trigger:
+            reader = reader.option("maxBytesPerTrigger", str(max_bytes_per_trigger))
         if streaming:
             path = stream_path(spark, path)
         log = reader.load(path).select(*VOTE_LOG.fieldNames())

@@ -97,12 +97,15 @@ def run_survey(
     log_format: str = "parquet",
     log_options: dict[str, str] | None = None,
     max_files_per_trigger: int | None = None,
+    max_bytes_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Start the live counting job; returns the running query.
 
     ``trigger`` is passed to ``DataStreamWriter.trigger`` (default: one
     micro-batch per second, as the live survey runs; ``{"availableNow": True}``
     for a bounded catch-up run). ``starting`` applies only to a new checkpoint.
+    Every micro-batch has a fixed cost, so where a log has many small files, bound
+    batches by ``max_bytes_per_trigger`` and not by ``max_files_per_trigger``.
     """
     if starting not in ("earliest", "latest"):
         raise ValueError("starting must be 'earliest' or 'latest'")
@@ -111,7 +114,8 @@ def run_survey(
         options = dict(log_options or {}, startingOffsets=starting)
         stream = read_vote_log(spark, streaming=True, format="kafka", options=options)
     else:
-        stream = read_vote_log(spark, log_path, streaming=True, max_files_per_trigger=max_files_per_trigger, **read)
+        stream = read_vote_log(spark, log_path, streaming=True, max_files_per_trigger=max_files_per_trigger,
+                               max_bytes_per_trigger=max_bytes_per_trigger, **read)
         if starting == "latest":
             stream = start_at_end(spark, log_path, checkpoint, stream, **read)
     return (
