@@ -35,6 +35,8 @@ GROUP_RUNS = 50_000
 
 _PLACE = (1 << 24) - 1
 _CUT = "id long, place long, bytes int"
+#: What is sent of a run beside its bucket and bytes. A run has fewer strings than a string has bytes.
+_FIELDS = {"id": np.int64, "place": np.int64, "strings": np.uint8, "known": np.bool_, "before": np.uint8}
 
 
 def lowest(values: np.ndarray, width: int) -> np.ndarray:
@@ -114,17 +116,39 @@ def shared_runs(batch: pa.RecordBatch, shared: np.ndarray, common: np.ndarray) -
 
 
 def packed(runs: pa.RecordBatch, groups: int) -> pa.RecordBatch:
-    """``runs`` as one compressed value for each group of buckets."""
+    """``runs`` as one row for each group of buckets, without headers, as a group may get only a few runs of a batch.
+
+    Hashes stay as they are, since among them nothing else would compress well.
+    """
     group = (runs["bucket"].to_numpy() % np.uint64(groups)).astype(np.int32)
     order = np.argsort(group, kind="stable")
-    runs, (listed, begin) = runs.take(pa.array(order)), np.unique(group[order], return_index=True)
-    options, values = pa.ipc.IpcWriteOptions(compression="zstd"), []
-    for low, high in zip(begin, np.append(begin[1:], len(order))):
-        sink = pa.BufferOutputStream()
-        with pa.ipc.new_stream(sink, runs.schema, options=options) as out:
-            out.write_batch(runs.slice(low, high - low))
-        values.append(sink.getvalue().to_pybytes())
-    return pa.RecordBatch.from_arrays([pa.array(listed), pa.array(values, pa.binary())], ["group", "runs"])
+    data, offsets = flat(runs["content"].take(pa.array(order)))
+    buckets = runs["bucket"].to_numpy()[order]
+    fields = [runs[name].to_numpy(zero_copy_only=False)[order].astype(kind) for name, kind in _FIELDS.items()] + [np.diff(offsets).astype(np.uint8)]
+    listed, begin = np.unique(group[order], return_index=True)
+    end, codec = np.append(begin, len(order))[1:], pa.Codec("zstd")
+    keys, packs, contents = [], [], []
+    for low, high in zip(begin, end):
+        keys.append(buckets[low:high].tobytes())
+        packs.append(codec.compress(b"".join(f[low:high].tobytes() for f in fields), asbytes=True))
+        contents.append(codec.compress(data[offsets[low] : offsets[high]].tobytes(), asbytes=True))
+    size = (offsets[end] - offsets[begin]).astype(np.int32)
+    return pa.RecordBatch.from_arrays([pa.array(listed), pa.array(size), *(pa.array(x, pa.binary()) for x in (keys, packs, contents))], ["group", "size", "buckets", "fields", "content"])
+
+
+def unpacked(group: pa.Table) -> tuple[dict[str, np.ndarray], np.ndarray, np.ndarray]:
+    """Columns of all runs of a group, their bytes, and the offsets at which each run's begin."""
+    parts, codec = [], pa.Codec("zstd")
+    kinds = [np.dtype(kind) for kind in (*_FIELDS.values(), np.uint8)]
+    for size, keys, fields, content in zip(*(group[c].to_pylist() for c in ("size", "buckets", "fields", "content"))):
+        part, at = [np.frombuffer(keys, np.uint64)], 0
+        raw = codec.decompress(fields, len(part[0]) * sum(k.itemsize for k in kinds))
+        for kind in kinds:
+            part.append(np.frombuffer(raw, kind, len(part[0]), at))
+            at += part[-1].nbytes
+        parts.append((*part, np.frombuffer(codec.decompress(content, size), np.uint8) if size else np.zeros(0, np.uint8)))
+    *columns, sizes, data = map(np.concatenate, zip(*parts))
+    return dict(zip(["bucket", *_FIELDS], columns)), data, np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
 
 
 def _numbered(*keys: np.ndarray) -> np.ndarray:
@@ -173,16 +197,16 @@ def restored(data: np.ndarray, sizes: np.ndarray, before: np.ndarray, bucket: np
 
 def repeated_parts(group: pa.Table) -> pa.Table:
     """The bytes of each run of strings that documents with smaller ids have too."""
-    runs = pa.concat_tables(pa.ipc.open_stream(value.as_buffer()).read_all() for value in group["runs"])
-    ids, place, count, bucket, known, before = (runs[c].to_numpy() for c in ("id", "place", "strings", "bucket", "known", "before"))
-    data, offsets = flat(runs["content"].combine_chunks())
+    runs, data, offsets = unpacked(group)
+    ids, place, bucket, known = (runs[c] for c in ("id", "place", "bucket", "known"))
+    count, before = runs["strings"].astype(np.int64), runs["before"].astype(np.int64)
     content = _numbered(bucket, before, span_hashes(data, offsets[:-1], offsets[1:]))
     whole = known | (ids > _least(np.where(known, content.max(initial=-1) + 1, content), ids))
     rest = np.flatnonzero(~whole)
     of = _numbered(bucket[rest])
     mixed = rest[_least(of, content[rest]) < -_least(of, -content[rest])]
     sizes = np.diff(offsets)[mixed]
-    data = restored(data[ragged(offsets[mixed], sizes)], sizes, before[mixed].astype(np.int64), bucket[mixed])
+    data = restored(data[ragged(offsets[mixed], sizes)], sizes, before[mixed], bucket[mixed])
     run, at = earlier_strings(data, np.cumsum(sizes + GRAM) - sizes - GRAM, count[mixed], ids[mixed]) if len(mixed) else (np.zeros(0, np.int64),) * 2
     # A run is shorter than its strings, so what they cover has no gap.
     begin, end = np.flatnonzero(np.diff(run, prepend=-1)), np.flatnonzero(np.diff(run, append=-1))
@@ -240,7 +264,7 @@ def without_repeated_strings(documents: DataFrame, id_column: str = "doc_id", te
         for batch in batches:
             yield packed(shared_runs(batch, *maps.value), groups)
 
-    found = known.mapInArrow(find, "group int, runs binary").groupBy("group").applyInArrow(repeated_parts, _CUT)
+    found = known.mapInArrow(find, "group int, size int, buckets binary, fields binary, content binary").groupBy("group").applyInArrow(repeated_parts, _CUT)
     listed = found.groupBy("id", F.shiftright("place", 32).cast("int").alias("mark")).agg(F.collect_list(F.struct("place", "bytes")).alias("cuts"))
     joined = texts.join(listed, ["id", "mark"], "left").withColumn("cut", cut_out("text", F.coalesce("cuts", F.array().cast("array<struct<place:bigint,bytes:int>>"))))
     return joined.select("id", "text", "cut.kept", "cut.removed")

@@ -4,6 +4,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -91,6 +92,21 @@ def test_long_texts_are_searched_in_parts(monkeypatch):
     assert strings() == want
 
 
+def test_runs_of_many_groups_take_no_more_than_they_hold():
+    """Made-up texts: two copies of random letters, so that every string is sent."""
+    letters = np.random.default_rng(10).integers(97, 123, 40_000).astype(np.uint8).tobytes()
+    batch = pa.RecordBatch.from_arrays([pa.array([1, 2]), pa.array([letters, letters]), pa.array([5, 6], pa.int32())], ["id", "text", "mark"])
+    every, none = (np.full((1 << 27) // 8, x, np.uint8) for x in (255, 0))
+    runs = substrings.shared_runs(batch, every, none)
+    for groups in (1, 100_000):
+        sent = substrings.packed(runs, groups)
+        columns, data, offsets = substrings.unpacked(pa.Table.from_batches([sent]))
+        got = zip(*(c.tolist() for c in columns.values()), (data[a:b].tobytes() for a, b in zip(offsets, offsets[1:])))
+        assert sorted(got) == sorted(zip(*(runs[c].to_pylist() for c in [*columns, "content"])))
+        assert sent.nbytes < 1.5 * runs.nbytes
+    assert len(substrings.packed(runs.slice(0, 0), 3)) == 0
+
+
 def test_collocations_equal_brute_force(spark):
     random = np.random.default_rng(8)
     common = [f"w{i}" for i in range(12)]
