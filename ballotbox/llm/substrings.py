@@ -3,8 +3,9 @@
 This is what a suffix array over all texts would find, without sorting all suffixes. Every
 string of :data:`LENGTH` bytes names one of its q-grams (the one with the smallest hash),
 so equal strings name equal q-grams, and a run of neighbouring strings shares one. The
-q-grams are the initial buckets. A bucket that lies in one document is final; the
-bytes around the others meet in one task for each bucket, where buckets are refined by
+q-grams are the initial buckets. A bucket that lies in one document is final. Of the others
+first only hashes meet, which settle all runs that an earlier document has as a whole. The
+bytes around the q-gram are sent only for runs that may share a part with a different one. There buckets are refined by
 sorting on the bucket identifiers of later offsets: pairs of q-gram buckets give buckets twice as
 long, and pairs of those, reused at a further offset, give the strings of full length.
 """
@@ -22,21 +23,25 @@ from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructType
 
 from ballotbox.llm.maps import bit_map, cells, in_map
 from ballotbox.llm.tables import saved
-from ballotbox.llm.text import bound_batches, flat, gather, ragged, span_hashes
+from ballotbox.llm.text import bound_batches, flat, gather, mix, ragged, span_hashes
 
 #: Bytes of a repeated string, and of the q-grams that are the first buckets.
 LENGTH, GRAM = 50, 16
+#: Two equal strings that name the same q-gram also agree in so many bytes before it or after it.
+SIDE = (LENGTH - GRAM + 1) // 2
 #: Strings that start in so many bytes of text are handled at once.
 CHUNK = 1 << 20
 #: A q-gram in more documents than this is refined by whole strings before it is dealt out.
 COMMON = 2_000
-#: Runs of strings that one group compares, about.
-GROUP_RUNS = 50_000
+#: Runs of strings that one group compares, about: by their bytes, and by hashes only.
+GROUP_RUNS, GROUP_HASHES = 50_000, 200_000
 
 _PLACE = (1 << 24) - 1
 _CUT = "id long, place long, bytes int"
 #: What is sent of a run beside its bucket and bytes. A run has fewer strings than a string has bytes.
 _FIELDS = {"id": np.int64, "place": np.int64, "strings": np.uint8, "known": np.bool_, "before": np.uint8}
+#: What is sent of a run beside the hash of its content. The sides are short hashes, 0 where the run ends before.
+_HASHED = np.dtype([("id", np.int64), ("place", np.int64), ("bucket", np.uint32), ("left", np.uint16), ("right", np.uint16), ("strings", np.uint8)])
 
 
 def lowest(values: np.ndarray, width: int) -> np.ndarray:
@@ -81,25 +86,88 @@ def count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(cell), pa.array(texts.astype(np.int32))], ["cell", "texts"])
 
 
-def shared_runs(batch: pa.RecordBatch, shared: np.ndarray, common: np.ndarray) -> pa.RecordBatch:
-    """The runs of strings that other documents may have; runs of common q-grams string by string.
+def run_cells(content: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """The cell of each run's content in the document with this id."""
+    return cells(mix(content ^ mix(ids.astype(np.uint64))))
 
-    Such a string needs no bytes to be compared, only its hash. Of runs with equal
-    content only those of the smallest id are compared; the others are known to be repeated.
+
+def hashed_runs(batch: pa.RecordBatch, shared: np.ndarray, common: np.ndarray, groups: int) -> pa.RecordBatch:
+    """Hashes of the runs of strings that other documents may have, as one row for each group of buckets.
+
+    Runs of common q-grams are sent string by string, each in a bucket of its own.
     """
     data, offsets = _texts(batch)
     first, count, at, grams = string_runs(data, offsets)
     cell = cells(grams)
     kept = in_map(shared, cell)
-    first, count, at, grams, often = first[kept], count[kept], at[kept], grams[kept], in_map(common, cell[kept])
+    first, count, at, cell = first[kept], count[kept], at[kept], cell[kept]
+    often = in_map(common, cell)
     single = ragged(first[often], count[often])
-    first, count = np.concatenate([first[~often], single]), np.concatenate([count[~often], np.ones(len(single), np.int64)])
-    size = count + LENGTH - 1
-    content = span_hashes(data, first, first + size)
-    alone = np.arange(len(first)) >= len(first) - len(single)
-    bucket = np.where(alone, content, np.append(grams[~often], np.zeros(len(single), np.uint64)))
+    first, count, at, cell = first[~often], count[~often], at[~often], cell[~often]
+    end = first + count + LENGTH - 1
+    text = np.searchsorted(offsets, np.concatenate([first, single]), "right") - 1
+    runs = np.zeros(len(text), _HASHED)
+    content = np.concatenate([span_hashes(data, first, end), span_hashes(data, single, single + LENGTH)])
+    runs["bucket"] = np.concatenate([cell, cells(content[len(first) :])])
+    runs["strings"] = np.concatenate([count, np.ones(len(single), np.int64)])
+    runs["id"] = batch.column("id").to_numpy(zero_copy_only=False)[text]
+    runs["place"] = batch.column("mark").to_numpy()[text].astype(np.int64) << 32 | np.concatenate([first, single]) - offsets[text]
+    for side, low, high in (("left", at - SIDE, at + GRAM), ("right", at, at + GRAM + SIDE)):
+        inside = np.flatnonzero((low >= first) & (high <= end))
+        runs[side][inside] = np.maximum(span_hashes(data, low[inside], high[inside]) >> np.uint64(48), 1)
+    group = (runs["bucket"] % np.uint32(groups)).astype(np.int32)
+    order = np.argsort(group, kind="stable")
+    listed, begin = np.unique(group[order], return_index=True)
+    # Equal bytes of neighbouring runs stand together, so that they compress well; hashes never do.
+    content, fields, codec = content[order], runs[order].view(np.uint8).reshape(-1, _HASHED.itemsize), pa.Codec("zstd")
+    spans = list(zip(begin, np.append(begin, len(order))[1:]))
+    packs = [[content[a:b].tobytes() for a, b in spans], [codec.compress(fields[a:b].T.tobytes(), asbytes=True) for a, b in spans]]
+    return pa.RecordBatch.from_arrays([pa.array(listed), *(pa.array(x, pa.binary()) for x in packs)], ["group", "content", "fields"])
+
+
+def settled_runs(group: pa.Table) -> pa.Table:
+    """The runs that a document with a smaller id has as a whole, and the cells of those whose bytes must be compared.
+
+    Cells stand in ``place``, with 0 ``bytes``. Of runs with equal content only those of the smallest
+    id are compared, and only if a different document has the same bytes on one side of the q-gram.
+    """
+    codec, contents, fields = pa.Codec("zstd"), [], []
+    for content, packed_fields in zip(group["content"].to_pylist(), group["fields"].to_pylist()):
+        contents.append(np.frombuffer(content, np.uint64))
+        raw = codec.decompress(packed_fields, len(contents[-1]) * _HASHED.itemsize)
+        fields.append(np.frombuffer(raw, np.uint8).reshape(_HASHED.itemsize, -1).T)
+    content, runs = np.concatenate(contents), np.ascontiguousarray(np.concatenate(fields)).view(_HASHED).ravel()
+    whole = runs["id"] > _least(_numbered(content), runs["id"])
+    rest = np.flatnonzero(~whole)
+    asked = np.zeros(len(rest), bool)
+    for side in ("left", "right"):
+        there = np.flatnonzero(runs[side][rest])
+        ids, of = runs["id"][rest[there]], _numbered(runs["bucket"][rest[there]].astype(np.int64) << 16 | runs[side][rest[there]])
+        asked[there] |= _least(of, ids) < -_least(of, -ids)
+    cell = np.unique(run_cells(content[rest[asked]], runs["id"][rest[asked]]))
+    found = np.sort(runs[whole], order=["id", "place"])
+    columns = [(found["id"], np.zeros(len(cell), np.int64)), (found["place"], cell), (found["strings"].astype(np.int32) + LENGTH - 1, np.zeros(len(cell), np.int32))]
+    return pa.table([pa.array(np.concatenate(c)) for c in columns], names=["id", "place", "bytes"])
+
+
+def shared_runs(batch: pa.RecordBatch, shared: np.ndarray, common: np.ndarray, asked: np.ndarray | None = None) -> pa.RecordBatch:
+    """The runs of strings, with their bytes, that other documents may have in part; those of common q-grams are left out.
+
+    ``asked`` limits them to the cells of :func:`run_cells` that it has. Of runs with equal
+    content only those of the smallest id are compared; the others are known to be repeated.
+    """
+    data, offsets = _texts(batch)
+    first, count, at, grams = string_runs(data, offsets)
+    cell = cells(grams)
+    kept = in_map(shared, cell) & ~in_map(common, cell)
+    first, count, at, grams = first[kept], count[kept], at[kept], grams[kept]
+    content = span_hashes(data, first, first + count + LENGTH - 1)
     text = np.searchsorted(offsets, first, "right") - 1
     ids = batch.column("id").to_numpy(zero_copy_only=False)[text]
+    if asked is not None:
+        kept = in_map(asked, run_cells(content, ids))
+        first, count, at, grams, content, text, ids = (x[kept] for x in (first, count, at, grams, content, text, ids))
+    size = count + LENGTH - 1
     order = np.lexsort((ids, content))
     begins = np.diff(content[order], prepend=~content[order[:1]]) != 0
     least = np.empty_like(ids)
@@ -107,11 +175,10 @@ def shared_runs(batch: pa.RecordBatch, shared: np.ndarray, common: np.ndarray) -
     known = ids > least
     place = batch.column("mark").to_numpy()[text].astype(np.int64) << 32 | first - offsets[text]
     # What is around the q-gram; the bucket stands for the q-gram itself.
-    before = np.append(at[~often], np.zeros(len(single), np.int64)) - first
-    before[known | alone] = 0
-    sizes = np.stack([before, np.where(known | alone, 0, size - before - GRAM)], axis=1)
+    before = np.where(known, 0, at - first)
+    sizes = np.stack([before, np.where(known, 0, size - before - GRAM)], axis=1)
     sent = gather(data, np.stack([first, first + before + GRAM], axis=1).ravel(), sizes.ravel(), 2)
-    columns = {"id": ids, "place": place, "strings": count.astype(np.int32), "bucket": bucket, "known": known, "before": before.astype(np.int8), "content": sent}
+    columns = {"id": ids, "place": place, "strings": count.astype(np.int32), "bucket": grams, "known": known, "before": before.astype(np.int8), "content": sent}
     return pa.RecordBatch.from_arrays([pa.array(c) for c in columns.values()], list(columns))
 
 
@@ -258,13 +325,24 @@ def without_repeated_strings(documents: DataFrame, id_column: str = "doc_id", te
     shared = saved(counted.filter("texts > 1"), "substrings")
     runs = shared.agg(F.sum("texts")).first()[0] or 0
     maps = spark.sparkContext.broadcast((bit_map(shared), bit_map(shared.filter(F.col("texts") > COMMON))))
-    groups = max(runs // GROUP_RUNS + 1, 4 * int(spark.conf.get("spark.sql.shuffle.partitions")))
+    least = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    many = max(runs // GROUP_HASHES + 1, least)
+
+    def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield hashed_runs(batch, *maps.value, many)
+
+    hashed = known.mapInArrow(hashes, "group int, content binary, fields binary")
+    settled = saved(hashed.groupBy("group").applyInArrow(settled_runs, _CUT), "substrings")
+    asked = settled.filter("bytes = 0").select(F.col("place").alias("cell"))
+    asked_map, groups = spark.sparkContext.broadcast(bit_map(asked)), max(asked.count() // GROUP_RUNS + 1, least)
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield packed(shared_runs(batch, *maps.value), groups)
+            yield packed(shared_runs(batch, *maps.value, asked_map.value), groups)
 
-    found = known.mapInArrow(find, "group int, size int, buckets binary, fields binary, content binary").groupBy("group").applyInArrow(repeated_parts, _CUT)
+    parts = known.mapInArrow(find, "group int, size int, buckets binary, fields binary, content binary").groupBy("group").applyInArrow(repeated_parts, _CUT)
+    found = settled.filter("bytes > 0").unionByName(parts)
     listed = found.groupBy("id", F.shiftright("place", 32).cast("int").alias("mark")).agg(F.collect_list(F.struct("place", "bytes")).alias("cuts"))
     joined = texts.join(listed, ["id", "mark"], "left").withColumn("cut", cut_out("text", F.coalesce("cuts", F.array().cast("array<struct<place:bigint,bytes:int>>"))))
     return joined.select("id", "text", "cut.kept", "cut.removed")

@@ -107,6 +107,20 @@ def test_runs_of_many_groups_take_no_more_than_they_hold():
     assert len(substrings.packed(runs.slice(0, 0), 3)) == 0
 
 
+def test_bytes_are_sent_only_of_runs_that_share_a_part():
+    """Made-up texts of random letters: a copy is settled by hashes, and only around a changed letter are bytes compared."""
+    every, none = (np.full((1 << 27) // 8, x, np.uint8) for x in (255, 0))
+    text = np.random.default_rng(11).integers(97, 123, 20_000).astype(np.uint8).tobytes()
+    for other, most in ((text, 0), (text[:9000] + b"#" + text[9001:], 12)):
+        batch = pa.RecordBatch.from_arrays([pa.array([1, 2]), pa.array([text, other]), pa.array([5, 6], pa.int32())], ["id", "text", "mark"])
+        found = substrings.settled_runs(pa.Table.from_batches([substrings.hashed_runs(batch, every, none, 1)])).to_pylist()
+        asked = np.array([r["place"] for r in found if not r["bytes"]], np.int64) >> 5
+        bits = none.copy()
+        np.bitwise_or.at(bits, asked >> 3, (1 << (asked & 7)).astype(np.uint8))
+        assert min(most, 1) <= substrings.shared_runs(batch, every, none, bits).num_rows <= most
+        assert {r["id"] for r in found if r["bytes"]} == {2}
+
+
 def test_collocations_equal_brute_force(spark):
     random = np.random.default_rng(8)
     common = [f"w{i}" for i in range(12)]
