@@ -41,7 +41,7 @@ _CUT = "id long, place long, bytes int"
 #: What is sent of a run beside its bucket and bytes. A run has fewer strings than a string has bytes.
 _FIELDS = {"id": np.int64, "place": np.int64, "strings": np.uint8, "known": np.bool_, "before": np.uint8}
 #: What is sent of a run beside the hash of its content. The sides are short hashes, 0 where the run ends before.
-_HASHED = np.dtype([("id", np.int64), ("place", np.int64), ("bucket", np.uint32), ("left", np.uint16), ("right", np.uint16), ("strings", np.uint8)])
+_HASHED = np.dtype([("id", np.int64), ("place", np.int64), ("bucket", np.uint32), ("left", np.uint16), ("right", np.uint16), ("strings", np.uint8), ("known", np.bool_)])
 
 
 def lowest(values: np.ndarray, width: int) -> np.ndarray:
@@ -91,31 +91,43 @@ def run_cells(content: np.ndarray, ids: np.ndarray) -> np.ndarray:
     return cells(mix(content ^ mix(ids.astype(np.uint64))))
 
 
+def _later(content: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """Whether a smaller id has the same content."""
+    return ids > _least(_numbered(content), ids)
+
+
 def hashed_runs(batch: pa.RecordBatch, shared: np.ndarray, common: np.ndarray, groups: int) -> pa.RecordBatch:
     """Hashes of the runs of strings that other documents may have, as one row for each group of buckets.
 
-    Runs of common q-grams are sent string by string, each in a bucket of its own.
+    Runs of common q-grams are sent string by string, each in a bucket of its own, unless an earlier
+    document of the batch has the whole run, which is then known to be repeated.
     """
     data, offsets = _texts(batch)
     first, count, at, grams = string_runs(data, offsets)
     cell = cells(grams)
     kept = in_map(shared, cell)
     first, count, at, cell = first[kept], count[kept], at[kept], cell[kept]
-    often = in_map(common, cell)
+    ids = batch.column("id").to_numpy(zero_copy_only=False)
+    often, known = in_map(common, cell), np.zeros(len(first), bool)
+    known[often] = _later(span_hashes(data, first[often], first[often] + count[often] + LENGTH - 1), ids[np.searchsorted(offsets, first[often], "right") - 1])
+    often &= ~known
     single = ragged(first[often], count[often])
-    first, count, at, cell = first[~often], count[~often], at[~often], cell[~often]
+    first, count, at, cell, known = first[~often], count[~often], at[~often], cell[~often], known[~often]
     end = first + count + LENGTH - 1
     text = np.searchsorted(offsets, np.concatenate([first, single]), "right") - 1
     runs = np.zeros(len(text), _HASHED)
     content = np.concatenate([span_hashes(data, first, end), span_hashes(data, single, single + LENGTH)])
-    runs["bucket"] = np.concatenate([cell, cells(content[len(first) :])])
+    # Known runs and single strings meet no others of their q-gram, so they are spread by their content.
+    runs["bucket"] = np.concatenate([np.where(known, cells(content[: len(first)]), cell), cells(content[len(first) :])])
+    runs["known"][: len(first)] = known
     runs["strings"] = np.concatenate([count, np.ones(len(single), np.int64)])
-    runs["id"] = batch.column("id").to_numpy(zero_copy_only=False)[text]
+    runs["id"] = ids[text]
     runs["place"] = batch.column("mark").to_numpy()[text].astype(np.int64) << 32 | np.concatenate([first, single]) - offsets[text]
     for side, low, high in (("left", at - SIDE, at + GRAM), ("right", at, at + GRAM + SIDE)):
-        inside = np.flatnonzero((low >= first) & (high <= end))
+        inside = np.flatnonzero((low >= first) & (high <= end) & ~known)
         runs[side][inside] = np.maximum(span_hashes(data, low[inside], high[inside]) >> np.uint64(48), 1)
     group = (runs["bucket"] % np.uint32(groups)).astype(np.int32)
+    runs["bucket"][(runs["left"] | runs["right"]) == 0] = 0  # it only tells sides apart
     order = np.argsort(group, kind="stable")
     listed, begin = np.unique(group[order], return_index=True)
     # Equal bytes of neighbouring runs stand together, so that they compress well; hashes never do.
@@ -137,7 +149,7 @@ def settled_runs(group: pa.Table) -> pa.Table:
         raw = codec.decompress(packed_fields, len(contents[-1]) * _HASHED.itemsize)
         fields.append(np.frombuffer(raw, np.uint8).reshape(_HASHED.itemsize, -1).T)
     content, runs = np.concatenate(contents), np.ascontiguousarray(np.concatenate(fields)).view(_HASHED).ravel()
-    whole = runs["id"] > _least(_numbered(content), runs["id"])
+    whole = runs["known"] | _later(content, runs["id"])
     rest = np.flatnonzero(~whole)
     asked = np.zeros(len(rest), bool)
     for side in ("left", "right"):
