@@ -3,7 +3,8 @@
 This is what a suffix array over all texts would find, without sorting all suffixes. Every
 string of :data:`LENGTH` bytes names one of its q-grams (the one with the smallest hash),
 so equal strings name equal q-grams, and a run of neighbouring strings shares one. The
-q-grams are the initial buckets. A bucket that lies in one document is final. Of the others
+q-grams are the initial buckets. Texts that an earlier document has as a whole are left out, as
+whatever they share it has too. A bucket that lies in one document is final. Of the others
 first only hashes meet, which settle all runs that an earlier document has as a whole. The
 bytes around the q-gram are sent only for runs that may share a part with a different one. There buckets are refined by
 sorting on the bucket identifiers of later offsets: pairs of q-gram buckets give buckets twice as
@@ -16,21 +17,21 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructType
 
 from ballotbox.llm.maps import bit_map, cells, in_map
-from ballotbox.llm.tables import saved
+from ballotbox.llm.tables import saved, small
 from ballotbox.llm.text import bound_batches, flat, gather, mix, ragged, span_hashes
 
 #: Bytes of a repeated string, and of the q-grams that are the first buckets.
-LENGTH, GRAM = 50, 16
+LENGTH, GRAM = 50, 24
 #: Two equal strings that name the same q-gram also agree in so many bytes before it or after it.
 SIDE = (LENGTH - GRAM + 1) // 2
-#: Strings that start in so many bytes of text are handled at once.
-CHUNK = 1 << 20
+#: Strings that start in so many bytes of text are handled at once; each byte takes about a hundred bytes of memory.
+CHUNK = 1 << 18
 #: A q-gram in more documents than this is refined by whole strings before it is dealt out.
 COMMON = 2_000
 #: Runs of strings that one group compares, about: by their bytes, and by hashes only.
@@ -52,6 +53,16 @@ def lowest(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[: len(values) - (width - done)], values[width - done :])
 
 
+def short_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """:func:`span_hashes` of short spans in the order of their starts, without arrays as long as ``data``."""
+    out = np.empty(len(starts), np.uint64)
+    for low in range(0, len(data), CHUNK):
+        a, b = np.searchsorted(starts, [low, low + CHUNK])
+        if a < b:
+            out[a:b] = span_hashes(data[low : ends[a:b].max()], starts[a:b] - low, ends[a:b] - low)
+    return out
+
+
 def string_runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """First start, number of strings, and the q-gram's start and hash for every run of neighbouring strings that name one q-gram."""
     split = np.zeros(len(data), bool)  # starts whose string would leave its text
@@ -109,14 +120,14 @@ def hashed_runs(batch: pa.RecordBatch, shared: np.ndarray, common: np.ndarray, g
     first, count, at, cell = first[kept], count[kept], at[kept], cell[kept]
     ids = batch.column("id").to_numpy(zero_copy_only=False)
     often, known = in_map(common, cell), np.zeros(len(first), bool)
-    known[often] = _later(span_hashes(data, first[often], first[often] + count[often] + LENGTH - 1), ids[np.searchsorted(offsets, first[often], "right") - 1])
+    known[often] = _later(short_hashes(data, first[often], first[often] + count[often] + LENGTH - 1), ids[np.searchsorted(offsets, first[often], "right") - 1])
     often &= ~known
     single = ragged(first[often], count[often])
     first, count, at, cell, known = first[~often], count[~often], at[~often], cell[~often], known[~often]
     end = first + count + LENGTH - 1
     text = np.searchsorted(offsets, np.concatenate([first, single]), "right") - 1
     runs = np.zeros(len(text), _HASHED)
-    content = np.concatenate([span_hashes(data, first, end), span_hashes(data, single, single + LENGTH)])
+    content = np.concatenate([short_hashes(data, first, end), short_hashes(data, single, single + LENGTH)])
     # Known runs and single strings meet no others of their q-gram, so they are spread by their content.
     runs["bucket"] = np.concatenate([np.where(known, cells(content[: len(first)]), cell), cells(content[len(first) :])])
     runs["known"][: len(first)] = known
@@ -125,7 +136,7 @@ def hashed_runs(batch: pa.RecordBatch, shared: np.ndarray, common: np.ndarray, g
     runs["place"] = batch.column("mark").to_numpy()[text].astype(np.int64) << 32 | np.concatenate([first, single]) - offsets[text]
     for side, low, high in (("left", at - SIDE, at + GRAM), ("right", at, at + GRAM + SIDE)):
         inside = np.flatnonzero((low >= first) & (high <= end) & ~known)
-        runs[side][inside] = np.maximum(span_hashes(data, low[inside], high[inside]) >> np.uint64(48), 1)
+        runs[side][inside] = np.maximum(short_hashes(data, low[inside], high[inside]) >> np.uint64(48), 1)
     group = (runs["bucket"] % np.uint32(groups)).astype(np.int32)
     runs["bucket"][(runs["left"] | runs["right"]) == 0] = 0  # it only tells sides apart
     order = np.argsort(group, kind="stable")
@@ -173,7 +184,7 @@ def shared_runs(batch: pa.RecordBatch, shared: np.ndarray, common: np.ndarray, a
     cell = cells(grams)
     kept = in_map(shared, cell) & ~in_map(common, cell)
     first, count, at, grams = first[kept], count[kept], at[kept], grams[kept]
-    content = span_hashes(data, first, first + count + LENGTH - 1)
+    content = short_hashes(data, first, first + count + LENGTH - 1)
     text = np.searchsorted(offsets, first, "right") - 1
     ids = batch.column("id").to_numpy(zero_copy_only=False)[text]
     if asked is not None:
@@ -294,6 +305,23 @@ def repeated_parts(group: pa.Table) -> pa.Table:
     return pa.table([pa.array(out[0]), pa.array(out[1]), pa.array(out[2].astype(np.int32))], names=["id", "place", "bytes"])
 
 
+def whole_copies(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The first document of each text of at least one string, as ``cell``, and what to cut of all later ones.
+
+    ``texts`` has ``id``, ``mark`` and ``content`` (hashes of the text) and ``bytes``.
+    """
+    key = ["content", "mark", "bytes"]
+    long = texts.filter(F.col("bytes") >= LENGTH).select("id", *key)
+    firsts = saved(long.groupBy(key).agg(F.min("id").alias("first"), F.max("id").alias("last")), "substrings")
+    copies = long.join(small(firsts.filter("first < last")), key).filter("id > first").distinct()
+    return firsts.select(text_cell("first").alias("cell")), copies.select("id", F.shiftleft(F.col("mark").cast("long"), 32).alias("place"), "bytes")
+
+
+def text_cell(id_column: str) -> Column:
+    """The cell of a text (its ``content``) in the document with this id."""
+    return F.shiftrightunsigned(F.xxhash64(id_column, "content"), 32)
+
+
 _SPANS = ArrayType(StructType().add("start", IntegerType()).add("stop", IntegerType()))
 
 
@@ -332,8 +360,16 @@ def without_repeated_strings(documents: DataFrame, id_column: str = "doc_id", te
     spark = documents.sparkSession
     bound_batches(spark)
     texts = documents.select(F.col(id_column).cast("long").alias("id"), F.coalesce(F.col(text_column), F.lit("")).alias("text")).withColumn("mark", F.hash("text"))
-    known = texts.filter("id is not null")
-    counted = known.select("text").mapInArrow(count_grams, "cell long, texts int").groupBy("cell").agg(F.sum("texts").alias("texts"))
+    known = texts.filter("id is not null").withColumns({"content": F.xxhash64("text"), "bytes": F.octet_length("text")})
+    firsts, copies = whole_copies(known)
+    first_map = spark.sparkContext.broadcast(bit_map(firsts))
+    known = known.select("id", "text", "mark", text_cell("id").alias("cell"))
+
+    def different(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(in_map(first_map.value, batch.column("cell").to_numpy())))
+
+    counted = known.mapInArrow(lambda batches: count_grams(different(batches)), "cell long, texts int").groupBy("cell").agg(F.sum("texts").alias("texts"))
     shared = saved(counted.filter("texts > 1"), "substrings")
     runs = shared.agg(F.sum("texts")).first()[0] or 0
     maps = spark.sparkContext.broadcast((bit_map(shared), bit_map(shared.filter(F.col("texts") > COMMON))))
@@ -341,7 +377,7 @@ def without_repeated_strings(documents: DataFrame, id_column: str = "doc_id", te
     many = max(runs // GROUP_HASHES + 1, least)
 
     def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in different(batches):
             yield hashed_runs(batch, *maps.value, many)
 
     hashed = known.mapInArrow(hashes, "group int, content binary, fields binary")
@@ -350,11 +386,11 @@ def without_repeated_strings(documents: DataFrame, id_column: str = "doc_id", te
     asked_map, groups = spark.sparkContext.broadcast(bit_map(asked)), max(asked.count() // GROUP_RUNS + 1, least)
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in different(batches):
             yield packed(shared_runs(batch, *maps.value, asked_map.value), groups)
 
     parts = known.mapInArrow(find, "group int, size int, buckets binary, fields binary, content binary").groupBy("group").applyInArrow(repeated_parts, _CUT)
-    found = settled.filter("bytes > 0").unionByName(parts)
+    found = settled.filter("bytes > 0").unionByName(parts).unionByName(copies)
     listed = found.groupBy("id", F.shiftright("place", 32).cast("int").alias("mark")).agg(F.collect_list(F.struct("place", "bytes")).alias("cuts"))
     joined = texts.join(listed, ["id", "mark"], "left").withColumn("cut", cut_out("text", F.coalesce("cuts", F.array().cast("array<struct<place:bigint,bytes:int>>"))))
     return joined.select("id", "text", "cut.kept", "cut.removed")

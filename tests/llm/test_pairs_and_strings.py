@@ -1,6 +1,7 @@
 """Hard negatives, repeated byte strings, collocations and learnt term pairs against brute force, on small rows made up here."""
 
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -9,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ballotbox.llm import collocations, negatives, substrings, toxicity
+from ballotbox.llm.text import BATCH_BYTES
 
 
 def test_hard_negatives_equal_brute_force(spark):
@@ -121,6 +123,30 @@ def test_bytes_are_sent_only_of_runs_that_share_a_part():
         assert {r["id"] for r in found if r["bytes"]} == {2}
 
 
+def test_memory_of_a_batch_is_bounded():
+    """Made-up texts of random letters, as many bytes as a batch has at most."""
+    every, none = (np.full((1 << 27) // 8, x, np.uint8) for x in (255, 0))
+    letters = np.random.default_rng(12).integers(97, 123, BATCH_BYTES).astype(np.uint8).tobytes()
+    texts = [letters[i : i + 4096] for i in range(0, len(letters), 4096)]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(len(texts))), pa.array(texts), pa.array(range(len(texts)), pa.int32())], ["id", "text", "mark"])
+    for step in (lambda: list(substrings.count_grams([batch])), lambda: substrings.hashed_runs(batch, every, none, 200), lambda: substrings.shared_runs(batch, every, none, none)):
+        tracemalloc.start()
+        step()
+        peak = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        assert peak < 16 * BATCH_BYTES
+
+
+def test_whole_copies_are_cut_without_comparing_strings(spark):
+    text = "a made-up text that is long enough to hold several strings of fifty bytes"
+    table = spark.createDataFrame([(3, text), (5, text), (5, text), (9, text), (4, "short"), (6, "short"), (7, text + "!")], "id long, text string")
+    texts = table.selectExpr("id", "hash(text) mark", "xxhash64(text) content", "octet_length(text) bytes")
+    firsts, copies = substrings.whole_copies(texts)
+    cells = {r.cell: r.id for r in texts.select("id", substrings.text_cell("id").alias("cell")).collect()}
+    assert sorted(cells[r.cell] for r in firsts.collect()) == [3, 7]
+    assert sorted((r.id, r.place & 0xFFFFFFFF, r.bytes) for r in copies.collect()) == [(5, 0, len(text)), (9, 0, len(text))]
+
+
 def test_collocations_equal_brute_force(spark):
     random = np.random.default_rng(8)
     common = [f"w{i}" for i in range(12)]
