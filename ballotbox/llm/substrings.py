@@ -83,6 +83,15 @@ def string_runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     return tuple(map(np.concatenate, zip(*found)))
 
 
+def gram_cells(grams: np.ndarray) -> np.ndarray:
+    """The cell of each q-gram that strings name, from its hash.
+
+    These hashes are the smallest around them. Their first bits are mostly 0, so they are
+    mixed again; else different q-grams would crowd into a small part of all cells.
+    """
+    return cells(mix(grams))
+
+
 def _texts(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     return flat(batch.column("text"))
 
@@ -92,7 +101,7 @@ def count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         data, offsets = _texts(batch)
         first, _, _, grams = string_runs(data, offsets)
-        both = np.unique(cells(grams) << 31 | np.searchsorted(offsets, first, "right"))
+        both = np.unique(gram_cells(grams) << 31 | np.searchsorted(offsets, first, "right"))
         cell, texts = np.unique(both >> 31, return_counts=True)
         yield pa.RecordBatch.from_arrays([pa.array(cell), pa.array(texts.astype(np.int32))], ["cell", "texts"])
 
@@ -115,7 +124,7 @@ def hashed_runs(batch: pa.RecordBatch, shared: np.ndarray, common: np.ndarray, g
     """
     data, offsets = _texts(batch)
     first, count, at, grams = string_runs(data, offsets)
-    cell = cells(grams)
+    cell = gram_cells(grams)
     kept = in_map(shared, cell)
     first, count, at, cell = first[kept], count[kept], at[kept], cell[kept]
     ids = batch.column("id").to_numpy(zero_copy_only=False)
@@ -181,7 +190,7 @@ def shared_runs(batch: pa.RecordBatch, shared: np.ndarray, common: np.ndarray, a
     """
     data, offsets = _texts(batch)
     first, count, at, grams = string_runs(data, offsets)
-    cell = cells(grams)
+    cell = gram_cells(grams)
     kept = in_map(shared, cell) & ~in_map(common, cell)
     first, count, at, grams = first[kept], count[kept], at[kept], grams[kept]
     content = short_hashes(data, first, first + count + LENGTH - 1)

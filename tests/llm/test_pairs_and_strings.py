@@ -123,6 +123,14 @@ def test_bytes_are_sent_only_of_runs_that_share_a_part():
         assert {r["id"] for r in found if r["bytes"]} == {2}
 
 
+def test_cells_of_strings_are_spread_evenly():
+    """Made-up random letters: unlike q-grams rarely share a bit of a map, so few runs are sent in vain."""
+    data = np.random.default_rng(13).integers(97, 123, 100_000).astype(np.uint8)
+    batch = pa.RecordBatch.from_arrays([pa.array([data.tobytes()])], ["text"])
+    cells = next(substrings.count_grams([batch]))["cell"].to_numpy()
+    assert np.bincount(cells >> 28, minlength=16).max() < 1.2 * len(cells) / 16
+
+
 def test_memory_of_a_batch_is_bounded():
     """Made-up texts of random letters, as many bytes as a batch has at most."""
     every, none = (np.full((1 << 27) // 8, x, np.uint8) for x in (255, 0))
