op11_hard_negatives: compare with thresholds less often, and only rows that can reach them

Symptom: Comparing blocks of vectors took most of the CPU time: 610 Python seconds for each GB of input.
Evidence: A profile of one block showed nearly all of it in the search above a threshold. After every 8 components it compared all pairs with the threshold, which takes longer than adding up the components.
Fix: Double the components between comparisons, compare only rows that got new ones, and leave out rows that can't reach any threshold.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 203 -> 162 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 103 -> 103 MB; at 6 GB of input CPU 4242 -> 1264 s, shuffle 0.66 -> 0.66 GB, spill 0.00 -> 0.00 GB, read 1.79 -> 1.79 GB, longest task 189 -> 76 s, peak JVM execution memory of a task 476 -> 476 MB; with hot keys, at 0.6 GB of input CPU 175 -> 156 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 103 -> 103 MB.

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from ballotbox.llm import blocks
 from ballotbox.llm.tables import saved
 
-#: Components that are added up between two comparisons with the threshold.
+#: Components that are added up before the first comparison with the threshold.
 STEP = 8
 #: Once so small a share of the pairs is left, they are scored one by one.
 FEW = 1 / 32
@@ -52,17 +52,22 @@ class Index:
         # The anchor that is easiest to reach decides from which component on a row needs no entries.
         needed = np.where(least_of > 0, least_of / np.maximum(norm, 1e-300), -np.inf).min()
         entries = (self.tails[:, :-1] >= needed).sum(axis=1) if needed > 0 else np.full(len(self.rows), self.tails.shape[1] - 1)
-        by_entries = np.argsort(-entries, kind="stable")
+        by_entries = np.argsort(-entries, kind="stable")[: np.count_nonzero(entries)]
         entries, rows, row_tails = entries[by_entries], self.floats[by_entries], self.tails[by_entries]
-        partial, alive = np.zeros((len(anchors), len(rows))), allowed[:, by_entries].copy()
-        for step in range(int(entries.max(initial=0))):
+        partial, alive = np.zeros((len(anchors), len(rows))), allowed[:, by_entries]
+        step, last = 0, self.tails.shape[1] - 1
+        while step < entries.max(initial=0):
+            # A comparison takes longer than adding up a few components, so there are twice as many before each.
+            read = min(max(2 * step, 1), last)
             listed = int(np.searchsorted(-entries, -step, "left"))  # rows with entries for these components
-            at = slice(step * STEP, (step + 1) * STEP)
+            at = slice(step * STEP, read * STEP)
             partial[:, :listed] += floats[:, at] @ rows[:listed, at].T
-            read = np.minimum(entries, step + 1)
-            alive &= partial + ends[:, read] * row_tails[np.arange(len(rows)), read] >= least_of[:, None]
+            highest = np.outer(ends[:, read], row_tails[:listed, read])
+            highest += partial[:, :listed]
+            alive[:, :listed] &= highest >= least_of[:, None]
             if alive.sum() <= FEW * alive.size:
                 break
+            step = read
         anchor, row = np.nonzero(alive)
         row = by_entries[row]
         product = np.concatenate(

@@ -46,6 +46,18 @@ def test_index_leaves_out_what_cannot_reach_a_threshold():
         assert (product == products[anchor, row]).all()
 
 
+def test_rows_out_of_reach_are_not_scored():
+    random = np.random.default_rng(14)
+    rows, anchors, allowed = random.integers(-9, 9, (3000, 24)), random.integers(-9, 9, (50, 24)), np.ones((50, 3000), bool)
+    index = negatives.Index(rows)
+    tracemalloc.start()
+    found = index.reaching(anchors, np.full(50, 1e6), allowed)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert [len(x) for x in found] == [0, 0, 0]
+    assert peak < 8 * allowed.size  # less than one product for each pair
+
+
 def without_repeated(rows, length=substrings.LENGTH):
     """Kept bytes and number of removed runs of each text; texts in the order of their ids."""
     seen, out = set(), []
