op11_hard_negatives: search positives only among rows of the anchors' labels

Symptom: Finding each anchor's best rows of its own label compared it with the rows of all labels.
Evidence: In a profile of one block with 10 labels, this search took 0.74 CPU s, and about nine in ten of its pairs were of different labels.
Fix: Take anchors in the order of their labels, some at a time, and index only the rows that have one of these labels.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 203 -> 162 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 103 -> 103 MB; at 6 GB of input CPU 4242 -> 1264 s, shuffle 0.66 -> 0.66 GB, spill 0.00 -> 0.00 GB, read 1.79 -> 1.79 GB, longest task 189 -> 76 s, peak JVM execution memory of a task 476 -> 476 MB; with hot keys, at 0.6 GB of input CPU 175 -> 156 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 103 -> 103 MB.

@@ -14,6 +14,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,6 +25,8 @@ from ballotbox.llm.tables import saved
 STEP = 8
 #: Once so small a share of the pairs is left, they are scored one by one.
 FEW = 1 / 32
+#: Anchors that are compared at once with the rows of their labels; few, so that they have few labels.
+OF_LABELS_AT_ONCE = 64
 _PAIRS_AT_ONCE = 1 << 16
 _ROUNDING = 1e-9
 
@@ -122,6 +125,21 @@ def _block(compare: Callable) -> Callable[[pa.Table, pa.Table], tuple]:
     return both
 
 
+def _by_label(both: Callable[[pa.Table, pa.Table], tuple]) -> Callable[[pa.Table, pa.Table], tuple]:
+    """``both`` for pairs that must share their label: some anchors of equal or neighbouring labels at a time, with the rows of these labels only."""
+
+    def each(anchors: pa.Table, rows: pa.Table) -> tuple:
+        anchors, found = anchors.sort_by("label"), [(np.zeros(0, np.int64),) * 3]
+        for at in range(0, len(anchors), OF_LABELS_AT_ONCE):
+            part = anchors.slice(at, OF_LABELS_AT_ONCE)
+            same = rows.filter(pc.is_in(rows["label"], value_set=part["label"]))
+            if len(same):
+                found.append(both(part, same))
+        return tuple(map(np.concatenate, zip(*found)))
+
+    return each
+
+
 def positives(rows: DataFrame, anchors: DataFrame, k: int) -> DataFrame:
     """The ``k`` rows of each anchor's own label that score highest with it, as ``blocks.search`` returns them."""
 
@@ -131,7 +149,7 @@ def positives(rows: DataFrame, anchors: DataFrame, k: int) -> DataFrame:
         best = first_of_each(anchor, product, ids[row], k)
         return anchor[best], row[best], product[best]
 
-    return blocks.search(rows, anchors, _block(compare), k, F.desc("score"), "long")
+    return blocks.search(rows, anchors, _by_label(_block(compare)), k, F.desc("score"), "long")
 
 
 def near_scores(rows: DataFrame, anchors: DataFrame, k: int, low: int, high: int) -> DataFrame:

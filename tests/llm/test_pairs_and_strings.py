@@ -58,6 +58,15 @@ def test_rows_out_of_reach_are_not_scored():
     assert peak < 8 * allowed.size  # less than one product for each pair
 
 
+def test_positives_are_searched_among_rows_of_their_labels():
+    compared = []
+    both = lambda anchors, rows: compared.append((len(anchors), len(rows))) or (anchors["id"].to_numpy(),) * 3
+    table = lambda labels: pa.table({"id": np.arange(len(labels)), "label": pa.array(labels)})
+    found = negatives._by_label(both)(table(["b", "a"] * 64 + ["none"]), table(["a"] * 5 + ["b"] * 7 + ["c"] * 900))
+    assert compared == [(64, 5), (64, 7)]
+    assert sorted(found[0].tolist()) == list(range(128))
+
+
 def without_repeated(rows, length=substrings.LENGTH):
     """Kept bytes and number of removed runs of each text; texts in the order of their ids."""
     seen, out = set(), []
